@@ -48,22 +48,29 @@ def ticker_summary(clean: DataFrame) -> DataFrame:
     )
 
 
-def buy_and_hold_returns(clean: DataFrame) -> DataFrame:
-    """Annualised return of holding each ticker from its first to its last bar with a close."""
+def buy_and_hold_ends(clean: DataFrame) -> DataFrame:
+    """Per ticker, the first and last bar with a close: datums, dates and closes."""
     priced = clean.where(F.col("close").isNotNull())
     ends = priced.groupBy("ticker").agg(
         F.min_by(F.struct("datum", "formatted_date", "close"), "datum").alias("s"),
         F.max_by(F.struct("datum", "formatted_date", "close"), "datum").alias("e"),
     )
-    seconds = (F.col("e.datum") - F.col("s.datum")).cast("long")
     return ends.select(
         "ticker",
-        F.col("s.formatted_date").alias("start_date"),
-        F.col("e.formatted_date").alias("end_date"),
-        F.col("s.close").alias("start_close"),
-        F.col("e.close").alias("end_close"),
+        F.col("s.datum").alias("start_datum"), F.col("e.datum").alias("end_datum"),
+        F.col("s.formatted_date").alias("start_date"), F.col("e.formatted_date").alias("end_date"),
+        F.col("s.close").alias("start_close"), F.col("e.close").alias("end_close"),
+    )
+
+
+def buy_and_hold_returns(clean: DataFrame) -> DataFrame:
+    """Annualised return of holding each ticker from its first to its last bar with a close."""
+    ends = buy_and_hold_ends(clean)
+    seconds = (F.col("end_datum") - F.col("start_datum")).cast("long")
+    return ends.select(
+        "ticker", "start_date", "end_date", "start_close", "end_close",
         seconds.alias("seconds"),
-        annualized_return(F.col("s.close"), F.col("e.close"), seconds).alias("annual_return"),
+        annualized_return(F.col("start_close"), F.col("end_close"), seconds).alias("annual_return"),
     )
 
 
