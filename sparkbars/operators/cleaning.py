@@ -35,7 +35,8 @@ def clean_price_bars(stored: DataFrame) -> DataFrame:
     return latest.select(*cols)
 
 
-# DuckDB form of the same rule, used to check the Spark job.
+# DuckDB form of the same rule, used to check the Spark job. Rows loaded at the same instant are
+# ordered by their values the way Spark compares structs (NULL lowest, NaN highest).
 CLEAN_PRICE_BARS_SQL = """
 SELECT ticker, datum,
        CASE WHEN isfinite(high) AND high > 0 THEN high END AS high,
@@ -46,7 +47,11 @@ SELECT ticker, datum,
        CASE WHEN isfinite(adjclose) AND adjclose > 0 THEN adjclose END AS adjclose,
        formatted_date, ingested_at
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY ticker, datum ORDER BY ingested_at DESC) AS rn
+    SELECT *, row_number() OVER (
+        PARTITION BY ticker, datum
+        ORDER BY ingested_at DESC, high DESC NULLS LAST, low DESC NULLS LAST, open DESC NULLS LAST,
+                 close DESC NULLS LAST, volume DESC NULLS LAST, adjclose DESC NULLS LAST,
+                 formatted_date DESC NULLS LAST) AS rn
     FROM price_bars
 ) WHERE rn = 1
 """
