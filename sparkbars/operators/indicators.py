@@ -18,8 +18,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BAR_ORDER = Window.partitionBy("ticker").orderBy("datum")
-RUNNING = BAR_ORDER.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def bar_order() -> Window:
+    """Bars of one ticker in time order."""
+    return Window.partitionBy("ticker").orderBy("datum")
+
+
+def running_frame() -> Window:
+    return bar_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def ma_column(days: int) -> str:
@@ -28,8 +33,8 @@ def ma_column(days: int) -> str:
 
 def _frame_mean(days: int, bar_no: Column, run_sum: Column, run_count: Column) -> Column:
     back = days + 1
-    total = run_sum - F.lag(run_sum, back, 0.0).over(BAR_ORDER)
-    count = run_count - F.lag(run_count, back, 0).over(BAR_ORDER)
+    total = run_sum - F.lag(run_sum, back, 0.0).over(bar_order())
+    count = run_count - F.lag(run_count, back, 0).over(bar_order())
     mean = F.try_divide(total, count.cast("double"))
     return F.when(bar_no >= F.lit(days), mean).cast("float")
 
@@ -40,11 +45,11 @@ def with_moving_averages(bars: DataFrame, lengths: Iterable[int], value: str = "
     for d in lengths:
         if d <= 0:
             raise ValueError(f"window length must be positive, got {d}")
-    bar_no = F.row_number().over(BAR_ORDER)
+    bar_no = F.row_number().over(bar_order())
     staged = bars.withColumns({
         "bar_no": bar_no,
-        "_run_sum": F.sum(F.col(value).cast("double")).over(RUNNING),
-        "_run_count": F.count(F.col(value)).over(RUNNING),
+        "_run_sum": F.sum(F.col(value).cast("double")).over(running_frame()),
+        "_run_count": F.count(F.col(value)).over(running_frame()),
     })
     means = {
         ma_column(d): _frame_mean(d, F.col("bar_no"), F.col("_run_sum"), F.col("_run_count"))

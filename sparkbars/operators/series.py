@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkbars.functions.values import annualized_return, interpolate, log_return
+from sparkbars.operators.indicators import bar_order
 from sparkbars.operators.ranking import broadcast_if_small
 from sparkbars.sources.tables import BAR_COLUMNS
 
-BAR_ORDER = Window.partitionBy("ticker").orderBy("datum")
 
 # Default selection window of price_range: the year 2015 in UTC, [start, end).
 YEAR_2015_START = 1420070400
@@ -110,18 +110,18 @@ def bar_offsets(clean: DataFrame) -> DataFrame:
     """Each bar's number and its neighbours: previous datum, close five bars back, next open/close."""
     return clean.select(
         "ticker", "datum",
-        F.row_number().over(BAR_ORDER).alias("bar_no"),
-        F.lag("datum").over(BAR_ORDER).alias("prev_datum"),
-        F.lag("close", 5).over(BAR_ORDER).alias("close_back_5"),
-        F.lead("open").over(BAR_ORDER).alias("next_open"),
-        F.lead("close").over(BAR_ORDER).alias("next_close"),
+        F.row_number().over(bar_order()).alias("bar_no"),
+        F.lag("datum").over(bar_order()).alias("prev_datum"),
+        F.lag("close", 5).over(bar_order()).alias("close_back_5"),
+        F.lead("open").over(bar_order()).alias("next_open"),
+        F.lead("close").over(bar_order()).alias("next_close"),
     )
 
 
 def daily_log_returns(clean: DataFrame) -> DataFrame:
     """Close-to-close log return against the ticker's previous bar, and the seconds between."""
-    prev_close = F.lag("close").over(BAR_ORDER)
-    prev_datum = F.lag("datum").over(BAR_ORDER)
+    prev_close = F.lag("close").over(bar_order())
+    prev_datum = F.lag("datum").over(bar_order())
     return clean.select(
         "ticker", "datum",
         log_return(prev_close.cast("double"), F.col("close").cast("double")).alias("log_return"),

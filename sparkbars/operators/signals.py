@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 # Strategies never mix, and ticker leads every key so that bars shuffled by ticker once stay
 # where they are for every later window.
-STRATEGY_ORDER = Window.partitionBy("ticker", "strategy_id").orderBy("datum")
-STRATEGY_ONLY_ORDER = Window.partitionBy("strategy_id").orderBy("datum")
+def strategy_order(with_ticker: bool = True) -> Window:
+    """Bars of one strategy in time order, keyed by ticker first when the ticker is at hand."""
+    keys = ["ticker", "strategy_id"] if with_ticker else ["strategy_id"]
+    return Window.partitionBy(*keys).orderBy("datum")
 
 
 def above_column(ma: Column, close: Column, multiplier: Column) -> Column:
@@ -49,7 +51,7 @@ def ma_position(strategies: DataFrame, averages: DataFrame, clean: DataFrame) ->
 
 def crossover_signals(positions: DataFrame) -> DataFrame:
     """Every strategy and bar with its action ('buy', 'sell' or NULL)."""
-    order = STRATEGY_ORDER if "ticker" in positions.columns else STRATEGY_ONLY_ORDER
+    order = strategy_order("ticker" in positions.columns)
     prev = F.lag("above").over(order)
     return positions.select("strategy_id", "datum", action_column(F.col("above"), prev).alias("action"))
 
@@ -61,7 +63,7 @@ def active_signals(signals: DataFrame) -> DataFrame:
 
 def pair_trades(active: DataFrame) -> DataFrame:
     """Round trips (strategy_id, date_buy_signal, date_sell_signal) from active signals."""
-    order = STRATEGY_ORDER if "ticker" in active.columns else STRATEGY_ONLY_ORDER
+    order = strategy_order("ticker" in active.columns)
     with_prev = active.select(
         "strategy_id", "datum", "action",
         F.lag("datum").over(order).alias("prev_datum"),

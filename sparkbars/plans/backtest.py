@@ -29,10 +29,10 @@ from sparkbars.operators.grid import (
     strategy_id,
     window_lengths,
 )
-from sparkbars.operators.indicators import BAR_ORDER, long_averages, ma_column, with_moving_averages
+from sparkbars.operators.indicators import bar_order, long_averages, ma_column, with_moving_averages
 from sparkbars.operators.ranking import broadcast_if_small
 from sparkbars.operators.reports import strategy_report
-from sparkbars.operators.signals import STRATEGY_ORDER, above_column, action_column
+from sparkbars.operators.signals import above_column, strategy_order, action_column
 from sparkbars.operators.trades import TRADE_COLUMNS
 from sparkbars.sources.tables import replace_stage
 
@@ -95,8 +95,8 @@ class Backtest:
         """Clean bars with every average and the next bar's close and date (one Window)."""
         if "features" not in self._cache:
             wide = with_moving_averages(self.clean, self.lengths).withColumns({
-                "next_close": F.lead("close").over(BAR_ORDER),
-                "next_date": F.lead("formatted_date").over(BAR_ORDER),
+                "next_close": F.lead("close").over(bar_order()),
+                "next_date": F.lead("formatted_date").over(bar_order()),
             })
             self._cache["features"] = self._persist(wide)
         return self._cache["features"]
@@ -128,7 +128,7 @@ class Backtest:
     def signal_frame(self) -> DataFrame:
         if "signal_frame" not in self._cache:
             pos = self.positions()
-            prev = F.lag("above").over(STRATEGY_ORDER)
+            prev = F.lag("above").over(strategy_order())
             frame = pos.withColumn("action", action_column(F.col("above"), prev))
             self._cache["signal_frame"] = self._persist(frame)
         return self._cache["signal_frame"]
@@ -143,7 +143,7 @@ class Backtest:
         if "trades" not in self._cache:
             self.signals()
             active = self.signal_frame().where(F.col("action").isNotNull())
-            prev = {c: F.lag(c).over(STRATEGY_ORDER) for c in ["datum", "action", "next_close", "next_date"]}
+            prev = {c: F.lag(c).over(strategy_order()) for c in ["datum", "action", "next_close", "next_date"]}
             paired = active.select(
                 "strategy_id", "datum", "action", "next_close", "next_date",
                 *[v.alias(f"prev_{k}") for k, v in prev.items()],
