@@ -2,11 +2,11 @@
 
     clean bars -> strategies -> averages -> positions -> signals -> pairs -> trades -> report
 
-Bars are shuffled by ticker once. Every window afterwards is keyed by ticker first (per ticker,
-or per ticker and strategy), so Spark reuses that partitioning: averages, the next bar's close
-used for fills, strategy positions, signals and pairing run without another exchange. Strategies
-are attached by exploding the literal parameter grid inside each task and joining a one-row-per-
-ticker numbering, so no join fans bars out against a strategy table. Only the trades, a small
+Bars are shuffled by ticker once. Averages, the next bar's close used for fills, and every
+strategy's position and signal are columns of the bar rows, computed in the bars' own order, so
+they need no further shuffle or sort. Strategy rows come from exploding those columns inside each
+task (no join fans bars out against a strategy table); only the bars that signal are exploded for
+pairing, so the pairing window shuffles and sorts just those few rows. The trades, a small
 fraction of the rows, are shuffled again for the per-strategy report.
 
 Each stage (strategies, averages, actions, trades, report) replaces its stored contents in full,
@@ -21,14 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkbars.operators.grid import (
-    Parameter,
-    number_tickers,
-    parameter_entries,
-    strategy_grid,
-    strategy_id,
-    window_lengths,
-)
+from sparkbars.operators.grid import Parameter, number_tickers, strategy_grid, strategy_id, window_lengths
 from sparkbars.operators.indicators import bar_order, long_averages, ma_column, with_moving_averages
 from sparkbars.operators.ranking import broadcast_if_small
 from sparkbars.operators.reports import strategy_report
@@ -58,12 +51,13 @@ class Backtest:
     def __init__(self, clean: DataFrame, parameters: list[Parameter], stage_dir: str | None = None):
         if not parameters:
             raise ValueError("the parameter grid is empty")
-        self.clean = clean.select("ticker", "datum", "close", "formatted_date")
         self.parameters = parameters
         self.lengths = window_lengths(parameters)
         self.stage_dir = stage_dir
         self._cache: dict[str, DataFrame] = {}
         self._persisted: list[DataFrame] = []
+        # Read twice (ticker numbering, averages): keep it rather than clean the bars again.
+        self.clean = self._persist(clean.select("ticker", "datum", "close", "formatted_date"))
 
     def _store(self, name: str, df: DataFrame, sort_by: list[str]) -> DataFrame:
         if self.stage_dir is None:
@@ -92,13 +86,31 @@ class Backtest:
         return self._cache["strategies"]
 
     def features(self) -> DataFrame:
-        """Clean bars with every average and the next bar's close and date (one Window)."""
+        """Clean bars with every average, the next bar's close and date, and every strategy's
+        action as a column ``action_<i>`` (one per parameter pair).
+
+        Positions and signals are computed per bar across all parameter pairs at once, in the
+        bars' own order (by ticker, then datum), so no per-strategy sort is needed.
+        """
         if "features" not in self._cache:
             wide = with_moving_averages(self.clean, self.lengths).withColumns({
                 "next_close": F.lead("close").over(bar_order()),
                 "next_date": F.lead("formatted_date").over(bar_order()),
             })
-            self._cache["features"] = self._persist(wide)
+            above = {
+                f"_above_{i}": above_column(F.col(ma_column(p.days)), F.col("close"), F.lit(p.multiplier).cast("float"))
+                for i, p in enumerate(self.parameters)
+            }
+            wide = wide.withColumns(above)
+            previous = {f"_prev_{i}": F.lag(f"_above_{i}").over(bar_order()) for i in range(len(self.parameters))}
+            wide = wide.withColumns(previous)
+            actions = {
+                f"action_{i}": action_column(F.col(f"_above_{i}"), F.col(f"_prev_{i}"))
+                for i in range(len(self.parameters))
+            }
+            wide = wide.withColumns(actions).drop(*above.keys(), *previous.keys())
+            numbered = broadcast_if_small(self.tickers())
+            self._cache["features"] = self._persist(wide.join(numbered, "ticker"))
         return self._cache["features"]
 
     def averages(self) -> DataFrame:
@@ -107,42 +119,46 @@ class Backtest:
             self._cache["averages"] = self._store("mov_avg", long, ["ticker", "datum"])
         return self._cache["averages"]
 
-    def positions(self) -> DataFrame:
-        """One row per strategy and bar: close, average and ``above``, with fill information."""
+    def _strategy_rows(self, only_active: bool) -> DataFrame:
+        """Explode the per-bar action columns into one row per strategy and bar."""
         n = len(self.parameters)
+        entries = F.array(*[
+            F.struct(
+                F.lit(i + 1).cast("int").alias("param_no"),
+                F.lit(p.days).cast("int").alias("days"),
+                F.lit(p.multiplier).cast("float").alias("multiplier"),
+                F.col(f"action_{i}").alias("action"),
+            )
+            for i, p in enumerate(self.parameters)
+        ])
+        if only_active:
+            entries = F.filter(entries, lambda e: e["action"].isNotNull())
+        rows = self.features().select(
+            "ticker", "ticker_no", "datum", "close", "next_close", "next_date", F.inline(entries))
+        return rows.withColumn("strategy_id", strategy_id(F.col("ticker_no"), F.col("param_no"), n))
+
+    def positions(self) -> DataFrame:
+        """One row per strategy and bar: close, average and ``above``."""
         self.strategies()  # store the strategy table alongside
-        numbered = broadcast_if_small(self.tickers())
-        per_strategy = (
-            self.features()
-            .join(numbered, "ticker")
-            .select("*", F.inline(parameter_entries(self.parameters)))
-            .withColumn("strategy_id", strategy_id(F.col("ticker_no"), F.col("param_no"), n))
-            .withColumn("ma", _ma_for_days(self.lengths))
-        )
-        return per_strategy.select(
-            "strategy_id", "ticker", "days", "multiplier", "datum", "close", "formatted_date", "ma",
+        rows = self._strategy_rows(only_active=False).join(
+            self.features().select("ticker", "datum", *[ma_column(d) for d in self.lengths]), ["ticker", "datum"])
+        rows = rows.withColumn("ma", _ma_for_days(self.lengths))
+        return rows.select(
+            "strategy_id", "ticker", "days", "multiplier", "datum", "close", "ma",
             above_column(F.col("ma"), F.col("close"), F.col("multiplier")).alias("above"),
-            "next_close", "next_date",
         )
 
-    def signal_frame(self) -> DataFrame:
-        if "signal_frame" not in self._cache:
-            pos = self.positions()
-            prev = F.lag("above").over(strategy_order())
-            frame = pos.withColumn("action", action_column(F.col("above"), prev))
-            self._cache["signal_frame"] = self._persist(frame)
-        return self._cache["signal_frame"]
-
     def signals(self) -> DataFrame:
         if "signals" not in self._cache:
-            actions = self.signal_frame().select("strategy_id", "datum", "action")
+            self.strategies()
+            actions = self._strategy_rows(only_active=False).select("strategy_id", "datum", "action")
             self._cache["signals"] = self._store("actions", actions, ["strategy_id", "datum"])
         return self._cache["signals"]
 
     def trades(self) -> DataFrame:
         if "trades" not in self._cache:
             self.signals()
-            active = self.signal_frame().where(F.col("action").isNotNull())
+            active = self._strategy_rows(only_active=True)
             prev = {c: F.lag(c).over(strategy_order()) for c in ["datum", "action", "next_close", "next_date"]}
             paired = active.select(
                 "strategy_id", "datum", "action", "next_close", "next_date",

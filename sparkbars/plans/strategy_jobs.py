@@ -36,7 +36,7 @@ def stored_clean_bars(spark: SparkSession, tables_dir: str, job: str) -> DataFra
 def _backtest(spark: SparkSession, tables_dir: str, job: str, include_inactive: bool = False,
               bars: DataFrame | None = None) -> Backtest:
     params = strategy_parameters(load_table(spark, tables_dir, "strategy_params"), include_inactive)
-    clean = bars if bars is not None else stored_clean_bars(spark, tables_dir, job)
+    clean = bars if bars is not None else load_clean_bars(spark, tables_dir)
     return Backtest(clean, params, job_folder(spark, tables_dir, job))
 
 

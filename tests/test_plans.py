@@ -1,5 +1,8 @@
 """Plan shape: built-in expressions only, partitioned windows, pushed-down scans, one shuffle."""
 
+import re
+
+
 from sparkbars.plans.backtest import Backtest
 from sparkbars.operators.grid import strategy_parameters
 from sparkbars.operators import series
@@ -7,10 +10,10 @@ from sparkbars.plans.strategy_jobs import load_clean_bars
 from sparkbars.sources.tables import load_table
 
 
-def _plan(df) -> str:
-    """The formatted physical plan, untruncated."""
+def _plan(df, mode: str = "simple") -> str:
+    """The physical plan as ``explain`` prints it (``formatted`` lists each scan untruncated)."""
     jvm = df.sparkSession.sparkContext._jvm
-    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
 
 
 def test_backtest_plan_has_no_python_and_no_global_window(spark, sf0001):
@@ -25,23 +28,24 @@ def test_backtest_plan_has_no_python_and_no_global_window(spark, sf0001):
     bt.release()
 
 
-def test_bars_shuffle_once_before_trades(spark, sf0001):
+def test_signals_need_no_shuffle_beyond_the_bars(spark, sf0001):
     clean = load_clean_bars(spark, sf0001)
     params = strategy_parameters(load_table(spark, sf0001, "strategy_params"))
     bt = Backtest(clean, params)
-    features_plan = bt.features()._jdf.queryExecution().executedPlan().toString()
-    trades_plan = bt.signal_frame().where("action IS NOT NULL")._jdf.queryExecution().optimizedPlan().toString()
-    # The averages need the clean-bar shuffle by ticker; positions and signals add no exchange.
-    assert features_plan.count("Exchange hashpartitioning(ticker") >= 1
-    signal_exchanges = bt.signal_frame()._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange hashpartitioning(ticker, strategy_id" not in signal_exchanges
-    assert trades_plan
+    features = _plan(bt.features())
+    assert "Exchange hashpartitioning(ticker" in features
+    assert "hashpartitioning(ticker#" in features
+    # Exactly one shuffle keyed by ticker alone (the cleaning shuffle is keyed by ticker and datum).
+    assert len(re.findall(r"Exchange hashpartitioning\(ticker#\d+L?, \d+\)", features)) == 1
+    trades = _plan(bt.trades())
+    # Only bars that signal are exploded into strategy rows before pairing moves them.
+    assert "inline(filter(" in trades
     bt.release()
 
 
 def test_price_range_filters_reach_the_scan(spark, sf0001):
     df = series.price_range(load_clean_bars(spark, sf0001), ["AAAA"], 1420070400, 1451606400)
-    plan = _plan(df)
+    plan = _plan(df, "formatted")
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert pushed and "GreaterThanOrEqual(datum,1420070400)" in pushed[0]
     assert "LessThan(datum,1451606400)" in pushed[0] and "EqualTo(ticker,AAAA)" in pushed[0]
