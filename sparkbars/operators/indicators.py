@@ -31,28 +31,37 @@ def ma_column(days: int) -> str:
     return f"ma_{days}"
 
 
-def _frame_mean(days: int, bar_no: Column, run_sum: Column, run_count: Column) -> Column:
+def _frame_mean(days: int, bar_no: Column, run_sum: Column, run_count: Column, order: Window) -> Column:
     back = days + 1
-    total = run_sum - F.lag(run_sum, back, 0.0).over(bar_order())
-    count = run_count - F.lag(run_count, back, 0).over(bar_order())
+    total = run_sum - F.lag(run_sum, back, 0.0).over(order)
+    count = run_count - F.lag(run_count, back, 0).over(order)
     mean = F.try_divide(total, count.cast("double"))
     return F.when(bar_no >= F.lit(days), mean).cast("float")
 
 
-def with_moving_averages(bars: DataFrame, lengths: Iterable[int], value: str = "close") -> DataFrame:
-    """Add ``ma_<d>`` (float) for every length d, plus ``bar_no`` (1, 2, ... per ticker by datum)."""
+def with_moving_averages(bars: DataFrame, lengths: Iterable[int], value: str = "close",
+                         order: Window | None = None) -> DataFrame:
+    """Add ``ma_<d>`` (float) for every length d, plus ``bar_no`` (1, 2, ... per ticker by datum).
+
+    With ``order`` (a window over chunks of a series, see ``operators.chunks``), ``bar_no`` must
+    already be present and the running sums restart in every chunk; their differences over at
+    most d + 1 bars are the same as over the whole series.
+    """
     lengths = sorted({int(d) for d in lengths})
     for d in lengths:
         if d <= 0:
             raise ValueError(f"window length must be positive, got {d}")
-    bar_no = F.row_number().over(bar_order())
-    staged = bars.withColumns({
-        "bar_no": bar_no,
-        "_run_sum": F.sum(F.col(value).cast("double")).over(running_frame()),
-        "_run_count": F.count(F.col(value)).over(running_frame()),
-    })
+    order = order if order is not None else bar_order()
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    columns = {
+        "_run_sum": F.sum(F.col(value).cast("double")).over(running),
+        "_run_count": F.count(F.col(value)).over(running),
+    }
+    if "bar_no" not in bars.columns:
+        columns = {"bar_no": F.row_number().over(order), **columns}
+    staged = bars.withColumns(columns)
     means = {
-        ma_column(d): _frame_mean(d, F.col("bar_no"), F.col("_run_sum"), F.col("_run_count"))
+        ma_column(d): _frame_mean(d, F.col("bar_no"), F.col("_run_sum"), F.col("_run_count"), order)
         for d in lengths
     }
     return staged.withColumns(means).drop("_run_sum", "_run_count")

@@ -18,14 +18,15 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkbars.operators.grid import Parameter, number_tickers, strategy_grid, strategy_id, window_lengths
-from sparkbars.operators.indicators import bar_order, long_averages, ma_column, with_moving_averages
+from sparkbars.operators.chunks import DEFAULT_CHUNK_BARS, chunk_order, lay_out_chunks, number_bars
+from sparkbars.operators.indicators import long_averages, ma_column, with_moving_averages
 from sparkbars.operators.ranking import broadcast_if_small
 from sparkbars.operators.reports import strategy_report
-from sparkbars.operators.signals import above_column, strategy_order, action_column
+from sparkbars.operators.signals import above_column, action_column
 from sparkbars.operators.trades import TRADE_COLUMNS
 from sparkbars.sources.tables import replace_stage
 
@@ -48,12 +49,14 @@ class Backtest:
     replaces the stage in full and later stages read the stored copy back).
     """
 
-    def __init__(self, clean: DataFrame, parameters: list[Parameter], stage_dir: str | None = None):
+    def __init__(self, clean: DataFrame, parameters: list[Parameter], stage_dir: str | None = None,
+                 chunk_bars: int = DEFAULT_CHUNK_BARS):
         if not parameters:
             raise ValueError("the parameter grid is empty")
         self.parameters = parameters
         self.lengths = window_lengths(parameters)
         self.stage_dir = stage_dir
+        self.chunk_bars = max(int(chunk_bars), max(self.lengths) + 2)
         self._cache: dict[str, DataFrame] = {}
         self._persisted: list[DataFrame] = []
         # Read twice (ticker numbering, averages): keep it rather than clean the bars again.
@@ -93,22 +96,28 @@ class Backtest:
         bars' own order (by ticker, then datum), so no per-strategy sort is needed.
         """
         if "features" not in self._cache:
-            wide = with_moving_averages(self.clean, self.lengths).withColumns({
-                "next_close": F.lead("close").over(bar_order()),
-                "next_date": F.lead("formatted_date").over(bar_order()),
+            # Long series are cut into chunks with a halo of the longest lookback (the average's
+            # d + 1 bars plus the previous bar's position) and one bar of lookahead (the fill).
+            laid_out = lay_out_chunks(number_bars(self.clean), lookback=max(self.lengths) + 2,
+                                      lookahead=1, chunk_bars=self.chunk_bars)
+            order = chunk_order()
+            wide = with_moving_averages(laid_out, self.lengths, order=order).withColumns({
+                "next_close": F.lead("close").over(order),
+                "next_date": F.lead("formatted_date").over(order),
             })
             above = {
                 f"_above_{i}": above_column(F.col(ma_column(p.days)), F.col("close"), F.lit(p.multiplier).cast("float"))
                 for i, p in enumerate(self.parameters)
             }
             wide = wide.withColumns(above)
-            previous = {f"_prev_{i}": F.lag(f"_above_{i}").over(bar_order()) for i in range(len(self.parameters))}
+            previous = {f"_prev_{i}": F.lag(f"_above_{i}").over(order) for i in range(len(self.parameters))}
             wide = wide.withColumns(previous)
             actions = {
                 f"action_{i}": action_column(F.col(f"_above_{i}"), F.col(f"_prev_{i}"))
                 for i in range(len(self.parameters))
             }
-            wide = wide.withColumns(actions).drop(*above.keys(), *previous.keys())
+            wide = wide.withColumns(actions).drop(*above.keys(), *previous.keys()) \
+                .where(F.col("_core")).drop("_core", "_day")
             numbered = broadcast_if_small(self.tickers())
             self._cache["features"] = self._persist(wide.join(numbered, "ticker"))
         return self._cache["features"]
@@ -134,7 +143,7 @@ class Backtest:
         if only_active:
             entries = F.filter(entries, lambda e: e["action"].isNotNull())
         rows = self.features().select(
-            "ticker", "ticker_no", "datum", "close", "next_close", "next_date", F.inline(entries))
+            "ticker", "ticker_no", "_chunk", "datum", "close", "next_close", "next_date", F.inline(entries))
         return rows.withColumn("strategy_id", strategy_id(F.col("ticker_no"), F.col("param_no"), n))
 
     def positions(self) -> DataFrame:
@@ -159,10 +168,25 @@ class Backtest:
         if "trades" not in self._cache:
             self.signals()
             active = self._strategy_rows(only_active=True)
-            prev = {c: F.lag(c).over(strategy_order()) for c in ["datum", "action", "next_close", "next_date"]}
-            paired = active.select(
-                "strategy_id", "datum", "action", "next_close", "next_date",
+            carried = ["datum", "action", "next_close", "next_date"]
+            in_chunk = Window.partitionBy("ticker", "_chunk", "strategy_id").orderBy("datum")
+            prev = {c: F.lag(c).over(in_chunk) for c in carried}
+            with_prev = active.select(
+                "ticker", "_chunk", "strategy_id", "datum", "action", "next_close", "next_date",
+                F.row_number().over(in_chunk).alias("_k"),
                 *[v.alias(f"prev_{k}") for k, v in prev.items()],
+            )
+            # The first signal of a chunk pairs with the last signal of the nearest earlier chunk
+            # that has one: a one-row-per-(strategy, chunk) table, ordered over chunks only.
+            last = active.groupBy("ticker", "strategy_id", "_chunk").agg(
+                F.max_by(F.struct(*carried), "datum").alias("_last"))
+            earlier = Window.partitionBy("ticker", "strategy_id").orderBy("_chunk")
+            handover = last.select("ticker", "strategy_id", "_chunk",
+                                   F.lag("_last").over(earlier).alias("_before"), F.lit(1).alias("_k"))
+            joined = with_prev.join(handover, ["ticker", "strategy_id", "_chunk", "_k"], "left")
+            paired = joined.select(
+                "strategy_id", "datum", "action", "next_close", "next_date",
+                *[F.coalesce(F.col(f"prev_{c}"), F.col(f"_before.{c}")).alias(f"prev_{c}") for c in carried],
             ).where((F.col("action") == "sell") & (F.col("prev_action") == "buy"))
             trades = paired.select(
                 "strategy_id",

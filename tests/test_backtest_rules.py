@@ -107,3 +107,35 @@ def test_multiplier_scales_the_close_in_float(spark):
     # 0.1 averaged three times exceeds 0.1 in doubles but not in floats: no false buy.
     bt = Backtest(bars(spark, [0.1, 0.1, 0.1, 0.1]), [Parameter(2, 1.0)])
     assert all(r.above is False or r.above is None for r in bt.positions().collect())
+
+
+def test_chunked_series_give_the_same_backtest(spark):
+    import random
+
+    rng = random.Random(7)
+    closes = [round(10 + rng.random() * 5, 2) for _ in range(120)]
+    closes[17] = None
+    clean = bars(spark, closes, "AAA").unionByName(bars(spark, SERIES_A, "BBB"))
+    params = [Parameter(2, 1.0), Parameter(3, 1.05)]
+    whole = Backtest(clean, params)
+    cut = Backtest(clean, params, chunk_bars=5)
+    assert cut.chunk_bars == 5
+    assert sorted(cut.signals().collect()) == sorted(whole.signals().collect())
+    assert sorted(cut.averages().collect()) == sorted(whole.averages().collect())
+    assert sorted(cut.trades().collect()) == sorted(whole.trades().collect())
+    assert cut.trades().count() > 10
+
+
+def test_bar_numbers_come_from_day_offsets(spark):
+    from sparkbars.operators.chunks import lay_out_chunks, number_bars
+
+    # Several bars a day, as intraday series have.
+    datums = [d * DAY + s for d in range(1, 5) for s in (0, 60, 120)]
+    numbered = number_bars(bars(spark, list(range(1, 13)), datums=datums))
+    assert [r.bar_no for r in numbered.orderBy("datum").collect()] == list(range(1, 13))
+    laid = lay_out_chunks(numbered, lookback=2, lookahead=1, chunk_bars=4).collect()
+    by_chunk = {}
+    for r in laid:
+        by_chunk.setdefault(r._chunk, []).append((r.bar_no, r._core))
+    assert sorted(by_chunk[1]) == [(3, False), (4, False), (5, True), (6, True), (7, True), (8, True), (9, False)]
+    assert sum(core for rows in by_chunk.values() for _, core in rows) == 12
