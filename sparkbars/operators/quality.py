@@ -67,3 +67,26 @@ def distinct_bar_times_approx(stored: DataFrame, rsd: float = 0.01) -> DataFrame
         F.approx_count_distinct("datum", rsd).cast("long").alias("approx_times"),
         F.count(F.lit(1)).cast("long").alias("rows"),
     )
+
+
+# Closes of the two sources agree when they differ by at most this much (half a cent).
+DEFAULT_CLOSE_TOLERANCE = 0.005
+
+
+def reconcile_closes(csv_bars: DataFrame, clean_bars: DataFrame,
+                     tolerance: float = DEFAULT_CLOSE_TOLERANCE) -> DataFrame:
+    """Daily closes of the CSV downloads beside the stored closes of the same ticker and date.
+
+    An inner equi-join on (ticker, formatted_date): both sides shuffle on that key, which spreads
+    even one very long ticker over many tasks because its dates differ. Only the four columns used
+    are read from either side. The difference is taken in doubles of the two float closes.
+    """
+    csv_side = csv_bars.select("ticker", "formatted_date", F.col("close").alias("csv_close"))
+    stored_side = clean_bars.select("ticker", "formatted_date", F.col("close").alias("stored_close"))
+    diff = F.col("csv_close").cast("double") - F.col("stored_close").cast("double")
+    return (
+        csv_side.join(stored_side, ["ticker", "formatted_date"])
+        .withColumn("diff", diff)
+        .withColumn("agree", F.when(F.col("diff").isNotNull(), F.abs(F.col("diff")) <= F.lit(tolerance)))
+        .select("ticker", "formatted_date", "csv_close", "stored_close", "diff", "agree")
+    )

@@ -44,3 +44,12 @@ UNION ALL
 SELECT * FROM csv_bars c
 WHERE NOT EXISTS (SELECT 1 FROM clean s WHERE s.ticker = c.ticker AND s.formatted_date = c.formatted_date)
 """
+
+SOURCE_RECONCILIATION_SQL = CSV_BARS_SQL + f"""
+, clean AS ({CLEAN_PRICE_BARS_SQL})
+SELECT c.ticker, c.formatted_date, c.close AS csv_close, s.close AS stored_close,
+       CAST(c.close AS DOUBLE) - CAST(s.close AS DOUBLE) AS diff,
+       CASE WHEN c.close IS NOT NULL AND s.close IS NOT NULL
+            THEN abs(CAST(c.close AS DOUBLE) - CAST(s.close AS DOUBLE)) <= 0.005 END AS agree
+FROM csv_bars c JOIN clean s ON s.ticker = c.ticker AND s.formatted_date = c.formatted_date
+"""
