@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbars.functions.values import annualized_return as annualized
-from sparkbars.operators import calendars, quality, series, surges
+from sparkbars.operators import calendars, quality, series, surge_model, surges
 from sparkbars.operators.asof import last_value_asof
 from sparkbars.plans.strategy_jobs import load_clean_bars
 from sparkbars.session import job_folder
+from sparkbars.sources import listings
 from sparkbars.sources.sinks import export_json_lines
 from sparkbars.sources.tables import load_table, replace_stage
 
@@ -124,6 +125,20 @@ def surge_events(spark: SparkSession, tables_dir: str, factor: float = 5.0, wind
     return replace_stage(found, f"{job_folder(spark, tables_dir, 'surge_events')}/surges", ["ticker"])
 
 
+def surge_predictor(spark: SparkSession, tables_dir: str, share: float = 0.7) -> DataFrame:
+    """Held-out score of a model that tells from a bar's recent history whether a fivefold surge
+    starts there; trained on the earlier ``share`` of bars, tested on the later ones.
+
+    The feature table is stored first so the fitting passes read it instead of recomputing the
+    windows, and a lost executor does not send them back to the raw bars.
+    """
+    folder = job_folder(spark, tables_dir, "surge_predictor")
+    universe = listings.read_ticker_list(load_table(spark, tables_dir, "listings"))
+    features = surge_model.surge_features(load_clean_bars(spark, tables_dir), universe)
+    features = replace_stage(features, f"{folder}/features", ["ticker", "datum"])
+    return surge_model.surge_predictor_report(features, share)
+
+
 def surge_context_window(spark: SparkSession, tables_dir: str, days: int = 60) -> DataFrame:
     """Each surged share and the benchmark around the surge, scaled to their first close."""
     clean = load_clean_bars(spark, tables_dir)

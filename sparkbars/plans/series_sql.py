@@ -215,3 +215,36 @@ SELECT coalesce(l.symbol, p.ticker) AS ticker, l.symbol IS NOT NULL AS listed, p
        CAST(coalesce(p.n, 0) AS BIGINT) AS num_bars
 FROM listed l FULL OUTER JOIN priced p ON p.ticker = l.symbol
 """
+
+# Per-bar surge features and labels, written with plain window frames over whole tickers.
+SURGE_FEATURES_SQL = CLEAN + """
+, bars AS (
+    SELECT ticker, datum, close, ln(CAST(close AS DOUBLE)) AS lc,
+           ln(1 + CAST(greatest(volume, 0) AS DOUBLE)) AS lv
+    FROM clean WHERE close IS NOT NULL AND ticker <> '^BMI'
+), steps AS (
+    SELECT *, lc - lag(lc, 1) OVER (PARTITION BY ticker ORDER BY datum) AS r1,
+           row_number() OVER (PARTITION BY ticker ORDER BY datum) AS bar_no
+    FROM bars
+), feats AS (
+    SELECT ticker, datum,
+           lc - lag(lc, 5) OVER w AS ret_5,
+           lc - lag(lc, 20) OVER w AS ret_20,
+           lc - lag(lc, 60) OVER w AS ret_60,
+           coalesce(stddev_samp(r1) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW), 0.0) AS vol_20,
+           coalesce(lv - avg(lv) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW), 0.0) AS volume_surprise,
+           lc - max(lc) OVER (w ROWS BETWEEN 249 PRECEDING AND CURRENT ROW) AS off_high,
+           lc - min(lc) OVER (w ROWS BETWEEN 249 PRECEDING AND CURRENT ROW) AS off_low,
+           lc AS log_close,
+           CASE WHEN CAST(max(close) OVER (w ROWS BETWEEN 1 FOLLOWING AND 250 FOLLOWING) AS DOUBLE)
+                     >= 5.0 * CAST(close AS DOUBLE) THEN 1 ELSE 0 END AS label,
+           lead(datum, 250) OVER w AS horizon_end,
+           bar_no
+    FROM steps
+    WINDOW w AS (PARTITION BY ticker ORDER BY datum)
+), listed AS (""" + READ_TICKER_LIST_SQL + """)
+SELECT f.ticker, f.datum, ret_5, ret_20, ret_60, vol_20, volume_surprise, off_high, off_low, log_close,
+       label, horizon_end, coalesce(nullif(trim(l.sector), ''), 'unknown') AS sector
+FROM feats f LEFT JOIN listed l ON l.symbol = f.ticker
+WHERE bar_no > 60
+"""
