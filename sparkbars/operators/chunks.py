@@ -69,3 +69,56 @@ def chunk_order() -> Window:
 
 def chunk_running() -> Window:
     return chunk_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def over_chunks(bars: DataFrame, lookback: int, lookahead: int = 0,
+                chunk_bars: int = DEFAULT_CHUNK_BARS) -> DataFrame:
+    """Bars numbered per ticker and laid out in chunks with halos (see :func:`lay_out_chunks`)."""
+    return lay_out_chunks(number_bars(bars), lookback=lookback, lookahead=lookahead, chunk_bars=chunk_bars)
+
+
+def core_rows(laid: DataFrame) -> DataFrame:
+    """Only each chunk's own bars, without the layout columns."""
+    return laid.where(F.col("_core")).drop("_chunk", "_core", "_day")
+
+
+def _doubled(df: DataFrame, col: str, span: int, pick, name: str, shift) -> tuple[DataFrame, str, int]:
+    """Columns ``_<name>_2``, ``_<name>_4`` ... up to the largest power of two p <= span, each the
+    ``pick`` of ``col`` over that many consecutive bars; ``shift`` (lag or lead) sets the side."""
+    w = chunk_order()
+    p, cur = 1, col
+    while p * 2 <= span:
+        nxt = f"_{name}_{p * 2}"
+        df = df.withColumn(nxt, pick(F.col(cur), shift(cur, p).over(w)))
+        cur, p = nxt, p * 2
+    return df, cur, p
+
+
+def _drop_doubled(df: DataFrame, name: str, p: int) -> DataFrame:
+    return df.drop(*[f"_{name}_{2 ** k}" for k in range(1, p.bit_length())])
+
+
+def trailing_extreme(df: DataFrame, col: str, span: int, pick, name: str) -> DataFrame:
+    """``name`` = ``pick`` (``F.greatest`` or ``F.least``) of ``col`` over the last ``span`` bars of
+    the chunk, this one included; NULLs are skipped.
+
+    Built by doubling: log2(span) lag steps, each O(1) per row, where a sliding frame would
+    re-aggregate all ``span`` rows for every row. Needs a lookback halo of ``span - 1`` bars.
+    """
+    if span < 1:
+        raise ValueError("span must be positive")
+    df, cur, p = _doubled(df, col, span, pick, name, F.lag)
+    w = chunk_order()
+    out = df.withColumn(name, pick(F.col(cur), F.lag(cur, span - p).over(w)) if span > p else F.col(cur))
+    return _drop_doubled(out, name, p)
+
+
+def forward_extreme(df: DataFrame, col: str, span: int, pick, name: str) -> DataFrame:
+    """``name`` = ``pick`` of ``col`` over the next ``span`` bars, this one excluded (NULL when
+    no later bar has a value). Needs a lookahead halo of ``span`` bars."""
+    if span < 1:
+        raise ValueError("span must be positive")
+    df, cur, p = _doubled(df, col, span, pick, name, F.lead)
+    w = chunk_order()
+    out = df.withColumn(name, pick(F.lead(cur, 1).over(w), F.lead(cur, span - p + 1).over(w)))
+    return _drop_doubled(out, name, p)

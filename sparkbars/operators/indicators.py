@@ -8,7 +8,8 @@ precision in which prices are stored and compared.
 Instead of re-aggregating a sliding frame of up to N + 1 rows per bar, each ticker keeps a
 running sum and count of its closes; the mean over the frame is the difference of two running
 values, found with ``lag``. All lengths share one window specification, so Spark evaluates them
-in a single ``Window`` operator after one shuffle by ticker.
+in a single ``Window`` operator. The jobs run it over chunks of each series (see
+``operators.chunks``), so one long series does not have to fit in one task.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkbars.operators.chunks import DEFAULT_CHUNK_BARS, chunk_order, core_rows, over_chunks
+
 def bar_order() -> Window:
     """Bars of one ticker in time order."""
     return Window.partitionBy("ticker").orderBy("datum")
@@ -54,7 +57,7 @@ def with_moving_averages(bars: DataFrame, lengths: Iterable[int], value: str = "
     order = order if order is not None else bar_order()
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     columns = {
-        "_run_sum": F.sum(F.col(value).cast("double")).over(running),
+        "_run_sum": F.coalesce(F.sum(F.col(value).cast("double")).over(running), F.lit(0.0)),
         "_run_count": F.count(F.col(value)).over(running),
     }
     if "bar_no" not in bars.columns:
@@ -67,9 +70,17 @@ def with_moving_averages(bars: DataFrame, lengths: Iterable[int], value: str = "
     return staged.withColumns(means).drop("_run_sum", "_run_count")
 
 
-def moving_average(clean: DataFrame, days: int = 30) -> DataFrame:
+def chunked_averages(clean: DataFrame, lengths: list[int], chunk_bars: int = DEFAULT_CHUNK_BARS) -> DataFrame:
+    """``with_moving_averages`` over chunks of each series with a halo of the longest frame, so a
+    long series spreads over many tasks; only each chunk's own bars are returned."""
+    laid = over_chunks(clean.select("ticker", "datum", "close"), lookback=max(lengths) + 1,
+                       chunk_bars=chunk_bars)
+    return core_rows(with_moving_averages(laid, lengths, order=chunk_order()))
+
+
+def moving_average(clean: DataFrame, days: int = 30, chunk_bars: int = DEFAULT_CHUNK_BARS) -> DataFrame:
     """One average of close of length ``days`` added to every clean bar."""
-    wide = with_moving_averages(clean.select("ticker", "datum", "close"), [days])
+    wide = chunked_averages(clean, [days], chunk_bars)
     return wide.select("ticker", "datum", "close", F.col(ma_column(days)).alias("ma"))
 
 
@@ -82,10 +93,11 @@ def long_averages(wide: DataFrame, lengths: Iterable[int]) -> DataFrame:
     return wide.select("ticker", "datum", F.inline(entries))
 
 
-def moving_average_sweep(clean: DataFrame, lengths: Iterable[int]) -> DataFrame:
+def moving_average_sweep(clean: DataFrame, lengths: Iterable[int],
+                         chunk_bars: int = DEFAULT_CHUNK_BARS) -> DataFrame:
     """Every needed average: one row per clean bar and distinct length."""
     lengths = sorted({int(d) for d in lengths})
-    wide = with_moving_averages(clean.select("ticker", "datum", "close"), lengths)
+    wide = chunked_averages(clean, lengths, chunk_bars)
     return long_averages(wide, lengths)
 
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkbars.functions.values import annualized_return, interpolate, log_return
-from sparkbars.operators.indicators import bar_order
+from sparkbars.operators.chunks import DEFAULT_CHUNK_BARS, chunk_order, core_rows, over_chunks
 from sparkbars.operators.ranking import broadcast_if_small
 from sparkbars.sources.tables import BAR_COLUMNS
 
@@ -106,27 +106,36 @@ def resample_bars(clean: DataFrame, freq: str = "weekly") -> DataFrame:
     )
 
 
-def bar_offsets(clean: DataFrame) -> DataFrame:
-    """Each bar's number and its neighbours: previous datum, close five bars back, next open/close."""
-    return clean.select(
-        "ticker", "datum",
-        F.row_number().over(bar_order()).alias("bar_no"),
-        F.lag("datum").over(bar_order()).alias("prev_datum"),
-        F.lag("close", 5).over(bar_order()).alias("close_back_5"),
-        F.lead("open").over(bar_order()).alias("next_open"),
-        F.lead("close").over(bar_order()).alias("next_close"),
-    )
-
+def bar_offsets(clean: DataFrame, chunk_bars: int = DEFAULT_CHUNK_BARS) -> DataFrame:
+    """Each bar's number and its neighbours: previous datum, close five bars back, next open/close.
 
-def daily_log_returns(clean: DataFrame) -> DataFrame:
+    Runs on chunks of the series with five bars of lookback and one of lookahead, so a long
+    series is not held by a single task.
+    """
+    laid = over_chunks(clean.select("ticker", "datum", "open", "close"), lookback=5, lookahead=1,
+                       chunk_bars=chunk_bars)
+    w = chunk_order()
+    return core_rows(laid.select(
+        "ticker", "datum", "_chunk", "_core", "_day",
+        F.col("bar_no").cast("int").alias("bar_no"),
+        F.lag("datum").over(w).alias("prev_datum"),
+        F.lag("close", 5).over(w).alias("close_back_5"),
+        F.lead("open").over(w).alias("next_open"),
+        F.lead("close").over(w).alias("next_close"),
+    ))
+
+
+def daily_log_returns(clean: DataFrame, chunk_bars: int = DEFAULT_CHUNK_BARS) -> DataFrame:
     """Close-to-close log return against the ticker's previous bar, and the seconds between."""
-    prev_close = F.lag("close").over(bar_order())
-    prev_datum = F.lag("datum").over(bar_order())
-    return clean.select(
-        "ticker", "datum",
+    laid = over_chunks(clean.select("ticker", "datum", "close"), lookback=1, chunk_bars=chunk_bars)
+    w = chunk_order()
+    prev_close = F.lag("close").over(w)
+    prev_datum = F.lag("datum").over(w)
+    return core_rows(laid.select(
+        "ticker", "datum", "_chunk", "_core", "_day",
         log_return(prev_close.cast("double"), F.col("close").cast("double")).alias("log_return"),
         (F.col("datum") - prev_datum).cast("long").alias("seconds"),
-    )
+    ))
 
 
 def rescale_series(clean: DataFrame, width: int = 800, height: int = 600) -> DataFrame:

@@ -34,8 +34,9 @@ from pyspark.sql import functions as F
 from sparkbars.operators.chunks import (
     DEFAULT_CHUNK_BARS,
     chunk_order,
-    lay_out_chunks,
-    number_bars,
+    forward_extreme,
+    over_chunks,
+    trailing_extreme,
 )
 from sparkbars.operators.ranking import broadcast_if_small
 from sparkbars.operators.surges import BENCHMARK
@@ -46,30 +47,6 @@ MIN_HISTORY = 60
 UNKNOWN_SECTOR = "unknown"
 
 
-def _trailing_extreme(df: DataFrame, col: str, span: int, pick, name: str) -> DataFrame:
-    """``name`` = ``pick`` (greatest or least) of ``col`` over the last ``span`` bars, this one included."""
-    w = chunk_order()
-    p, cur = 1, col
-    while p * 2 <= span:
-        nxt = f"_{name}_{p * 2}"
-        df = df.withColumn(nxt, pick(F.col(cur), F.lag(cur, p).over(w)))
-        cur, p = nxt, p * 2
-    out = df.withColumn(name, pick(F.col(cur), F.lag(cur, span - p).over(w)) if span > p else F.col(cur))
-    return out.drop(*[f"_{name}_{2 ** k}" for k in range(1, p.bit_length())])
-
-
-def _forward_extreme(df: DataFrame, col: str, span: int, pick, name: str) -> DataFrame:
-    """``name`` = ``pick`` of ``col`` over the next ``span`` bars, this one excluded."""
-    w = chunk_order()
-    p, cur = 1, col
-    while p * 2 <= span:
-        nxt = f"_{name}_{p * 2}"
-        df = df.withColumn(nxt, pick(F.col(cur), F.lead(cur, p).over(w)))
-        cur, p = nxt, p * 2
-    out = df.withColumn(name, pick(F.lead(cur, 1).over(w), F.lead(cur, span - p + 1).over(w)))
-    return out.drop(*[f"_{name}_{2 ** k}" for k in range(1, p.bit_length())])
-
-
 def surge_features(clean: DataFrame, universe: DataFrame, factor: float = 5.0, horizon: int = 250,
                    range_bars: int = 250, chunk_bars: int = DEFAULT_CHUNK_BARS,
                    benchmark: str = BENCHMARK) -> DataFrame:
@@ -81,7 +58,7 @@ def surge_features(clean: DataFrame, universe: DataFrame, factor: float = 5.0, h
     bars = clean.where(F.col("close").isNotNull() & (F.col("ticker") != F.lit(benchmark))) \
         .select("ticker", "datum", "close", "volume")
     lookback = max(range_bars, MIN_HISTORY + 1, 20)
-    laid = lay_out_chunks(number_bars(bars), lookback=lookback, lookahead=horizon, chunk_bars=chunk_bars)
+    laid = over_chunks(bars, lookback=lookback, lookahead=horizon, chunk_bars=chunk_bars)
     w = chunk_order()
     lc = F.log(F.col("close").cast("double"))
     df = laid.withColumn("log_close", lc).withColumn("_lv", F.log1p(F.greatest(F.col("volume"), F.lit(0)).cast("double")))
@@ -94,9 +71,9 @@ def surge_features(clean: DataFrame, universe: DataFrame, factor: float = 5.0, h
         (F.col("_lv") - F.avg("_lv").over(last20)).alias("volume_surprise"),
         F.lead("datum", horizon).over(w).alias("horizon_end"),
     )
-    df = _trailing_extreme(df, "log_close", range_bars, F.greatest, "_hi")
-    df = _trailing_extreme(df, "log_close", range_bars, F.least, "_lo")
-    df = _forward_extreme(df, "close", horizon, F.greatest, "_ahead")
+    df = trailing_extreme(df, "log_close", range_bars, F.greatest, "_hi")
+    df = trailing_extreme(df, "log_close", range_bars, F.least, "_lo")
+    df = forward_extreme(df, "close", horizon, F.greatest, "_ahead")
     labelled = df.where(F.col("_core") & (F.col("bar_no") > F.lit(MIN_HISTORY))).select(
         "ticker", "datum",
         "ret_5", "ret_20", "ret_60", F.coalesce("vol_20", F.lit(0.0)).alias("vol_20"),

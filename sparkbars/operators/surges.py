@@ -5,30 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkbars.operators.chunks import DEFAULT_CHUNK_BARS, core_rows, forward_extreme, over_chunks
 from sparkbars.operators.ranking import broadcast_if_small
 
 BENCHMARK = "^BMI"  # ticker of the benchmark index
 
 
 def surge_events(clean: DataFrame, factor: float = 5.0, window: int = 250,
-                 benchmark: str = BENCHMARK) -> DataFrame:
+                 benchmark: str = BENCHMARK, chunk_bars: int = DEFAULT_CHUNK_BARS) -> DataFrame:
     """(ticker, start_datum, peak_datum, ratio) for every ticker whose close rose ``factor``-fold
     within ``window`` bars.
 
     Bar i starts a surge when the greatest close of bars i+1 .. i+window reaches factor x close_i.
     The earliest such bar is the start; the peak is the highest close within the window after it
-    (earliest on ties). Only one row per ticker (the start) is joined back to find the peak, so the
-    search emits no pairs of bars.
+    (earliest on ties). Bars are numbered and cut into chunks with ``window`` bars of lookahead, so
+    a long series spreads over many tasks, and the greatest close ahead is built by doubling
+    (log2(window) lead steps) instead of re-aggregating a sliding frame per bar. Only one row per
+    ticker (the start) is joined back to find the peak, so the search emits no pairs of bars.
     """
     bars = clean.where(F.col("close").isNotNull() & (F.col("ticker") != F.lit(benchmark))) \
         .select("ticker", "datum", "close")
-    order = Window.partitionBy("ticker").orderBy("datum")
-    ahead = order.rowsBetween(1, window)
-    numbered = bars.select(
-        "ticker", "datum", "close",
-        F.row_number().over(order).alias("bar_no"),
-        F.max("close").over(ahead).alias("_ahead_max"),
-    )
+    laid = over_chunks(bars, lookback=0, lookahead=window, chunk_bars=chunk_bars)
+    numbered = core_rows(forward_extreme(laid, "close", window, F.greatest, "_ahead_max"))
     starts = numbered.where(
         F.col("_ahead_max").cast("double") >= F.lit(float(factor)) * F.col("close").cast("double")
     ).groupBy("ticker").agg(

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkbars.functions.values import annualized_return, log_return
+from sparkbars.operators.chunks import DEFAULT_CHUNK_BARS, chunk_order, core_rows, over_chunks
 
 TRADE_COLUMNS = [
     "strategy_id", "date_buy_signal", "price_buy", "formatted_date_buy",
@@ -13,17 +14,20 @@ TRADE_COLUMNS = [
 ]
 
 
-def with_next_bar(clean: DataFrame) -> DataFrame:
+def with_next_bar(clean: DataFrame, chunk_bars: int = DEFAULT_CHUNK_BARS) -> DataFrame:
     """(ticker, datum, next_close, next_date): each bar with the close and date of the bar after.
 
-    This turns the forward as-of lookup of a fill into an equi-join on the signal's own bar.
+    This turns the forward as-of lookup of a fill into an equi-join on the signal's own bar. The
+    series runs in chunks with one bar of lookahead, so a long series is not held by one task.
     """
-    order = Window.partitionBy("ticker").orderBy("datum")
-    return clean.select(
-        "ticker", "datum",
+    laid = over_chunks(clean.select("ticker", "datum", "close", "formatted_date"), lookback=0,
+                       lookahead=1, chunk_bars=chunk_bars)
+    order = chunk_order()
+    return core_rows(laid.select(
+        "ticker", "datum", "_chunk", "_core", "_day",
         F.lead("close").over(order).alias("next_close"),
         F.lead("formatted_date").over(order).alias("next_date"),
-    )
+    ))
 
 
 def fill_trades(pairs: DataFrame, strategies: DataFrame, clean: DataFrame) -> DataFrame:
