@@ -1,9 +1,11 @@
 """Per-ticker state for bars arriving on a stream: acceptance, moving averages and signals.
 
 Bars of one ticker reach the state function in chunks and in no particular order inside a
-micro-batch, so each call first sorts them by arrival (``ingested_at``, then ``datum``). A bar is
-accepted only when its datum is later than every datum accepted before for its ticker, so late,
-repeated and revised rows are dropped and the first arrived version wins.
+micro-batch, so each call first sorts them by arrival (``ingested_at``, then ``datum``). Rows that
+tie on both (two versions of one bar loaded at the same instant) are taken greatest valid close
+first, a close that is NULL, NaN, infinite, zero or negative last, so reruns keep the same version.
+A bar is accepted only when its datum is later than every datum accepted before for its ticker, so
+late, repeated and revised rows are dropped and the first arrived version wins.
 
 The state keeps what the next bar needs and no more: the last accepted datum, the number of
 accepted bars, the most recent closes (as many as the longest average needs) and, for signals,
@@ -80,7 +82,11 @@ class TickerState:
 
 def arrival_order(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
     pdf = pd.concat(list(frames), ignore_index=True)
-    return pdf.sort_values(["ingested_at", "datum"], kind="mergesort")
+    close = pd.to_numeric(pdf["close"], errors="coerce").astype("float64")
+    valid = np.isfinite(close) & (close > 0)
+    # Ascending sort key: the greatest valid close first among exact arrival ties, invalid last.
+    pdf["_tie"] = np.where(valid, -close, np.inf)
+    return pdf.sort_values(["ingested_at", "datum", "_tie"], kind="mergesort").drop(columns="_tie")
 
 
 STATE_SCHEMA = "last_datum long, n long, closes array<double>, positions array<boolean>"
