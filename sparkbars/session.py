@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -30,46 +30,36 @@ def build_session(master: str | None = None, app_name: str = "sparkbars",
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share, the same one in every session of a cluster.
 
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder; set ``fallback`` only when none is configured."""
-    found = checkpoint_dir(spark)
-    if found:
-        return found
-    spark.sparkContext.setCheckpointDir(fallback)
-    return checkpoint_dir(spark) or fallback
+    ``spark.checkpoint.dir`` names it. (``getCheckpointDir`` gives a new random folder below it for
+    each session, where a later session would not find what an earlier one stored.) A local run
+    that names none gets a temporary folder; on a cluster, that is an error.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        return named.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("No shared folder for stored stages: set spark.checkpoint.dir to a folder every executor can reach.")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sparkbars-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def stage_root(spark: SparkSession) -> str:
-    """Folder under which jobs store their stages.
-
-    ``spark.sparkbars.stageRoot`` wins when set; otherwise stages live under the cluster's
-    shared checkpoint folder, so every executor can read what another wrote.
-    """
+    """Folder of all stored stages: ``spark.sparkbars.stageRoot``, else one below the shared folder."""
     root = spark.conf.get(STAGE_ROOT_CONF, None)
-    if root:
-        return root.rstrip("/")
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            "No shared folder for stored stages: set spark.checkpoint.dir (or "
-            f"{STAGE_ROOT_CONF}) to a folder every executor can reach."
-        )
-    return base.rstrip("/") + "/sparkbars"
+    return root.rstrip("/") if root else f"{shared_folder(spark)}/sparkbars"
 
 
 def job_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
     """Stage folder of one job over one input folder.
 
-    Keyed by the input folder so that runs over different inputs never overwrite each other's
-    stages, while a rerun over the same input replaces its own stages in full.
+    Keyed by the input folder as it is given, so that runs over different inputs never overwrite
+    each other's stages, while a rerun over the same input replaces or extends its own.
     """
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    key = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{stage_root(spark)}/{key}/{job}"
