@@ -30,11 +30,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     component. The number of rounds grows with the logarithm of the component sizes. Each round is
     stored, so a lost executor repeats one round at most.
     """
-    links = links.toDF("a", "b").where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = links.toDF("a", "b").where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = stored(links.distinct(), "links")
     last = None
     while True:
         links = stored(through_smaller(toward_smallest(links).distinct()).distinct(), "links")
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == last:
-            return links.select(F.col("a").alias("doc_id"), F.col("b").alias("component_id"))
+            smallest = links.select("b", F.col("b").alias("component_id")).distinct()
+            return links.union(smallest).toDF("doc_id", "component_id")
         last = now

@@ -6,8 +6,9 @@ in one band of the signature are candidates, and every link is confirmed on the
 
 Equal sets are one class from the start. Within a band's bucket, documents are first compared with
 one of them, a different one in each bucket, which joins groups of copies with one comparison per
-document. Only documents that share a bucket and are still apart are then compared with each other,
-so no link is lost and copies are never paired with all other copies.
+document. Where candidates still fall into several parts, those outside the largest part are compared
+with all the others tile by tile, and only the links that join parts are kept. So no link between
+parts is lost, and copies are never paired with all other copies.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ LEAST_PERCENT = 80
 #: A pair at 80 percent shares no band with a chance of 3 in a million.
 BANDS, BAND_VALUES = 24, 4
 HASHES = BANDS * BAND_VALUES // 2
-#: One bit of each signature value; pairs at 80 percent differ in 10 of 96, and in more than this many with a chance of 1 in 100,000.
-MOST_BITS = 24
+#: Documents on each side of a tile in which groups of candidates are compared.
+TILE_DOCUMENTS = 1024
 #: Text whose bytes are hashed at a time.
 SPAN_BYTES = 1 << 20
 
@@ -100,7 +101,7 @@ def signatures(shingles: np.ndarray, begins: np.ndarray) -> np.ndarray:
 
 
 def sign_documents(documents: DataFrame, words: int) -> DataFrame:
-    """Set size, a digest of the set, band keys and signature bits of every document."""
+    """Set size, a digest of the set and the band keys of every document."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_steps(batches):
@@ -109,22 +110,19 @@ def sign_documents(documents: DataFrame, words: int) -> DataFrame:
             full = np.flatnonzero(sizes)
             digests = np.full(len(sizes), None, object)
             digests[full] = [hashlib.blake2b(shingles[begins[at]:begins[at + 1]].tobytes(), digest_size=16).digest() for at in full]
-            bands, bits = np.full(len(sizes), None, object), np.zeros((len(sizes), 2), np.int64)
+            bands = np.full(len(sizes), None, object)
             if len(full):
                 values = mix(signatures(shingles, begins[full]))
                 keys = np.zeros((len(full), BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
                 for at in range(BAND_VALUES):
                     keys = mix(keys * WORD + values[:, at::BAND_VALUES])
                 bands[full] = list(keys.view(np.int64))
-                ones = np.packbits((values & np.uint64(1)).astype(np.uint8), axis=1)
-                bits[full] = np.pad(ones, ((0, 0), (0, 16 - ones.shape[1]))).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(bits[:, 0]), pa.array(bits[:, 1])],
-                ["doc_id", "n_shingles", "digest", "bands", "bits", "more_bits"])
+                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "bands"])
 
     return texts_of(documents).mapInArrow(
-        sign, "doc_id long, n_shingles long, digest binary, bands array<long>, bits long, more_bits long")
+        sign, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -145,6 +143,57 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text", "other").mapInArrow(compare, "a long, b long")
 
 
+def links_between_parts(groups: DataFrame, parts: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between the parts that a group of candidates still falls into.
+
+    Everything outside a group's largest part is compared with the whole group. Both sides are cut
+    into tiles of a bounded number of documents, and small groups share a tile. A document returns
+    one link for each part that it reaches, which is all that components need.
+    """
+    parts = parts.withColumnRenamed("component_id", "part")
+    placed = groups.withColumnRenamed("component_id", "group").join(parts, "doc_id", "left")
+    placed = stored(placed.withColumn("part", F.coalesce("part", "doc_id")), "group_parts")
+    sizes = placed.groupBy("group", "part").agg(F.count(F.lit(1)).alias("size")).groupBy("group").agg(
+        F.max_by("part", F.struct("size", "part")).alias("largest"), F.sum("size").alias("members"),
+        (F.sum("size") - F.max("size")).alias("others")).where("others > 0")
+    tiles = lambda count: F.ceil(F.col(count) / TILE_DOCUMENTS)
+    shared = -(-(sizes.agg(F.sum("members")).first()[0] or 0) // TILE_DOCUMENTS)
+    home = F.when(F.col("members") <= TILE_DOCUMENTS, F.pmod(F.xxhash64("group"), F.lit(max(shared, 1)))).otherwise(-1 - F.col("group"))
+    placed = placed.join(sizes, "group").withColumn("home", home)
+    own = lambda count: F.pmod(F.xxhash64("doc_id"), tiles(count)).cast("long")
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), tiles(count) - 1))
+    columns = ["home", "group", "part", "doc_id"]
+    outside = placed.where("part <> largest").select(*columns, own("others").alias("row"), every("members").alias("column"))
+    inside = placed.select(*columns, own("members").alias("column"), every("others").alias("row"))
+
+    def compare(outside: pa.Table, inside: pa.Table) -> pa.Table:
+        found_a, found_b = [], []
+        if len(outside) and len(inside):
+            one, one_at = shingle_sets(pa.concat_arrays(outside["text"].chunks), words)
+            two, two_at = shingle_sets(pa.concat_arrays(inside["text"].chunks), words)
+            size = np.diff(two_at)
+            order = np.argsort(two, kind="stable")
+            two, owner = two[order], np.repeat(np.arange(len(size)), size)[order]
+            group, part, ids = (inside[name].to_numpy() for name in ("group", "part", "doc_id"))
+            for at, (own_group, own_part, doc_id) in enumerate(zip(*(outside[name].to_pylist() for name in ("group", "part", "doc_id")))):
+                mine = one[one_at[at]:one_at[at + 1]]
+                first, last = np.searchsorted(two, mine), np.searchsorted(two, mine, side="right")
+                hits = last - first
+                common = np.bincount(owner[np.repeat(first - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())], minlength=len(size))
+                linked = (100 * common >= percent * (len(mine) + size - common)) & (group == own_group) & (part != own_part)
+                reached = ids[linked][np.unique(part[linked], return_index=True)[1]]
+                found_a += [doc_id] * len(reached)
+                found_b += reached.tolist()
+        return pa.table({"a": pa.array(found_a, pa.int64()), "b": pa.array(found_b, pa.int64())})
+
+    tile = ["home", "row", "column"]
+    return outside.join(texts, "doc_id").groupBy(*tile).cogroup(
+        inside.toDF(*(f"{name}_" for name in inside.columns)).join(texts.toDF("doc_id_", "text"), "doc_id_")
+        .toDF("doc_id_", *(f"{name}_" for name in inside.columns if name != "doc_id"), "text")
+        .groupBy(*(f"{name}_" for name in tile))
+    ).applyInArrow(lambda left, right: compare(left, right.rename_columns([name.removesuffix("_") for name in right.column_names])), "a long, b long")
+
+
 def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that a document is linked with.
 
@@ -155,7 +204,7 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
     signed = stored(sign_documents(documents, words), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     one_each = signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    buckets = one_each.select("doc_id", "n_shingles", "bits", "more_bits", F.explode("bands").alias("key"))
+    buckets = one_each.select("doc_id", F.explode("bands").alias("key"))
     centre = F.min(F.struct(F.xxhash64("doc_id", "key"), "doc_id"))["doc_id"]
     shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("members"), centre.alias("centre")).where("members > 1")
     members = stored(buckets.join(shared.select("key", "centre"), "key"), "bucket_members")
@@ -165,20 +214,7 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
     to_centre = members.where("doc_id <> centre").select(*pair("doc_id", "centre")).distinct()
     links = stored(confirmed(to_centre, texts, words, percent), "links_to_centres")
 
-    groups = connected_components(links)
-    apart = members.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    mixed = apart.groupBy("key").agg(F.min("component_id").alias("least"), F.max("component_id").alias("most")).where("least < most")
-    apart = apart.join(mixed.select("key"), "key", "left_semi")
-    one = apart.select("key", F.col("doc_id").alias("a"), *(F.col(c).alias(f"a_{c}") for c in ("component_id", "n_shingles", "bits", "more_bits")))
-    two = apart.select("key", F.col("doc_id").alias("b"), *(F.col(c).alias(f"b_{c}") for c in ("component_id", "n_shingles", "bits", "more_bits")))
-    unlike = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) + F.bit_count(F.col("a_more_bits").bitwiseXOR(F.col("b_more_bits")))
-    near = (
-        (one["key"] == two["key"]) & (F.col("a") < F.col("b")) & (F.col("a_component_id") != F.col("b_component_id"))
-        & (100 * F.least("a_n_shingles", "b_n_shingles") >= percent * F.greatest("a_n_shingles", "b_n_shingles"))
-        & (unlike <= MOST_BITS)
-    )
-    across = one.join(two, near).select("a", "b").distinct().join(to_centre, ["a", "b"], "left_anti")
-    links = links.union(confirmed(across, texts, words, percent))
+    links = links.union(links_between_parts(connected_components(to_centre), connected_components(links), texts, words, percent))
 
     groups = connected_components(links).withColumnRenamed("doc_id", "class_id")
     classes = classes.join(groups, "class_id", "left").select("digest", F.coalesce("component_id", "class_id").alias("component_id"))
