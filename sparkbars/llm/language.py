@@ -79,6 +79,8 @@ class LanguageFilters:
         """Share of each text's n-grams in each language, and how many n-grams it has."""
         hashed, row = grams(texts)
         total = np.bincount(row, minlength=len(texts))
+        if not self.languages:
+            return np.zeros((len(texts), 1)), total
         masks = self.containing(hashed)
         found = np.stack([
             np.bincount(row, (masks[:, at // 64] >> np.uint64(at % 64)) & np.uint64(1), len(texts))
@@ -143,12 +145,9 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*filters.languages, UNKNOWN], object)
         for batch in text_steps(batches):
-            if filters.languages:
-                shares, total = filters.shares(batch.column("text").to_pylist())
-                best, score = shares.argmax(axis=1), shares.max(axis=1)
-                best[total == 0] = len(names) - 1
-            else:
-                best, score = np.zeros(len(batch), int), np.zeros(len(batch))
+            shares, total = filters.shares(batch.column("text").to_pylist())
+            best, score = shares.argmax(axis=1), shares.max(axis=1)
+            best[total == 0] = len(names) - 1
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score, pa.float64())],
                 ["doc_id", "lang_pred", "score"])
