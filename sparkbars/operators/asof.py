@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkbars.operators.ranking import broadcast_if_small
 
 SECONDS_PER_DAY = 86400
 
@@ -45,5 +44,5 @@ def last_value_asof(points: DataFrame, series: DataFrame) -> DataFrame:
     earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     carried = days.select("_day", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
 
-    out = in_day.join(broadcast_if_small(carried), "_day", "left")
+    out = in_day.join(carried, "_day", "left")
     return out.select("datum", F.coalesce("_found", "_carried").alias("value"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkbars.operators.ranking import broadcast_if_small
 
 # Epoch seconds of 2015-02-02 14:30 UTC, the default origin of trading-day numbers.
 DEFAULT_ANCHOR = 1422887400
@@ -48,7 +47,7 @@ def trading_day_gaps(clean: DataFrame, calendar: DataFrame) -> DataFrame:
         F.min("formatted_date").alias("_first"),
         F.max("formatted_date").alias("_last"),
     )
-    cal = broadcast_if_small(calendar.select("formatted_date", "day_index"))
+    cal = calendar.select("formatted_date", "day_index")
     first = cal.select(F.col("formatted_date").alias("_first"), F.col("day_index").alias("_i0"))
     last = cal.select(F.col("formatted_date").alias("_last"), F.col("day_index").alias("_i1"))
     joined = spans.join(first, "_first").join(last, "_last")

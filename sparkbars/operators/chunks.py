@@ -46,9 +46,11 @@ def number_bars(bars: DataFrame) -> DataFrame:
 
 def lay_out_chunks(numbered: DataFrame, lookback: int, lookahead: int = 0,
                    chunk_bars: int = DEFAULT_CHUNK_BARS) -> DataFrame:
-    """Rows of each chunk plus its halo, tagged ``_chunk`` and ``_core`` (True for its own bars)."""
-    if chunk_bars < max(lookback, lookahead, 1):
-        raise ValueError("chunk_bars must be at least the lookback and the lookahead")
+    """Rows of each chunk plus its halo, tagged ``_chunk`` and ``_core`` (True for its own bars).
+
+    A chunk is never shorter than the window that looks out of it.
+    """
+    chunk_bars = max(chunk_bars, lookback, lookahead, 1)
     pos = F.col("bar_no") - 1
     chunk = F.floor(pos / F.lit(chunk_bars)).cast("long")
     within = pos - chunk * F.lit(chunk_bars)
@@ -67,10 +69,6 @@ def chunk_order() -> Window:
     return Window.partitionBy("ticker", "_chunk").orderBy("datum")
 
 
-def chunk_running() -> Window:
-    return chunk_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def over_chunks(bars: DataFrame, lookback: int, lookahead: int = 0,
                 chunk_bars: int = DEFAULT_CHUNK_BARS) -> DataFrame:
     """Bars numbered per ticker and laid out in chunks with halos (see :func:`lay_out_chunks`)."""

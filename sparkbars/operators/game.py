@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkbars.operators.ranking import broadcast_if_small, number_rows
+from sparkbars.operators.ranking import number_rows
 
 DEFAULT_START_CASH = 10000.0
 DEFAULT_STEP = 7
@@ -55,7 +55,7 @@ def daily_price_panel(clean: DataFrame, calendar: DataFrame, end_time: int) -> D
     then has one row per ticker and day, so each ticker's forward fill orders at most one row per
     calendar day, never its raw bars.
     """
-    cal = broadcast_if_small(calendar.select("formatted_date", "day_index"))
+    cal = calendar.select("formatted_date", "day_index")
     priced = clean.where(F.col("close").isNotNull()).select("ticker", "datum", "formatted_date", "close")
     daily = priced.join(cal, "formatted_date").groupBy("ticker", "day_index").agg(
         F.max_by("close", "datum").alias("_close"))

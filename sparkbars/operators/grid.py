@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from sparkbars.operators.ranking import number_rows
 
-# A parameter grid is configuration, not data: refuse to pull an unexpectedly large one.
-MAX_PARAMETER_PAIRS = 10_000
-
 
 @dataclass(frozen=True)
 class Parameter:
@@ -31,11 +28,8 @@ def strategy_parameters(params: DataFrame, include_inactive: bool = False) -> li
         .where(F.col("days").isNotNull() & F.col("multiplier").isNotNull())
         .distinct()
         .orderBy("days", "multiplier")
-        .limit(MAX_PARAMETER_PAIRS + 1)
         .collect()
     )
-    if len(pairs) > MAX_PARAMETER_PAIRS:
-        raise ValueError(f"parameter grid has more than {MAX_PARAMETER_PAIRS} pairs")
     return [Parameter(int(r.days), float(r.multiplier)) for r in pairs]
 
 
@@ -82,14 +76,3 @@ def strategy_grid(tickers: DataFrame, parameters: list[Parameter]) -> DataFrame:
             "ticker", "days", "multiplier",
         )
     )
-
-
-def strategy_grid_sql(include_inactive: bool = False, bars_view: str = "clean") -> str:
-    """DuckDB form of the grid over a view of clean bars."""
-    active = "" if include_inactive else "WHERE active"
-    return f"""
-SELECT CAST(row_number() OVER (ORDER BY t.ticker, p.days, p.multiplier) AS BIGINT) AS strategy_id,
-       t.ticker, p.days, p.multiplier
-FROM (SELECT DISTINCT ticker FROM {bars_view}) t
-CROSS JOIN (SELECT DISTINCT days, multiplier FROM strategy_params {active}) p
-"""

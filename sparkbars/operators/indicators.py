@@ -26,10 +26,6 @@ def bar_order() -> Window:
     return Window.partitionBy("ticker").orderBy("datum")
 
 
-def running_frame() -> Window:
-    return bar_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def ma_column(days: int) -> str:
     return f"ma_{days}"
 
@@ -111,15 +107,3 @@ def ma_feature_map(averages: DataFrame) -> DataFrame:
     return averages.groupBy("ticker", "datum").agg(
         F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("ma")
     )
-
-
-def moving_average_sql(days: int, bars_view: str = "clean") -> str:
-    """DuckDB form of one average over a view of clean bars (used to check the Spark job)."""
-    return f"""
-SELECT ticker, datum, close,
-       CASE WHEN row_number() OVER w >= {days}
-            THEN CAST(avg(close) OVER (w ROWS BETWEEN {days} PRECEDING AND CURRENT ROW) AS FLOAT)
-       END AS ma
-FROM {bars_view}
-WINDOW w AS (PARTITION BY ticker ORDER BY datum)
-"""

@@ -1,25 +1,10 @@
-"""Distributed numbering and size-checked broadcasts."""
+"""Distributed numbering."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest side we hand to a broadcast join, in rows. Anything bigger is shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    The side is checkpointed first (it is expected to be small, such as one row per ticker), so
-    the count and the join read the same stored rows instead of computing them twice. A larger
-    side is returned unbroadcast and the join falls back to a shuffle.
-    """
-    df = df.checkpoint(eager=True)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def number_rows(df: DataFrame, order_by: list[str], name: str = "row_no") -> DataFrame:
     """Add ``name`` = 1, 2, 3, ... in ascending order of ``order_by``, without one big task.

@@ -70,21 +70,3 @@ def strategy_scorecard(trades: DataFrame, strategies: DataFrame, bar_counts: Dat
             for m in SCORECARD_METRICS
         ])),
     )
-
-
-def report_sql(trades_view: str = "trades") -> str:
-    """DuckDB form of the report over a view of trades."""
-    return f"""
-SELECT strategy_id,
-       CAST(count(*) AS BIGINT) AS total_transactions,
-       CAST(count(*) FILTER (WHERE price_sell > price_buy) AS BIGINT) AS winning,
-       CAST(count(*) FILTER (WHERE price_sell < price_buy) AS BIGINT) AS losing,
-       CAST(count(*) FILTER (WHERE price_sell = price_buy) AS BIGINT) AS nothing,
-       avg(ln(price_sell) - ln(price_buy)) FILTER (WHERE price_sell > price_buy) AS avg_win_ln,
-       avg(ln(price_sell) - ln(price_buy)) FILTER (WHERE price_sell < price_buy) AS avg_lose_ln,
-       CAST(sum(CAST(price_sell - price_buy AS DOUBLE)) AS DOUBLE) AS naive_revenue,
-       avg(date_sell_signal - date_buy_signal) / 86400 AS avg_hold_days,
-       CAST(sum(date_sell_signal - date_buy_signal) // 86400 AS BIGINT) AS total_hold_days
-FROM {trades_view}
-GROUP BY strategy_id
-"""

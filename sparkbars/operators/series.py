@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from sparkbars.functions.values import annualized_return, interpolate, log_return
 from sparkbars.operators.chunks import DEFAULT_CHUNK_BARS, chunk_order, core_rows, over_chunks
-from sparkbars.operators.ranking import broadcast_if_small
 from sparkbars.sources.tables import BAR_COLUMNS
 
 
@@ -150,7 +149,7 @@ def rescale_series(clean: DataFrame, width: int = 800, height: int = 600) -> Dat
         F.min("datum").alias("_t0"), F.max("datum").alias("_t1"),
         F.min("_lnc").alias("_l0"), F.max("_lnc").alias("_l1"),
     )
-    joined = priced.join(broadcast_if_small(bounds), "ticker")
+    joined = priced.join(bounds, "ticker")
     y = F.when(
         F.col("_l1") != F.col("_l0"),
         F.floor((F.col("_lnc") - F.col("_l0")) * F.lit(float(height)) / (F.col("_l1") - F.col("_l0"))),

@@ -38,7 +38,6 @@ from sparkbars.operators.chunks import (
     over_chunks,
     trailing_extreme,
 )
-from sparkbars.operators.ranking import broadcast_if_small
 from sparkbars.operators.surges import BENCHMARK
 
 NUMERIC_FEATURES = ["ret_5", "ret_20", "ret_60", "vol_20", "volume_surprise", "off_high", "off_low", "log_close"]
@@ -85,7 +84,7 @@ def surge_features(clean: DataFrame, universe: DataFrame, factor: float = 5.0, h
         .otherwise(0).alias("label"),
         "horizon_end",
     )
-    sectors = broadcast_if_small(universe.select(F.col("symbol").alias("ticker"), "sector"))
+    sectors = universe.select(F.col("symbol").alias("ticker"), "sector")
     return labelled.join(sectors, "ticker", "left").withColumn(
         "sector", F.coalesce(F.nullif(F.trim(F.col("sector")), F.lit("")), F.lit(UNKNOWN_SECTOR)))
 

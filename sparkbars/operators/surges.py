@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkbars.operators.chunks import DEFAULT_CHUNK_BARS, core_rows, forward_extreme, over_chunks
-from sparkbars.operators.ranking import broadcast_if_small
 
 BENCHMARK = "^BMI"  # ticker of the benchmark index
 
@@ -33,7 +32,6 @@ def surge_events(clean: DataFrame, factor: float = 5.0, window: int = 250,
         F.min_by(F.struct("bar_no", "datum", "close"), "bar_no").alias("s")
     ).select("ticker", F.col("s.bar_no").alias("_start_no"), F.col("s.datum").alias("start_datum"),
              F.col("s.close").alias("_start_close"))
-    starts = broadcast_if_small(starts)
     after = numbered.join(starts, "ticker").where(
         (F.col("bar_no") > F.col("_start_no")) & (F.col("bar_no") <= F.col("_start_no") + F.lit(window))
     )
@@ -48,17 +46,17 @@ def surge_events(clean: DataFrame, factor: float = 5.0, window: int = 250,
 
 
 def surge_context_window(surges: DataFrame, clean: DataFrame, benchmark_daily: DataFrame,
-                         calendar: DataFrame, days: int = 60, stock_label: str = "stock") -> DataFrame:
+                         calendar: DataFrame, days: int = 60, share_label: str = "share") -> DataFrame:
     """The surged share's clean bars and the benchmark's daily bars from ``days`` trading days
     before the surge began to ``days`` after its peak, each scaled by its first close there.
 
     Each surge's range of trading-day numbers is expanded into rows (bounded by the window
     length) and equi-joined to the calendar and the series; no range join or cross product.
     """
-    cal = broadcast_if_small(calendar.select("formatted_date", "datum", "day_index"))
+    cal = calendar.select("formatted_date", "datum", "day_index")
     day_of = cal.select(F.col("formatted_date").alias("_d"), F.col("day_index").alias("_i"))
     dates = clean.select("ticker", "datum", "formatted_date")
-    marks = broadcast_if_small(surges.select("ticker", "start_datum", "peak_datum"))
+    marks = surges.select("ticker", "start_datum", "peak_datum")
     start_dates = dates.join(marks, (dates.ticker == marks.ticker) & (dates.datum == marks.start_datum)) \
         .select(marks.ticker, F.col("formatted_date").alias("_start_date"))
     peak_dates = dates.join(marks, (dates.ticker == marks.ticker) & (dates.datum == marks.peak_datum)) \
@@ -72,13 +70,13 @@ def surge_context_window(surges: DataFrame, clean: DataFrame, benchmark_daily: D
     span = bounds.select("ticker", F.explode(F.sequence("_lo", "_hi")).alias("day_index"))
     span = span.join(cal.select("formatted_date", "day_index"), "day_index")
 
-    stock = clean.select("ticker", "formatted_date", "close").join(span.select("ticker", "formatted_date"),
+    share = clean.select("ticker", "formatted_date", "close").join(span.select("ticker", "formatted_date"),
                                                                     ["ticker", "formatted_date"])
-    stock = stock.withColumn("series", F.lit(stock_label))
+    share = share.withColumn("series", F.lit(share_label))
     bench = benchmark_daily.select("formatted_date", "close").join(span.select("ticker", "formatted_date"),
                                                                    "formatted_date")
     bench = bench.withColumn("series", F.lit("benchmark"))
-    rows = stock.unionByName(bench.select("ticker", "formatted_date", "close", "series"))
+    rows = share.unionByName(bench.select("ticker", "formatted_date", "close", "series"))
     first = Window.partitionBy("ticker", "series").orderBy("formatted_date") \
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     base = F.first("close", ignorenulls=True).over(first)

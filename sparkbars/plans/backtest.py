@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from sparkbars.operators.grid import Parameter, number_tickers, strategy_grid, strategy_id, window_lengths
 from sparkbars.operators.chunks import DEFAULT_CHUNK_BARS, chunk_order, lay_out_chunks, number_bars
 from sparkbars.operators.indicators import long_averages, ma_column, with_moving_averages
-from sparkbars.operators.ranking import broadcast_if_small
 from sparkbars.operators.reports import strategy_report
 from sparkbars.operators.signals import above_column, action_column
 from sparkbars.operators.trades import TRADE_COLUMNS
@@ -79,7 +78,7 @@ class Backtest:
 
     def tickers(self) -> DataFrame:
         if "tickers" not in self._cache:
-            self._cache["tickers"] = number_tickers(self.clean)
+            self._cache["tickers"] = number_tickers(self.clean).checkpoint(eager=True)
         return self._cache["tickers"]
 
     def strategies(self) -> DataFrame:
@@ -118,7 +117,7 @@ class Backtest:
             }
             wide = wide.withColumns(actions).drop(*above.keys(), *previous.keys()) \
                 .where(F.col("_core")).drop("_core", "_day")
-            numbered = broadcast_if_small(self.tickers())
+            numbered = self.tickers()
             self._cache["features"] = self._persist(wide.join(numbered, "ticker"))
         return self._cache["features"]
 
@@ -202,6 +201,7 @@ class Backtest:
 
     def report(self) -> DataFrame:
         if "report" not in self._cache:
+            self.averages()  # every backtest stores its averages with the other stages
             rep = strategy_report(self.trades())
             self._cache["report"] = self._store("report", rep, ["strategy_id"])
         return self._cache["report"]

@@ -15,7 +15,6 @@ from sparkbars.operators.cleaning import clean_price_bars as clean_bars_of
 from sparkbars.operators.grid import strategy_parameters
 from sparkbars.operators.indicators import ma_feature_map as feature_map_of
 from sparkbars.operators.indicators import moving_average as moving_average_of
-from sparkbars.operators.ranking import broadcast_if_small
 from sparkbars.plans.backtest import REPORT_KEYS, Backtest
 from sparkbars.session import job_folder
 from sparkbars.sources.sinks import export_json_lines
@@ -190,7 +189,7 @@ def strategy_vs_buy_and_hold(spark: SparkSession, tables_dir: str) -> DataFrame:
         "annual_return",
     )
     rep = bt.keyed_report()
-    out = rep.join(broadcast_if_small(hold), "ticker", "left").select(
+    out = rep.join(hold, "ticker", "left").select(
         *REPORT_KEYS, "naive_revenue", "total_hold_days", "hold_revenue", "annual_return",
         (F.col("naive_revenue") > F.col("hold_revenue")).alias("beats_hold"),
     )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Columns of a price bar, in stored order.
@@ -27,15 +30,22 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def replace_stage(df: DataFrame, path: str, sort_by: list[str] | None = None) -> DataFrame:
-    """Replace the stage stored at ``path`` in full with ``df`` and return what is read back.
+    """Store ``df`` as the newest version of the stage at ``path`` and return what is read back.
 
-    Writing and reading back cuts the lineage, so a lost executor recomputes from the stored
+    Every version has a folder of its own, named by time, so readers of an earlier one are not
+    disturbed and nothing stored is removed. Writing and reading back cuts the lineage, so a lost executor recomputes from the stored
     stage rather than from the raw input. ``sort_by`` clusters rows inside each file so that
     min/max statistics let later filters skip row groups.
     """
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    out.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    version = new_version(path)
+    out.write.parquet(version)
+    return df.sparkSession.read.parquet(version)
+
+
+def new_version(path: str) -> str:
+    """A new folder below ``path`` that sorts after all earlier ones."""
+    return f"{path.rstrip('/')}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def append_rows(df: DataFrame, path: str) -> None:

@@ -30,9 +30,3 @@ CASES = [
 def test_small_chunks_equal_whole_series(spark, sf001, name, job, sql):
     got = job(load_clean_bars(spark, sf001))
     assert_same_rows(got, duckdb_rows(sql, sf001), rel=1e-6)
-
-
-def test_chunks_must_hold_the_halo(spark):
-    bars = spark.createDataFrame([("A", 1, 1.0)], "ticker string, datum long, close float")
-    with pytest.raises(ValueError):
-        lay_out_chunks(number_bars(bars), lookback=5, chunk_bars=3)
