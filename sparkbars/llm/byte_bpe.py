@@ -20,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbars.llm.shared import read_documents, text_steps, texts_of
+from sparkbars.llm.shared import read_documents, stored, text_steps, texts_of
 
 #: Pre-tokens of a byte-level BPE: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text of one block of documents, whose distinct pre-tokens meet in one task again.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def read_ranks(ranks_file: str) -> list[tuple[int, bytes]]:
@@ -142,7 +142,7 @@ def encode_documents(documents: DataFrame, ranks_file: str, pattern: str = SPLIT
     token_bytes = documents.sparkSession.createDataFrame(tokens, "id int, bytes binary")
     numbered = numbered_words(documents, pattern)
     occurrences = numbered.where("words is not null").select("block", F.posexplode("words").alias("number", "word"))
-    encoded = encode_words(occurrences.select("word").distinct(), tokens, pattern)
+    encoded = stored(encode_words(occurrences.select("word").distinct(), tokens, pattern), "encoded_words")
     encoded = encoded.join(decode_ids(encoded, "word", token_bytes), "word")
     words = occurrences.join(encoded, "word").select(F.col("block").alias("home"), "number", "ids", "decoded")
     rows = numbered.where("words is null").select("block", "doc_id", "numbers")
