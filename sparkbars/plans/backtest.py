@@ -2,7 +2,7 @@
 
     clean bars -> strategies -> averages -> positions -> signals -> pairs -> trades -> report
 
-Bars are shuffled by ticker once. Averages, the next bar's close used for fills, and every
+Bars are shuffled to clean, to number and to cut them into chunks. Averages, the next bar's close used for fills, and every
 strategy's position and signal are columns of the bar rows, computed in the bars' own order, so
 they need no further shuffle or sort. Strategy rows come from exploding those columns inside each
 task (no join fans bars out against a strategy table); only the bars that signal are exploded for
