@@ -32,6 +32,8 @@ BANDS, BAND_VALUES = 24, 4
 HASHES = BANDS * BAND_VALUES // 2
 #: Documents on each side of a tile in which groups of candidates are compared.
 TILE_DOCUMENTS = 1024
+#: Tasks among which the documents of one group of candidates are dealt when they look up its size.
+GROUP_SHARES = 64
 #: Text whose bytes are hashed at a time.
 SPAN_BYTES = 1 << 20
 
@@ -159,7 +161,9 @@ def links_between_parts(groups: DataFrame, parts: DataFrame, texts: DataFrame, w
     tiles = lambda count: F.ceil(F.col(count) / TILE_DOCUMENTS)
     shared = -(-(sizes.agg(F.sum("members")).first()[0] or 0) // TILE_DOCUMENTS)
     home = F.when(F.col("members") <= TILE_DOCUMENTS, F.pmod(F.xxhash64("group"), F.lit(max(shared, 1)))).otherwise(-1 - F.col("group"))
-    placed = placed.join(sizes, "group").withColumn("home", home)
+    share = F.pmod(F.xxhash64("doc_id", F.lit("share")), F.lit(GROUP_SHARES))
+    every_share = F.explode(F.sequence(F.lit(0), F.lit(GROUP_SHARES - 1)).cast("array<long>"))
+    placed = placed.withColumn("share", share).join(sizes.withColumn("share", every_share), ["group", "share"]).withColumn("home", home)
     own = lambda count: F.pmod(F.xxhash64("doc_id"), tiles(count)).cast("long")
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), tiles(count) - 1))
     columns = ["home", "group", "part", "doc_id"]
