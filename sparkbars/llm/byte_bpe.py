@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding by a global shuffle of distinct words.
 
 Each text is split into pre-tokens. Blocks of documents keep their distinct pre-tokens with a
-number, and each document keeps the numbers in order of position. Only the distinct pre-tokens are
+number, and the numbers of all pre-tokens in order of position, stored as a table. Only the distinct pre-tokens are
 shuffled: every one is encoded once for the whole corpus, its ids are decoded by a join with the
 table of token bytes, and both come back to the blocks, where documents are put together again by
 position.
@@ -17,10 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbars.llm.shared import read_documents, stored, text_steps, texts_of
+from sparkbars.llm.shared import byte_view, read_documents, stored, text_steps, texts_of
 
 #: Pre-tokens of a byte-level BPE: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,31 +44,28 @@ def encoding(tokens: tuple[tuple[int, bytes], ...], pattern: str):
 
 
 def numbered_words(documents: DataFrame, pattern: str) -> DataFrame:
-    """Documents as numbers of pre-tokens (``doc_id``, ``numbers``), and a row of ``words`` per block.
+    """Blocks of documents as numbers of their distinct pre-tokens, one row for each block.
 
-    ``block`` is a digest of the block's own documents. A later scan that cut the documents into
-    other blocks could not be mistaken for this one.
+    ``words`` lists the distinct pre-tokens, whose place is their number. ``numbers`` holds the
+    compressed numbers of all pre-tokens in order, and ``counts`` how many belong to each document.
     """
-    texts = texts_of(documents)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
 
         find = regex.compile(pattern).findall
-        for batch in text_steps(batches, BLOCK_BYTES):
+        first = TaskContext.get().partitionId() << 32
+        for block, batch in enumerate(text_steps(batches, BLOCK_BYTES), first):
             known: dict[str, int] = {}
-            ids, rows = batch.column("doc_id").to_pylist(), []
-            digest = hashlib.blake2b(digest_size=8)
-            for doc_id, text in zip(ids, batch.column("text")):
-                rows.append(np.array([known.setdefault(word, len(known)) for word in find(text.as_py())], "<u4").tobytes())
-                digest.update(f"{doc_id} {len(rows[-1])},".encode())
-            block = int.from_bytes(digest.digest(), "little", signed=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block] * (len(ids) + 1), pa.int64()), pa.array([None, *ids], pa.int64()),
-                 pa.array([None, *rows], pa.binary()), pa.array([list(known), *[None] * len(ids)], pa.list_(pa.string()))],
-                ["block", "doc_id", "numbers", "words"])
+            rows = [np.array([known.setdefault(word, len(known)) for word in find(text.as_py())], "<u4") for text in batch.column("text")]
+            numbers = pa.compress(np.concatenate(rows).tobytes(), codec="zstd", asbytes=True)
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array([block], pa.int64()), "doc_ids": pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                "counts": pa.array([[len(row) for row in rows]], pa.list_(pa.int64())), "numbers": pa.array([numbers], pa.binary()),
+                "words": pa.array([list(known)], pa.list_(pa.string()))})
 
-    return texts.mapInArrow(number, "block long, doc_id long, numbers binary, words array<string>")
+    return texts_of(documents).mapInArrow(
+        number, "block long, doc_ids array<long>, counts array<long>, numbers binary, words array<string>")
 
 
 def encode_words(words: DataFrame, tokens: list[tuple[int, bytes]], pattern: str) -> DataFrame:
@@ -103,30 +101,23 @@ def spread(flat: np.ndarray, begins: np.ndarray, rows: np.ndarray) -> tuple[np.n
     return flat[np.repeat(begins[rows] - ends + sizes, sizes) + np.arange(total)], total
 
 
-def assemble(numbers: pa.Table, words: pa.Table) -> pa.Table:
+def assemble(block: pa.Table, words: pa.Table) -> pa.Table:
     """Documents of one block from the ids and bytes of its words, by position."""
-    if not len(words) and any(numbers.column("numbers").to_pylist()) or not len(numbers):
-        raise RuntimeError("The documents came in other blocks when they were read again; store them as a table first.")
-    words = words.sort_by("number").combine_chunks()
-    ids = words.column("ids").combine_chunks() if len(words) else pa.array([], pa.list_(pa.int32()))
-    decoded = words.column("decoded").combine_chunks().cast(pa.large_binary()) if len(words) else pa.array([], pa.large_binary())
-    ids = pa.concat_arrays([ids]) if isinstance(ids, pa.Array) else ids
-    id_begins = ids.offsets.to_numpy().astype(np.int64)
-    flat_ids = ids.values.to_numpy()
-    _, offsets, data = decoded.buffers()
-    byte_begins = np.frombuffer(offsets, np.int64)[decoded.offset:decoded.offset + len(decoded) + 1] if len(decoded) else np.zeros(1, np.int64)
-    flat_bytes = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-    found, lengths, texts = [], [0], []
-    for row in numbers.column("numbers").to_pylist():
-        order = np.frombuffer(row, "<u4").astype(np.int64)
-        values, total = spread(flat_ids, id_begins, order)
-        found.append(values)
-        lengths.append(lengths[-1] + total)
+    words = words.sort_by("number")
+    ids = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *words.column("ids").chunks])
+    decoded = pa.concat_arrays([pa.array([], pa.large_binary()), *words.column("decoded").cast(pa.large_binary()).chunks])
+    id_begins, flat_ids = ids.offsets.to_numpy().astype(np.int64), ids.values.to_numpy()
+    flat_bytes, byte_begins = byte_view(decoded)
+    counts = np.array(block["counts"][0].as_py(), np.int64)
+    numbers = pa.decompress(block["numbers"][0].as_py(), 4 * int(counts.sum()), codec="zstd", asbytes=True)
+    found, texts = [np.zeros(0, np.int32)], []
+    for order in np.split(np.frombuffer(numbers, "<u4").astype(np.int64), np.cumsum(counts)[:-1]):
+        found.append(spread(flat_ids, id_begins, order)[0])
         texts.append(spread(flat_bytes, byte_begins, order)[0].tobytes())
-    values = np.concatenate(found) if found else np.zeros(0, np.int32)
+    lengths = np.cumsum([len(values) for values in found])
     return pa.table({
-        "doc_id": numbers.column("doc_id"),
-        "ids": pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(values, pa.int32())),
+        "doc_id": pa.array(block["doc_ids"][0].as_py(), pa.int64()),
+        "ids": pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(found), pa.int32())),
         "decoded": pa.array(texts, pa.binary()),
     })
 
@@ -135,18 +126,16 @@ def encode_documents(documents: DataFrame, ranks_file: str, pattern: str = SPLIT
     """``doc_id``, token ``ids`` and ``decoded`` bytes of every whole text.
 
     Every match of ``pattern`` is encoded by itself and no string is special. A null or empty text
-    has no ids. ``documents`` is read twice and must come in the same order both times, as a stored
-    table does; otherwise the job fails rather than mix words up. Other columns are ignored.
+    has no ids. The texts are read once. Other columns are ignored.
     """
     tokens = read_ranks(ranks_file)
     token_bytes = documents.sparkSession.createDataFrame(tokens, "id int, bytes binary")
-    numbered = numbered_words(documents, pattern)
-    occurrences = numbered.where("words is not null").select("block", F.posexplode("words").alias("number", "word"))
+    blocks = stored(numbered_words(documents, pattern), "numbered_words")
+    occurrences = blocks.select("block", F.posexplode("words").alias("number", "word"))
     encoded = stored(encode_words(occurrences.select("word").distinct(), tokens, pattern), "encoded_words")
     encoded = encoded.join(decode_ids(encoded, "word", token_bytes), "word")
     words = occurrences.join(encoded, "word").select(F.col("block").alias("home"), "number", "ids", "decoded")
-    rows = numbered.where("words is null").select("block", "doc_id", "numbers")
-    return rows.groupBy("block").cogroup(words.groupBy("home")).applyInArrow(
+    return blocks.drop("words").groupBy("block").cogroup(words.groupBy("home")).applyInArrow(
         assemble, "doc_id long, ids array<int>, decoded binary")
 
 

@@ -43,8 +43,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def byte_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes of a text column end to end, and where each row begins (one more at the end)."""
-    column = column.cast(pa.large_string()).fill_null("")
+    """Bytes of a text or binary column end to end, and where each row begins (one more at the end)."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()
