@@ -1,32 +1,39 @@
-"""Byte-level BPE encoding and decoding by a global shuffle of distinct words.
+"""Byte-level BPE encoding and decoding by a shuffle of distinct words.
 
 Each text is split into pre-tokens. Blocks of documents keep their distinct pre-tokens with a
-number, and the numbers of all pre-tokens in order of position, stored as a table. Only the distinct pre-tokens are
-shuffled: every one is encoded once for the whole corpus, its ids are decoded by a join with the
-table of token bytes, and both come back to the blocks, where documents are put together again by
-position.
+number, and the numbers of all pre-tokens in order of position, stored as a table. Only the distinct
+pre-tokens are shuffled, dealt by their hash, so that equal ones of all blocks meet and are encoded
+once. Their ids come back to the blocks, where documents are put together again by position and
+joined with the table of token bytes.
 """
 
 from __future__ import annotations
 
 import base64
 import functools
-import hashlib
+import itertools
 import os
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbars.llm.shared import byte_view, read_documents, stored, text_steps, texts_of
+from sparkbars.llm.shared import read_documents, stored, text_steps, texts_of
 
 #: Pre-tokens of a byte-level BPE: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text of one block of documents, whose distinct pre-tokens meet in one task again.
 BLOCK_BYTES = 8 << 20
+#: Text whose words share one encoding of each distinct word. A common word occurs in every block, so
+#: larger inputs are cut into several regions, which bounds what meets in one task.
+REGION_BYTES = 16 << 30
+#: Text of a region for each of the buckets among which its words are dealt.
+BUCKET_BYTES = 4 << 20
 
 
 def read_ranks(ranks_file: str) -> list[tuple[int, bytes]]:
@@ -43,11 +50,11 @@ def encoding(tokens: tuple[tuple[int, bytes], ...], pattern: str):
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks={token: rank for rank, token in tokens}, special_tokens={})
 
 
-def numbered_words(documents: DataFrame, pattern: str) -> DataFrame:
+def numbered_words(texts: DataFrame, pattern: str, buckets: int) -> DataFrame:
     """Blocks of documents as numbers of their distinct pre-tokens, one row for each block.
 
-    ``words`` lists the distinct pre-tokens, whose place is their number. ``numbers`` holds the
-    compressed numbers of all pre-tokens in order, and ``counts`` how many belong to each document.
+    ``numbers`` holds the compressed numbers of all pre-tokens in order, and ``counts`` how many
+    belong to each document. ``shares`` has the distinct pre-tokens of each bucket with their numbers.
     """
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,38 +66,41 @@ def numbered_words(documents: DataFrame, pattern: str) -> DataFrame:
             known: dict[str, int] = {}
             rows = [np.array([known.setdefault(word, len(known)) for word in find(text.as_py())], "<u4") for text in batch.column("text")]
             numbers = pa.compress(np.concatenate(rows).tobytes(), codec="zstd", asbytes=True)
+            bucket = np.fromiter((zlib.crc32(word.encode()) for word in known), np.int64, len(known)) % buckets
+            order = np.argsort(bucket, kind="stable")
+            bounds = pa.array(np.searchsorted(bucket[order], np.arange(buckets + 1)), pa.int32())
+            shares = pa.StructArray.from_arrays(
+                [pa.array(range(buckets), pa.int32()), pa.ListArray.from_arrays(bounds, pa.array(order, pa.int32())),
+                 pa.ListArray.from_arrays(bounds, pa.array(list(known), pa.string()).take(pa.array(order)))],
+                ["bucket", "numbers", "words"])
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([block], pa.int64()), "doc_ids": pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
                 "counts": pa.array([[len(row) for row in rows]], pa.list_(pa.int64())), "numbers": pa.array([numbers], pa.binary()),
-                "words": pa.array([list(known)], pa.list_(pa.string()))})
+                "shares": pa.ListArray.from_arrays(pa.array([0, buckets], pa.int32()), shares)})
 
-    return texts_of(documents).mapInArrow(
-        number, "block long, doc_ids array<long>, counts array<long>, numbers binary, words array<string>")
+    return texts.mapInArrow(
+        number, "block long, doc_ids array<long>, counts array<long>, numbers binary, "
+                "shares array<struct<bucket:int,numbers:array<int>,words:array<string>>>")
 
 
-def encode_words(words: DataFrame, tokens: list[tuple[int, bytes]], pattern: str) -> DataFrame:
-    """``word`` and its ``ids``, for a table of distinct words."""
+def encode_words(shares: DataFrame, tokens: list[tuple[int, bytes]], pattern: str) -> DataFrame:
+    """``ids`` of the words of every share end to end, and their ``sizes``; equal words of a bucket are encoded once."""
     table = tuple(tokens)
 
-    @F.arrow_udf("array<int>")
-    def ids_of(column: pa.Array) -> pa.Array:
-        encode = encoding(table, pattern).encode_ordinary
-        return pa.array([encode(word) for word in column.to_pylist()], pa.list_(pa.int32()))
+    def encode(rows: pa.Table) -> pa.Table:
+        words = pa.concat_arrays(rows["words"].chunks).flatten().dictionary_encode()
+        encoded = [encoding(table, pattern).encode_ordinary(word) for word in words.dictionary.to_pylist()]
+        begins = np.cumsum([0, *map(len, encoded)])
+        order = words.indices.to_numpy()
+        ids, _ = spread(np.fromiter(itertools.chain.from_iterable(encoded), np.int32, begins[-1]), begins, order)
+        sizes = np.diff(begins)[order]
+        ends = np.cumsum([0, *pc.list_value_length(rows["words"]).to_pylist()])
+        of_share = lambda values, bounds: pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int32()))
+        return pa.table({"home": rows["block"], "places": rows["numbers"], "sizes": of_share(sizes, ends),
+                         "ids": of_share(ids, np.concatenate([[0], np.cumsum(sizes)])[ends])})
 
-    return words.select("word", ids_of("word").alias("ids"))
-
-
-def decode_ids(encoded: DataFrame, key: str, token_bytes: DataFrame) -> DataFrame:
-    """``key`` and ``decoded``: the bytes of its ``ids``, by a join with the table of token bytes.
-
-    The table has one row per token of the vocabulary, so it is small enough to broadcast.
-    """
-    return (
-        encoded.select(key, F.posexplode("ids").alias("position", "id"))
-        .join(F.broadcast(token_bytes), "id")
-        .groupBy(key).agg(F.sort_array(F.collect_list(F.struct("position", "bytes"))).alias("parts"))
-        .select(key, F.unhex(F.array_join(F.transform("parts", lambda part: F.hex(part["bytes"])), "")).alias("decoded"))
-    )
+    return shares.groupBy("region", "bucket").applyInArrow(
+        encode, "home long, places array<int>, sizes array<int>, ids array<int>")
 
 
 def spread(flat: np.ndarray, begins: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, int]:
@@ -101,42 +111,50 @@ def spread(flat: np.ndarray, begins: np.ndarray, rows: np.ndarray) -> tuple[np.n
     return flat[np.repeat(begins[rows] - ends + sizes, sizes) + np.arange(total)], total
 
 
-def assemble(block: pa.Table, words: pa.Table) -> pa.Table:
-    """Documents of one block from the ids and bytes of its words, by position."""
-    words = words.sort_by("number")
-    ids = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *words.column("ids").chunks])
-    decoded = pa.concat_arrays([pa.array([], pa.large_binary()), *words.column("decoded").cast(pa.large_binary()).chunks])
-    id_begins, flat_ids = ids.offsets.to_numpy().astype(np.int64), ids.values.to_numpy()
-    flat_bytes, byte_begins = byte_view(decoded)
-    counts = np.array(block["counts"][0].as_py(), np.int64)
-    numbers = pa.decompress(block["numbers"][0].as_py(), 4 * int(counts.sum()), codec="zstd", asbytes=True)
-    found, texts = [np.zeros(0, np.int32)], []
-    for order in np.split(np.frombuffer(numbers, "<u4").astype(np.int64), np.cumsum(counts)[:-1]):
-        found.append(spread(flat_ids, id_begins, order)[0])
-        texts.append(spread(flat_bytes, byte_begins, order)[0].tobytes())
-    lengths = np.cumsum([len(values) for values in found])
-    return pa.table({
-        "doc_id": pa.array(block["doc_ids"][0].as_py(), pa.int64()),
-        "ids": pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(found), pa.int32())),
-        "decoded": pa.array(texts, pa.binary()),
-    })
+def assemble(blocks: DataFrame, encoded: DataFrame, tokens: list[tuple[int, bytes]]) -> DataFrame:
+    """Documents of every block from the ids of its words, by position, joined with the bytes of their tokens."""
+    token_bytes = np.frombuffer(b"".join(token for _, token in tokens), np.uint8)
+    ends = np.cumsum([0, *(len(token) for _, token in tokens)])
+    row_of = np.zeros(max(rank for rank, _ in tokens) + 1, np.int64)
+    row_of[[rank for rank, _ in tokens]] = np.arange(len(tokens))
+
+    def put_together(block: pa.Table, words: pa.Table) -> pa.Table:
+        places, sizes, ids = (pa.concat_arrays(words[name].chunks).flatten().to_numpy() for name in ("places", "sizes", "ids"))
+        begins = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        place_of = np.zeros(len(places), np.int64)
+        place_of[places] = np.arange(len(places))
+        counts = np.array(block["counts"][0].as_py(), np.int64)
+        numbers = pa.decompress(block["numbers"][0].as_py(), 4 * int(counts.sum()), codec="zstd", asbytes=True)
+        found, texts = [np.zeros(0, np.int32)], []
+        for order in np.split(np.frombuffer(numbers, "<u4"), np.cumsum(counts)[:-1]):
+            found.append(spread(ids, begins, place_of[order])[0])
+            texts.append(spread(token_bytes, ends, row_of[found[-1]])[0].tobytes())
+        lengths = np.cumsum([len(values) for values in found])
+        return pa.table({
+            "doc_id": pa.array(block["doc_ids"][0].as_py(), pa.int64()),
+            "ids": pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(found), pa.int32())),
+            "decoded": pa.array(texts, pa.binary()),
+        })
+
+    return blocks.groupBy("block").cogroup(encoded.groupBy("home")).applyInArrow(
+        put_together, "doc_id long, ids array<int>, decoded binary")
 
 
 def encode_documents(documents: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``doc_id``, token ``ids`` and ``decoded`` bytes of every whole text.
 
     Every match of ``pattern`` is encoded by itself and no string is special. A null or empty text
-    has no ids. The texts are read once. Other columns are ignored.
+    has no ids. Other columns are ignored.
     """
     tokens = read_ranks(ranks_file)
-    token_bytes = documents.sparkSession.createDataFrame(tokens, "id int, bytes binary")
-    blocks = stored(numbered_words(documents, pattern), "numbered_words")
-    occurrences = blocks.select("block", F.posexplode("words").alias("number", "word"))
-    encoded = stored(encode_words(occurrences.select("word").distinct(), tokens, pattern), "encoded_words")
-    encoded = encoded.join(decode_ids(encoded, "word", token_bytes), "word")
-    words = occurrences.join(encoded, "word").select(F.col("block").alias("home"), "number", "ids", "decoded")
-    return blocks.drop("words").groupBy("block").cogroup(words.groupBy("home")).applyInArrow(
-        assemble, "doc_id long, ids array<int>, decoded binary")
+    texts = texts_of(documents)
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    regions = max(1, -(-total // REGION_BYTES))
+    buckets = max(1, -(-total // (regions * BUCKET_BYTES)))
+    blocks = stored(numbered_words(texts, pattern, buckets), "numbered_words")
+    region = F.pmod(F.xxhash64("block"), F.lit(regions)).alias("region")
+    shares = blocks.select("block", region, F.inline("shares"))
+    return assemble(blocks.drop("shares"), encode_words(shares, tokens, pattern), tokens)
 
 
 def encoded_document_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
