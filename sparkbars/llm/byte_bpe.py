@@ -89,7 +89,8 @@ def encode_words(shares: DataFrame, tokens: list[tuple[int, bytes]], pattern: st
 
     def encode(rows: pa.Table) -> pa.Table:
         words = pa.concat_arrays(rows["words"].chunks).flatten().dictionary_encode()
-        encoded = [encoding(table, pattern).encode_ordinary(word) for word in words.dictionary.to_pylist()]
+        encode_word = encoding(table, pattern).encode_ordinary
+        encoded = [encode_word(word) for word in words.dictionary.to_pylist()]
         begins = np.cumsum([0, *map(len, encoded)])
         order = words.indices.to_numpy()
         ids, _ = spread(np.fromiter(itertools.chain.from_iterable(encoded), np.int32, begins[-1]), begins, order)
