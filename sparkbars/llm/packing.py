@@ -11,28 +11,64 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import os
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkbars.llm.shared import read_documents, stored, text_steps, texts_of
-from sparkbars.llm.tokens import PieceMemory
+from sparkbars.llm.shared import byte_view, read_documents, stored, text_steps, texts_of
+from sparkbars.llm.tokens import SAFE_CUT, PieceMemory
 
 SEQUENCE_TOKENS = 2048
 PLACEMENT_SCHEMA = "length int, first_rank long, last_rank long, first_sequence long, offset long"
 
 
+class WordIds(PieceMemory):
+    """Token ids of words as bytes.
+
+    If the tokenizer has no token for a space, nothing reaches across one. Texts are then cut at every
+    space, and new words are encoded many in one text, whose tokens find their word by position.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition, lambda found: np.array(found.ids, "<u4").tobytes())
+        self.by_space = not self.tokenizer.encode(" ", add_special_tokens=False).ids
+
+    def encoded(self, words: list[str]) -> Iterable[bytes]:
+        if not self.by_space:
+            return super().encoded(words)
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+        begins = np.cumsum([0, *(len(word) + 1 for word in words)])
+        ids = np.array(found.ids, "<u4").tobytes()
+        bounds = (4 * np.searchsorted(starts, begins)).tolist()
+        return [ids[first:last] for first, last in itertools.pairwise(bounds)]
+
+    def of_texts(self, texts: pa.Array) -> Iterator[bytes]:
+        """Token ids of every text; each distinct word of them is looked up once."""
+        if self.by_space:
+            words = pc.split_pattern(texts.cast(pa.large_string()), " ")
+        else:
+            words = pa.array(map(SAFE_CUT.split, texts.to_pylist()), pa.large_list(pa.large_string()))
+        coded = words.flatten().dictionary_encode()
+        known = pa.array(self.values(coded.dictionary.to_pylist()), pa.large_binary())
+        ids, begins = byte_view(known.take(coded.indices))
+        ends = begins[np.cumsum([0, *pc.list_value_length(words).to_pylist()])].tolist()
+        return (ids[first:last].tobytes() for first, last in itertools.pairwise(ends))
+
+
 @functools.lru_cache(maxsize=2)
-def piece_ids(definition: str) -> PieceMemory:
-    """Token ids of pieces as bytes, kept for all tasks of a Python worker."""
-    return PieceMemory(definition, lambda found: np.array(found.ids, "<u4").tobytes())
+def word_ids(definition: str) -> WordIds:
+    """Ids of words, kept for all tasks of a Python worker."""
+    return WordIds(definition)
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
@@ -47,12 +83,12 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacit
     width = 4 * capacity
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = piece_ids(definition)
+        memory = word_ids(definition)
         task, met = TaskContext.get().partitionId(), Counter()
         for batch in text_steps(batches):
             rows = []
-            for doc_id, found in zip(batch.column("doc_id").to_pylist(), memory(batch.column("text").to_pylist())):
-                ids = b"".join(found) + end
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), memory.of_texts(batch.column("text"))):
+                ids = found + end
                 for start in range(0, len(ids), width):
                     piece = ids[start:start + width]
                     length = len(piece) // 4

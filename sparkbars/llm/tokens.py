@@ -8,6 +8,7 @@ encodes only pieces that its task has not met yet, in calls balanced by bytes.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -65,18 +66,30 @@ class PieceMemory:
         self.tokenizer, self.value = json_tokenizer(definition), value
         self.newer, self.older = {}, {}
 
-    def __call__(self, texts: list[str]) -> list[list]:
-        cut = [SAFE_CUT.split(text) for text in texts]
+    def encoded(self, pieces: list[str]) -> Iterable:
+        """The value of each piece, from one call of the tokenizer."""
+        return map(self.value, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
+
+    def learn(self, pieces: Iterable[str]) -> dict:
+        """Values of at least these pieces."""
         if len(self.newer) > REMEMBERED:
             self.newer, self.older = {}, self.newer
         newer, older = self.newer, self.older
-        missing = {piece for pieces in cut for piece in pieces if piece not in newer}
+        missing = {piece for piece in pieces if piece not in newer}
         again = missing & older.keys()
         newer.update((piece, older[piece]) for piece in again)
         for call in calls(missing - again):
-            found = self.tokenizer.encode_batch_fast(call, add_special_tokens=False)
-            newer.update(zip(call, map(self.value, found), strict=True))
-        return [[newer[piece] for piece in pieces] for pieces in cut]
+            newer.update(zip(call, self.encoded(call), strict=True))
+        return newer
+
+    def values(self, pieces: list[str]) -> list:
+        known = self.learn(pieces)
+        return [known[piece] for piece in pieces]
+
+    def __call__(self, texts: list[str]) -> list[list]:
+        cut = [SAFE_CUT.split(text) for text in texts]
+        known = self.learn(itertools.chain.from_iterable(cut))
+        return [[known[piece] for piece in pieces] for pieces in cut]
 
 
 @functools.lru_cache(maxsize=2)
