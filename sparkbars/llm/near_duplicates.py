@@ -216,10 +216,10 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
 
     pair = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
     to_centre = members.where("doc_id <> centre").select(*pair("doc_id", "centre")).distinct()
-    links = stored(confirmed(to_centre, texts, words, percent), "links_to_centres")
-
-    links = links.union(links_between_parts(connected_components(to_centre), connected_components(links), texts, words, percent))
+    parts = connected_components(confirmed(to_centre, texts, words, percent))
+    between = links_between_parts(connected_components(to_centre), parts, texts, words, percent)
 
+    links = parts.where("doc_id <> component_id").toDF("a", "b").union(between)
     groups = connected_components(links).withColumnRenamed("doc_id", "class_id")
     classes = classes.join(groups, "class_id", "left").select("digest", F.coalesce("component_id", "class_id").alias("component_id"))
     return signed.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").select(
