@@ -163,6 +163,13 @@ class Backtest:
             self._cache["signals"] = self._store("actions", actions, ["strategy_id", "datum"])
         return self._cache["signals"]
 
+    def last_signals(self) -> DataFrame:
+        """The last buy or sell signal of every strategy that has one, with the next bar's close."""
+        last = F.max_by(F.struct("datum", "action", "next_close"), "datum").alias("_last")
+        active = self._strategy_rows(only_active=True)
+        return active.groupBy("strategy_id", "ticker", "days", "multiplier").agg(last).select(
+            "strategy_id", "ticker", "days", "multiplier", "_last.*")
+
     def trades(self) -> DataFrame:
         if "trades" not in self._cache:
             self.signals()

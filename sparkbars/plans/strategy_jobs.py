@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbars.operators import reports, series, signals, trades
+from sparkbars.operators import outcomes, reports, series, signals, trades
 from sparkbars.operators.cleaning import clean_price_bars as clean_bars_of
 from sparkbars.operators.grid import strategy_parameters
 from sparkbars.operators.indicators import ma_feature_map as feature_map_of
@@ -208,6 +208,29 @@ def best_strategy_per_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best.select("ticker", "b.days", "b.multiplier", "b.naive_revenue", "b.total_transactions", "b.winning")
 
 
+def open_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each strategy holds now: last buys that no sale has closed, at the latest close (stored)."""
+    job = "open_positions"
+    bt = _backtest(spark, tables_dir, job)
+    held = outcomes.open_positions(bt.last_signals(), bt.clean)
+    return _finish(bt, replace_stage(held, f"{job_folder(spark, tables_dir, job)}/open_positions", ["strategy_id"]))
+
+
+def strategy_annual_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total and annual return of reinvesting the whole capital in every trade, next to buy and hold."""
+    bt = _backtest(spark, tables_dir, "strategy_annual_return")
+    hold = series.buy_and_hold_returns(load_clean_bars(spark, tables_dir))
+    return _finish(bt, outcomes.compounded_returns(bt.trades(), bt.strategies(), hold))
+
+
+def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ticker's best strategy of the past, measured in the following year (choices are stored)."""
+    job = "walk_forward_backtest"
+    bt = _backtest(spark, tables_dir, job, include_inactive=True)
+    chosen = outcomes.yearly_choices(bt.trades(), bt.strategies(), bt.clean)
+    return _finish(bt, replace_stage(chosen, f"{job_folder(spark, tables_dir, job)}/yearly_choices", ["ticker", "year"]))
+
+
 def export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The strategy report written as JSON lines of positional arrays; returns the lines."""
     bt = _backtest(spark, tables_dir, "export_json")

@@ -158,3 +158,42 @@ FROM (
 UNPIVOT INCLUDE NULLS (value FOR metric IN (total_transactions, winning, losing, nothing, avg_win_ln,
     avg_lose_ln, naive_revenue, avg_hold_days, total_hold_days, avg_win, avg_lose, num_days))
 """
+OPEN_POSITIONS_SQL = STAGES_SQL + """
+, last_signal AS (SELECT strategy_id, max(datum) AS datum, arg_max(action, datum) AS action FROM active GROUP BY strategy_id),
+latest AS (SELECT ticker, max(datum) AS last_datum, arg_max(close, datum) AS last_close
+           FROM clean WHERE close IS NOT NULL GROUP BY ticker)
+SELECT strategy_id, s.ticker, days, multiplier, l.datum AS date_buy_signal, n.next_close AS price_buy, last_datum, last_close,
+       CAST(last_close AS DOUBLE) - CAST(n.next_close AS DOUBLE) AS open_revenue
+FROM last_signal l JOIN strategies s USING (strategy_id)
+JOIN next_bar n ON n.ticker = s.ticker AND n.datum = l.datum
+LEFT JOIN latest t ON t.ticker = s.ticker
+WHERE l.action = 'buy'
+"""
+STRATEGY_ANNUAL_RETURN_SQL = STAGES_SQL + """
+, hold AS (SELECT ticker, max(datum) - min(datum) AS seconds, ln(arg_max(close, datum)) - ln(arg_min(close, datum)) AS growth
+           FROM clean WHERE close IS NOT NULL GROUP BY ticker),
+used AS (SELECT strategy_id, count(*) AS trades, product(CAST(price_sell AS DOUBLE) / price_buy) AS growth
+         FROM trades WHERE price_buy IS NOT NULL AND price_sell IS NOT NULL GROUP BY strategy_id)
+SELECT strategy_id, s.ticker, days, multiplier, coalesce(u.trades, 0) AS trades, 10000 * coalesce(u.growth, 1.0) AS end_capital,
+       CASE WHEN seconds <> 0 THEN exp(ln(coalesce(u.growth, 1.0)) / seconds * 365.25 * 86400) - 1 END AS annual_return,
+       CASE WHEN seconds <> 0 THEN exp(h.growth / seconds * 365.25 * 86400) - 1 END AS hold_annual_return
+FROM strategies s LEFT JOIN used u USING (strategy_id) LEFT JOIN hold h ON h.ticker = s.ticker
+"""
+WALK_FORWARD_BACKTEST_SQL = _stages(include_inactive=True) + """
+, done AS (SELECT s.ticker, s.days, s.multiplier, year(make_timestamp(date_buy_signal * 1000000)) AS bought,
+                  year(CAST(formatted_date_sell AS DATE)) AS sold, CAST(price_sell AS DOUBLE) - price_buy AS revenue
+           FROM trades JOIN strategies s USING (strategy_id) WHERE price_buy IS NOT NULL AND price_sell IS NOT NULL),
+years AS (SELECT DISTINCT ticker, year(make_timestamp(datum * 1000000)) AS year FROM clean),
+past AS (SELECT y.ticker, y.year, days, multiplier, sum(revenue) AS past_revenue
+         FROM years y JOIN done d ON d.ticker = y.ticker AND d.sold < y.year GROUP BY ALL),
+best AS (SELECT * FROM past QUALIFY row_number() OVER (
+             PARTITION BY ticker, year ORDER BY past_revenue DESC, days, multiplier) = 1)
+SELECT b.ticker, CAST(b.year AS INT) AS year, b.days, b.multiplier, past_revenue,
+       (SELECT count(*) FROM done d WHERE d.ticker = b.ticker AND d.bought = b.year
+            AND d.days = b.days AND d.multiplier = b.multiplier) AS trades,
+       coalesce((SELECT sum(revenue) FROM done d WHERE d.ticker = b.ticker AND d.bought = b.year
+                     AND d.days = b.days AND d.multiplier = b.multiplier), 0) AS revenue,
+       coalesce((SELECT sum(revenue) FROM done d WHERE d.ticker = b.ticker AND d.bought = b.year), 0)
+           / (SELECT count(*) FROM strategies s WHERE s.ticker = b.ticker) AS mean_revenue
+FROM best b
+"""
