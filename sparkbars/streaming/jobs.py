@@ -84,12 +84,7 @@ def ingest_payload_batch(batch: DataFrame, store_path: str, quarantine_path: str
         rejected.join(known_bad, "payload_id", "left_anti").write.mode("append").parquet(quarantine_path)
 
         accepted = checked.where(F.col("_ok") & (F.col("freq") == "daily"))
-        rows = payload_source.read_price_json(accepted.select("payload_id", "body"))
-        ranked = rows.join(accepted.select("payload_id", "fetched_at"), "payload_id")
-        values = [c for c in payload_source.PAYLOAD_BAR_COLUMNS if c not in ("ticker", "datum")]
-        earliest = ranked.groupBy("ticker", "datum").agg(
-            F.min_by(F.struct(*values), F.struct("fetched_at", "payload_id")).alias("_b")
-        ).select("ticker", "datum", *[F.col(f"_b.{c}").alias(c) for c in values])
+        earliest = payload_source.earliest_bars(accepted)
         stored = read_stage_or_empty(spark, store_path, PAYLOAD_BAR_SCHEMA).select("ticker", "datum")
         fresh = earliest.join(stored, ["ticker", "datum"], "left_anti") \
             .select(*payload_source.PAYLOAD_BAR_COLUMNS)
@@ -113,3 +108,14 @@ def run_payload_ingest(payload_stream: DataFrame, store_path: str, quarantine_pa
 
 def read_payload_store(spark: SparkSession, store_path: str) -> DataFrame:
     return read_stage_or_empty(spark, store_path, PAYLOAD_BAR_SCHEMA)
+
+
+def check_payload_store(store: DataFrame, payloads: DataFrame, differences_path: str) -> DataFrame:
+    """The bars that the store must hold after all ``payloads`` have arrived.
+
+    They come from the payloads alone. Where the store departs from them, a row with the bar and the
+    kind of difference is written to ``differences_path``.
+    """
+    expected = payload_source.earliest_bars(payload_source.accepted_payloads(payloads))
+    payload_source.store_differences(store, expected).write.mode("errorifexists").parquet(differences_path)
+    return expected

@@ -221,3 +221,14 @@ def test_json_lines_round_trip(spark):
     assert back[1][0] == 2 and back[1][1] is None and np.float32(back[1][2]) == np.float32(0.1)
     assert back[1][3] == 3.25
     assert isinstance(pd.DataFrame(back), pd.DataFrame)
+
+
+def test_store_differences_name_each_kind(spark):
+    schema = ("payload_id long, ticker string, datum long, high float, low float, open float, close float, volume long, adjclose float, "
+              "formatted_date string")
+    bar = lambda ticker, datum, close: (7, ticker, datum, 2.0, 1.0, 1.0, close, None, None, "2015-02-02")
+    expected = spark.createDataFrame([bar("AAAA", 1, 1.0), bar("AAAA", 2, 1.0), bar("AAAA", 3, 1.0), bar("AAAA", 4, None)], schema)
+    store = spark.createDataFrame(
+        [bar("AAAA", 1, 1.0), bar("AAAA", 2, 1.5), bar("AAAA", 4, None), bar("BBBB", 1, 1.0), bar("AAAA", 1, 1.0)], schema)
+    found = {tuple(row) for row in payloads.store_differences(store, expected).collect()}
+    assert found == {("AAAA", 1, "extra"), ("AAAA", 2, "differing"), ("AAAA", 3, "missing"), ("BBBB", 1, "extra")}
