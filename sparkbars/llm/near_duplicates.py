@@ -6,9 +6,10 @@ in one band of the signature are candidates, and every link is confirmed on the
 
 Equal sets are one class from the start. Within a band's bucket, documents are first compared with
 one of them, a different one in each bucket, which joins groups of copies with one comparison per
-document. Where candidates still fall into several parts, those outside the largest part are compared
-with all the others tile by tile, and only the links that join parts are kept. So no link between
-parts is lost, and copies are never paired with all other copies.
+document. Where the members of a bucket still fall into several parts, those outside the bucket's
+largest part are compared with all the others tile by tile, and only the links that join parts are
+kept. Candidates share a bucket, so no link between parts is lost. Copies are never paired with all
+other copies, and unlike documents that chance candidates connect are never compared as one group.
 """
 
 from __future__ import annotations
@@ -30,10 +31,10 @@ LEAST_PERCENT = 80
 #: A pair at 80 percent shares no band with a chance of 3 in a million.
 BANDS, BAND_VALUES = 24, 4
 HASHES = BANDS * BAND_VALUES // 2
-#: Documents on each side of a tile in which groups of candidates are compared.
+#: Documents on each side of a tile in which the members of buckets are compared.
 TILE_DOCUMENTS = 1024
-#: Tasks among which the documents of one group of candidates are dealt when they look up its size.
-GROUP_SHARES = 64
+#: Tasks among which the members of one bucket larger than a tile are dealt when they look up its size.
+BUCKET_SHARES = 64
 #: Text whose bytes are hashed at a time.
 SPAN_BYTES = 1 << 20
 
@@ -145,30 +146,42 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text", "other").mapInArrow(compare, "a long, b long")
 
 
-def links_between_parts(groups: DataFrame, parts: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) between the parts that a group of candidates still falls into.
+def tile_sides(members: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents on the two sides of every tile: those outside their bucket's largest part, and all members.
 
-    Everything outside a group's largest part is compared with the whole group. Both sides are cut
-    into tiles of a bounded number of documents, and small groups share a tile. A document returns
-    one link for each part that it reaches, which is all that components need.
+    Only buckets whose members fall into several parts have tiles. Both sides of a large bucket are
+    cut into tiles of a bounded number of documents, and small buckets share a tile.
     """
-    parts = parts.withColumnRenamed("component_id", "part")
-    placed = groups.withColumnRenamed("component_id", "group").join(parts, "doc_id", "left")
-    placed = stored(placed.withColumn("part", F.coalesce("part", "doc_id")), "group_parts")
-    sizes = placed.groupBy("group", "part").agg(F.count(F.lit(1)).alias("size")).groupBy("group").agg(
+    large = F.col("members") > TILE_DOCUMENTS
+    share = F.when(large, F.pmod(F.xxhash64("doc_id", F.lit("share")), F.lit(BUCKET_SHARES))).otherwise(0).cast("long")
+    every_share = F.explode(F.sequence(F.lit(0), F.when(large, BUCKET_SHARES - 1).otherwise(0)).cast("array<long>"))
+    # One of two members is the centre, with which the other has been compared.
+    placed = members.where("members > 2").select("doc_id", "key", share.alias("share"))
+    placed = placed.join(parts.withColumnRenamed("component_id", "part"), "doc_id", "left")
+    placed = stored(placed.withColumn("part", F.coalesce("part", "doc_id")), "bucket_parts")
+    sizes = placed.groupBy("key", "part").agg(F.count(F.lit(1)).alias("size")).groupBy("key").agg(
         F.max_by("part", F.struct("size", "part")).alias("largest"), F.sum("size").alias("members"),
         (F.sum("size") - F.max("size")).alias("others")).where("others > 0")
+    sizes = stored(sizes, "open_buckets")
     tiles = lambda count: F.ceil(F.col(count) / TILE_DOCUMENTS)
     shared = -(-(sizes.agg(F.sum("members")).first()[0] or 0) // TILE_DOCUMENTS)
-    home = F.when(F.col("members") <= TILE_DOCUMENTS, F.pmod(F.xxhash64("group"), F.lit(max(shared, 1)))).otherwise(-1 - F.col("group"))
-    share = F.pmod(F.xxhash64("doc_id", F.lit("share")), F.lit(GROUP_SHARES))
-    every_share = F.explode(F.sequence(F.lit(0), F.lit(GROUP_SHARES - 1)).cast("array<long>"))
-    placed = placed.withColumn("share", share).join(sizes.withColumn("share", every_share), ["group", "share"]).withColumn("home", home)
+    home = F.when(large, F.col("key")).otherwise(F.pmod(F.xxhash64("key"), F.lit(max(shared, 1))))
+    placed = placed.join(sizes.withColumn("share", every_share), ["key", "share"]).withColumn("home", home)
     own = lambda count: F.pmod(F.xxhash64("doc_id"), tiles(count)).cast("long")
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), tiles(count) - 1))
-    columns = ["home", "group", "part", "doc_id"]
+    columns = ["home", "key", "part", "doc_id"]
     outside = placed.where("part <> largest").select(*columns, own("others").alias("row"), every("members").alias("column"))
     inside = placed.select(*columns, own("members").alias("column"), every("others").alias("row"))
+    return outside, inside
+
+
+def links_between_parts(members: DataFrame, parts: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between the parts that the members of a bucket still fall into.
+
+    Everything outside a bucket's largest part is compared with the whole bucket. A document returns
+    one link for each part that it reaches, which is all that components need.
+    """
+    outside, inside = tile_sides(members, parts)
 
     def compare(outside: pa.Table, inside: pa.Table) -> pa.Table:
         found_a, found_b = [], []
@@ -178,13 +191,13 @@ def links_between_parts(groups: DataFrame, parts: DataFrame, texts: DataFrame, w
             size = np.diff(two_at)
             order = np.argsort(two, kind="stable")
             two, owner = two[order], np.repeat(np.arange(len(size)), size)[order]
-            group, part, ids = (inside[name].to_numpy() for name in ("group", "part", "doc_id"))
-            for at, (own_group, own_part, doc_id) in enumerate(zip(*(outside[name].to_pylist() for name in ("group", "part", "doc_id")))):
+            key, part, ids = (inside[name].to_numpy() for name in ("key", "part", "doc_id"))
+            for at, (own_key, own_part, doc_id) in enumerate(zip(*(outside[name].to_pylist() for name in ("key", "part", "doc_id")))):
                 mine = one[one_at[at]:one_at[at + 1]]
                 first, last = np.searchsorted(two, mine), np.searchsorted(two, mine, side="right")
                 hits = last - first
                 common = np.bincount(owner[np.repeat(first - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())], minlength=len(size))
-                linked = (100 * common >= percent * (len(mine) + size - common)) & (group == own_group) & (part != own_part)
+                linked = (100 * common >= percent * (len(mine) + size - common)) & (key == own_key) & (part != own_part)
                 reached = ids[linked][np.unique(part[linked], return_index=True)[1]]
                 found_a += [doc_id] * len(reached)
                 found_b += reached.tolist()
@@ -211,13 +224,13 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
     buckets = one_each.select("doc_id", F.explode("bands").alias("key"))
     centre = F.min(F.struct(F.xxhash64("doc_id", "key"), "doc_id"))["doc_id"]
     shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("members"), centre.alias("centre")).where("members > 1")
-    members = stored(buckets.join(shared.select("key", "centre"), "key"), "bucket_members")
+    members = stored(buckets.join(shared, "key"), "bucket_members")
     texts = stored(texts_of(documents).join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate_texts")
 
     pair = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
     to_centre = members.where("doc_id <> centre").select(*pair("doc_id", "centre")).distinct()
     parts = connected_components(confirmed(to_centre, texts, words, percent))
-    between = links_between_parts(connected_components(to_centre), parts, texts, words, percent)
+    between = links_between_parts(members, parts, texts, words, percent)
 
     links = parts.where("doc_id <> component_id").toDF("a", "b").union(between)
     groups = connected_components(links).withColumnRenamed("doc_id", "class_id")

@@ -6,7 +6,7 @@ import re
 import numpy as np
 
 from sparkbars.llm.fingerprints import fingerprint_documents
-from sparkbars.llm.near_duplicates import near_duplicates
+from sparkbars.llm.near_duplicates import near_duplicates, tile_sides
 from sparkbars.llm.personal_data import find_personal_data, redact
 from sparkbars.llm.vector_search import top_inner_products
 
@@ -43,6 +43,16 @@ def test_near_duplicates_equal_all_pairs(spark, documents, nothing, texts):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_unlike_documents_are_compared_within_their_buckets(spark):
+    # Each bucket shares a member with the next one, which connects all documents though none are linked.
+    rows = [(first + at, first, 3, first) for first in range(0, 6000, 2) for at in range(3)]
+    members = spark.createDataFrame(rows, "doc_id long, key long, members long, centre long")
+    outside, inside = tile_sides(members, spark.createDataFrame([], "doc_id long, component_id long"))
+    assert (outside.count(), inside.count()) == (6000, 9000)
+    linked = spark.createDataFrame([(at, 0) for at in range(6001)], "doc_id long, component_id long")
+    assert [side.count() for side in tile_sides(members, linked)] == [0, 0]
+
+
 def test_fingerprints(documents, nothing, texts):
     found = {row["doc_id"]: row for row in fingerprint_documents(documents).collect()}
     assert {key: row["n_chars"] for key, row in found.items()} == {key: len(text) for key, text in texts.items()}
