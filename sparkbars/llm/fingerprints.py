@@ -1,8 +1,9 @@
 """Similarity fingerprints from improbable byte windows in chained Bloom filters.
 
 Windows of 64 bytes are ranked by how rare their entropy is in the whole corpus. A window that is the
-rarest one in many neighbourhoods becomes a feature. Features fill Bloom filters, one after the
-other, and two fingerprints are alike as far as their filters share more bits than chance gives.
+rarest one in many neighbourhoods becomes a feature; a text without such a window has the one that is
+the rarest most often. Features fill Bloom filters, one after the other, and two fingerprints are
+alike as far as their filters share more bits than chance gives.
 """
 
 from __future__ import annotations
@@ -78,6 +79,9 @@ def features(texts: list[bytes], rarity: np.ndarray) -> tuple[np.ndarray, np.nda
     times = np.bincount(best[window_places(first, rounds)] & ((1 << 40) - 1), minlength=len(data))[places]
     row = np.repeat(np.arange(len(texts)), counts)
     chosen = times >= np.minimum(rounds, CHOSEN)[row]
+    begins = np.cumsum(counts) - counts
+    for at in np.flatnonzero((counts > 0) & (np.bincount(row[chosen], minlength=len(texts)) == 0)):
+        chosen[begins[at] + np.argmax(times[begins[at]:begins[at] + counts[at]])] = True
     words = data[places[chosen][:, None] + np.arange(WINDOW)].view(np.uint64)
     hashed = np.zeros(len(words), np.uint64)
     for word in words.T:
@@ -161,7 +165,7 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     """Fingerprint of every text and of its edited text, and how alike they and the next document's are.
 
     The next document has the next higher ``doc_id``; after the last comes the first. A null text
-    counts as empty and has an empty fingerprint. ``doc_id`` must be unique.
+    counts as empty, and only empty texts have an empty fingerprint. ``doc_id`` must be unique.
     """
     rarity = entropy_rarity(documents)
 

@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from sparkbars.llm.fingerprints import fingerprint_documents
+from sparkbars.llm.fingerprints import ENTROPY_BINS, fingerprint_documents, fingerprints, likeness
 from sparkbars.llm.near_duplicates import near_duplicates, tile_sides
 from sparkbars.llm.personal_data import find_personal_data, redact
 from sparkbars.llm.vector_search import top_inner_products
@@ -58,9 +58,20 @@ def test_fingerprints(documents, nothing, texts):
     assert {key: row["n_chars"] for key, row in found.items()} == {key: len(text) for key, text in texts.items()}
     assert found[24]["fingerprint"] == found[27]["fingerprint"] and found[24]["near_next"] == 1
     assert found[0]["fingerprint"] == "" and found[36]["near_edited"] > 0.5 and found[33]["near_next"] < 0.2
+    assert {key for key, row in found.items() if row["fingerprint"]} == {key for key, text in texts.items() if text}
     assert fingerprint_documents(nothing).count() == 0
 
 
+def test_every_text_has_a_feature():
+    draw = random.Random(6)
+    made_up = ["".join(draw.choices("abcdefgh ", k=size)).encode() for size in range(1, 400)] + [b"abc" * size for size in range(1, 200)]
+    rarity = np.arange(ENTROPY_BINS, dtype=np.int16)
+    assert [len(bits) > 0 for bits in fingerprints(made_up, rarity)] == [True] * len(made_up)
+    assert [len(bits) for bits in fingerprints([b"", b"a" * 500, b""], rarity)] == [0, 1, 0]
+    one, longer, other = fingerprints([b"a" * 500, b"a" * 520, b"b" * 500], rarity)
+    assert likeness(one, longer) == 1 and likeness(one, other) < 0.5
+
+
 def test_personal_data(spark, documents, nothing):
     # All addresses and numbers here are made up.
     text = "Ü mail jo.x@mail.example.org, 10.0.0.256 or 10.0.0.1; card 4111 1111 1111 1111, call +44 (20) 7946-0958 now"
