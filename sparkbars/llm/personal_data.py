@@ -42,6 +42,7 @@ def proposals(texts: DataFrame) -> DataFrame:
     """All proposed spans with their position in code points and what stands around them.
 
     A pattern cuts the text into the stretches between its matches, so lengths alone give positions.
+    They are added up for each row by itself, as rows can repeat a ``doc_id``.
     """
     found = []
     for number, (_, _, sign, pattern) in enumerate(GENERATORS):
@@ -53,9 +54,10 @@ def proposals(texts: DataFrame) -> DataFrame:
             F.right(gap, F.lit(BEFORE)).alias("before"), F.left(gap, F.lit(1)).alias("first")))
         found.append(F.when(F.col("text").rlike(sign), spans))
     none = F.array().cast("array<struct<generator:int,match:string,gap:int,before:string,first:string>>")
-    rows = texts.select("doc_id", F.posexplode(F.concat(*(F.coalesce(spans, none) for spans in found))).alias("place", "span"))
-    rows = rows.select("doc_id", "place", "span.*")
-    own = Window.partitionBy("doc_id", "generator").orderBy("place")
+    texts = texts.withColumn("row", F.monotonically_increasing_id())
+    rows = texts.select("doc_id", "row", F.posexplode(F.concat(*(F.coalesce(spans, none) for spans in found))).alias("place", "span"))
+    rows = rows.select("doc_id", "row", "place", "span.*")
+    own = Window.partitionBy("doc_id", "row", "generator").orderBy("place")
     end = F.sum(F.col("gap") + F.coalesce(F.length("match"), F.lit(0))).over(own)
     # The last stretch of a text has no match after it.
     return rows.withColumn("end", end).withColumn("after", F.lead("first").over(own)).where("match is not null").select(
@@ -168,7 +170,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """One row per span: ``doc_id``, ``kind``, ``start``, ``end`` (code points, end exclusive) and ``usual``.
 
     Spans in the usual form always count if their digits are right; others overlap none of them of
-    the same kind and count if the trees are sure. A null or empty text has no span.
+    the same kind and count if the trees are sure. A null or empty text has no span. Repeated rows give
+    their spans once.
     """
     found = stored(judged(proposals(texts_of(documents))), "proposals")
     counted = found.where("usual").groupBy("features").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("right").cast("int")).alias("good"))
@@ -180,7 +183,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     reach = F.max(F.when(F.col("right"), F.col("end"))).over(near.rowsBetween(Window.unboundedPreceding, -1))
     follows = F.min(F.when(F.col("right"), F.col("start"))).over(near.rowsBetween(1, Window.unboundedFollowing))
     clear = (F.coalesce(reach, F.lit(0)) <= F.col("start")) & (F.coalesce(follows, F.col("end")) >= F.col("end"))
-    return kept.withColumn("clear", clear).where("right or clear").select("doc_id", "kind", "start", "end", F.col("right").alias("usual"))
+    return kept.withColumn("clear", clear).where("right or clear").select("doc_id", "kind", "start", "end", F.col("right").alias("usual")).distinct()
 
 
 def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 
+from corpus_pipeline import one_of_each
 from sparkbars.llm.fingerprints import ENTROPY_BINS, fingerprint_documents, fingerprints, likeness
 from sparkbars.llm.near_duplicates import near_duplicates, tile_sides
 from sparkbars.llm.personal_data import find_personal_data, redact
@@ -85,6 +86,16 @@ def test_personal_data(spark, documents, nothing):
     assert find_personal_data(nothing).count() == 0
 
 
+def test_personal_data_of_repeated_rows(spark):
+    # The addresses are made up.
+    rows = [(1, "first mail jo.x@mail.example.org and then 10.0.0.1 too")] * 2 + [(2, "nothing here")]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    spans = find_personal_data(corpus)
+    assert spans.count() == 2
+    assert sorted(row["text"] for row in redact(corpus, spans).collect()) == ["first mail [EMAIL] and then [IP] too"] * 2 + ["nothing here"]
+    assert sorted(row["doc_id"] for row in one_of_each(spark, corpus, "").collect()) == [1, 2]
+
+
 def test_search_equals_all_products(spark):
     draw = np.random.default_rng(5)
     vectors = draw.integers(-9, 9, (300, 8))
