@@ -15,10 +15,10 @@ TABLES = [
 ]
 
 
-def duckdb_rows(sql: str, tables_dir: str) -> pd.DataFrame:
+def duckdb_rows(sql: str, tables_dir: str, tables: list[str] = TABLES) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con.execute(sql).fetchdf()
 
