@@ -2,9 +2,11 @@
 
 The product of the document by n-gram incidence matrix with its transpose holds the overlap of every
 pair. Only pairs with a large enough overlap for their sizes are wanted, and that bound says which
-blocks of the product can hold any: two sets that differ in at most d n-grams agree wholly in one of
-d + 1 classes of n-grams. Documents that agree in a class are multiplied with each other, overlaps are
-added up n-gram by n-gram, and pairs below the bound of their sizes are discarded. No link is lost.
+blocks of the product can hold any: if the n-grams are dealt into d + s + 1 classes, two sets that differ
+in at most d n-grams agree wholly in s + 1 of them. Each set can thus leave out its s smallest classes,
+in which unlike sets agree by chance, and still shares another one with every set it is linked with.
+Documents that agree in a class are multiplied with each other, overlaps are added up n-gram by n-gram,
+and pairs below the bound of their sizes are discarded. No link is lost.
 
 Equal sets count as one row of the matrix. Rows that agree in a class are first multiplied with one of
 them, which joins groups of copies with one comparison each. Only where the rows of a class still fall
@@ -30,43 +32,50 @@ from sparkbars.llm.words import places
 NGRAM_WORDS, LEAST_PERCENT = 3, 90
 #: N-grams of the documents on both sides of a block of the product, about, and overlaps that are added up at a time.
 BLOCK_NGRAMS, OVERLAPS = 1 << 20, 1 << 23
+#: One class is left out for so many that linked sets may differ in, and one more.
+SPARE = 4
 #: Largest set that the size classes provide for.
 MOST_NGRAMS = 1 << 40
 CLASS, SIZE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
 def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest size of every size class, and the n-gram classes of pairs whose larger set lies in it.
+    """Smallest size of every size class, and in how many n-grams linked sets can differ if the larger one lies in it.
 
     Linked sets lie in the same size class or in neighbouring ones.
     """
     edges = [1]
     while edges[-1] < MOST_NGRAMS:
         edges.append(edges[-1] * 100 // percent + 1)
-    differ = [2 * (edge - 1) * (100 - percent) // (100 + percent) for edge in edges[1:]]
-    return np.array(edges[:-1]), np.array(differ) + 1
+    return np.array(edges[:-1]), np.array([2 * (edge - 1) * (100 - percent) // (100 + percent) for edge in edges[1:]])
 
 
 def class_keys(ngrams: np.ndarray, begins: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of every set end to end, equal where two sets agree in a class of n-grams, and where each set's keys begin.
 
-    A set has the keys of its own size class and of the next one.
+    A set has the keys of its own size class and of the next one. Sets too small to be linked with any but their equals have none.
     """
-    edges, classes = size_classes(percent)
+    edges, differ = size_classes(percent)
     sizes = np.diff(begins)
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    own = np.searchsorted(edges, sizes, side="right") - 1
-    count = np.where(sizes > 0, classes[own] + classes[own + 1], 0)
-    ends = np.cumsum(count)
-    keys, spread = np.zeros(int(ends[-1]) if len(ends) else 0, np.uint64), mix(ngrams + SIZE)
-    for level, first in ((own, ends - count), (own + 1, ends - classes[own + 1])):
-        at = first[row] + ((ngrams >> np.uint64(32)) * classes[level].astype(np.uint64)[row] >> np.uint64(32)).astype(np.int64)
+    full = np.flatnonzero(sizes)
+    own = np.searchsorted(edges, sizes[full], side="right") - 1
+    level = np.stack([own, own + 1], axis=1).ravel()
+    spare = differ[level] // SPARE + 1
+    classes = differ[level] + spare + 1
+    first = np.cumsum(classes) - classes
+    keys, held = np.zeros(int(classes.sum()), np.uint64), np.zeros(int(classes.sum()), np.int64)
+    spread, row = mix(ngrams + SIZE), np.repeat(np.arange(len(full)), sizes[full])
+    for group in (2 * row, 2 * row + 1):
+        at = first[group] + ((ngrams >> np.uint64(32)) * classes.astype(np.uint64)[group] >> np.uint64(32)).astype(np.int64)
         np.add.at(keys, at, spread)
-        filled = places(first[sizes > 0], (first + classes[level])[sizes > 0])
-        tag = np.repeat(level[sizes > 0], classes[level][sizes > 0]).astype(np.uint64)
-        number = filled - np.repeat(first[sizes > 0], classes[level][sizes > 0])
-        keys[filled] = mix(keys[filled] + mix(tag * SIZE + number.astype(np.uint64) * CLASS))
-    return keys, np.append(0, ends)
+        held += np.bincount(at, minlength=len(held))
+    group = np.repeat(np.arange(len(level)), classes)
+    number = np.arange(len(keys)) - first[group]
+    keys = mix(keys + mix(level.astype(np.uint64)[group] * SIZE + number.astype(np.uint64) * CLASS))
+    kept = np.zeros(len(keys), bool)
+    kept[np.lexsort((held, group))] = (number >= spare[group]) & (differ[level] > 0)[group]
+    count = np.bincount(full[group[kept] // 2], minlength=len(sizes))
+    return keys[kept], np.append(0, np.cumsum(count))
 
 
 def signed_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:

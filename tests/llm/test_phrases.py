@@ -138,7 +138,7 @@ def test_linked_sets_agree_in_a_class():
         changed = max((size * 5) // 100, 0)
         two = np.concatenate([one[changed:], draw.integers(1, 1 << 63, changed, np.uint64)])
         keys, begins = class_keys(np.concatenate([one, two]), np.array([0, size, 2 * size]), 90)
-        assert changed * 2 * 100 > 10 * (size + changed) or set(keys[:begins[1]]) & set(keys[begins[1]:])
+        assert changed == 0 or set(keys[:begins[1]]) & set(keys[begins[1]:])
 
 
 def test_a_block_joins_all_that_are_linked():
