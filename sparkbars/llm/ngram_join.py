@@ -9,8 +9,8 @@ Documents that agree in a class are multiplied with each other, overlaps are add
 and pairs below the bound of their sizes are discarded. No link is lost.
 
 Equal sets count as one row of the matrix. Rows that agree in a class are first multiplied with one of
-them, which joins groups of copies with one comparison each. Only where the rows of a class still fall
-into several parts are the smaller parts multiplied with all the others.
+them, the centre, which joins groups of copies with one comparison each. Only where rows around a centre
+still fall into several parts are the smaller parts multiplied with all the others.
 """
 
 from __future__ import annotations
@@ -161,11 +161,13 @@ def multiplied(rows: DataFrame, columns: DataFrame, texts: DataFrame, words: int
 
 
 def open_blocks(members: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows and columns of the blocks of every key whose members fall into several parts.
+    """Rows and columns of the blocks in which members of one key meet that still fall into several parts.
 
-    All outside the largest part meet all members. Both sides of a large key are dealt into several blocks.
+    The members of all keys with the same centre are one group, as documents that agree in one class mostly agree in
+    many. All outside a group's largest part meet all of the group. Both sides of a large group are dealt into several blocks.
     """
-    placed = members.where("members > 2").join(parts.withColumnRenamed("component_id", "part"), "doc_id", "left")
+    grouped = members.where("members > 2").select(F.col("centre").alias("key"), "doc_id", "n_shingles").distinct()
+    placed = grouped.join(parts.withColumnRenamed("component_id", "part"), "doc_id", "left")
     placed = stored(placed.select("key", "doc_id", "n_shingles", F.coalesce("part", "doc_id").alias("part")), "placed_members")
     sums = placed.groupBy("key", "part").agg(F.sum("n_shingles").alias("size")).groupBy("key").agg(
         F.max_by("part", F.struct("size", "part")).alias("largest"), F.sum("size").alias("all"), F.max("size").alias("most")).where("all > most")
