@@ -7,7 +7,9 @@ precision in which prices are stored and compared.
 
 Instead of re-aggregating a sliding frame of up to N + 1 rows per bar, each ticker keeps a
 running sum and count of its closes; the mean over the frame is the difference of two running
-values, found with ``lag``. All lengths share one window specification, so Spark evaluates them
+values, found with ``lag``. Closes are split into parts of different size, whose running sums are
+exact, so no digit of a small price is lost after large ones, and a mean depends only on the closes
+in its frame. All lengths share one window specification, so Spark evaluates them
 in a single ``Window`` operator. The jobs run it over chunks of each series (see
 ``operators.chunks``), so one long series does not have to fit in one task.
 """
@@ -21,6 +23,10 @@ from pyspark.sql import functions as F
 
 from sparkbars.operators.chunks import DEFAULT_CHUNK_BARS, chunk_order, core_rows, over_chunks
 
+#: Prices are split at these steps. Sums of each part are exact over a chunk for prices from 1e-7 to 1e14.
+COARSE, FINE = 2.0 ** 12, 2.0 ** -12
+
+
 def bar_order() -> Window:
     """Bars of one ticker in time order."""
     return Window.partitionBy("ticker").orderBy("datum")
@@ -30,9 +36,16 @@ def ma_column(days: int) -> str:
     return f"ma_{days}"
 
 
-def _frame_mean(days: int, bar_no: Column, run_sum: Column, run_count: Column, order: Window) -> Column:
+def _split_price(price: Column) -> list[Column]:
+    """Parts that add up to a price: a multiple of ``COARSE``, one of ``FINE`` below that, and the rest."""
+    coarse = F.floor(price / F.lit(COARSE)).cast("double") * F.lit(COARSE)
+    fine = F.floor((price - coarse) / F.lit(FINE)).cast("double") * F.lit(FINE)
+    return [coarse, fine, price - coarse - fine]
+
+
+def _frame_mean(days: int, bar_no: Column, run_sums: list[Column], run_count: Column, order: Window) -> Column:
     back = days + 1
-    total = run_sum - F.lag(run_sum, back, 0.0).over(order)
+    total = sum((run_sum - F.lag(run_sum, back, 0.0).over(order) for run_sum in run_sums), F.lit(0.0))
     count = run_count - F.lag(run_count, back, 0).over(order)
     mean = F.try_divide(total, count.cast("double"))
     return F.when(bar_no >= F.lit(days), mean).cast("float")
@@ -52,18 +65,17 @@ def with_moving_averages(bars: DataFrame, lengths: Iterable[int], value: str = "
             raise ValueError(f"window length must be positive, got {d}")
     order = order if order is not None else bar_order()
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    columns = {
-        "_run_sum": F.coalesce(F.sum(F.col(value).cast("double")).over(running), F.lit(0.0)),
-        "_run_count": F.count(F.col(value)).over(running),
-    }
+    run_sums = {f"_run_sum_{at}": F.coalesce(F.sum(part).over(running), F.lit(0.0))
+                for at, part in enumerate(_split_price(F.col(value).cast("double")))}
+    columns = {**run_sums, "_run_count": F.count(F.col(value)).over(running)}
     if "bar_no" not in bars.columns:
         columns = {"bar_no": F.row_number().over(order), **columns}
     staged = bars.withColumns(columns)
     means = {
-        ma_column(d): _frame_mean(d, F.col("bar_no"), F.col("_run_sum"), F.col("_run_count"), order)
+        ma_column(d): _frame_mean(d, F.col("bar_no"), [F.col(name) for name in run_sums], F.col("_run_count"), order)
         for d in lengths
     }
-    return staged.withColumns(means).drop("_run_sum", "_run_count")
+    return staged.withColumns(means).drop(*run_sums, "_run_count")
 
 
 def chunked_averages(clean: DataFrame, lengths: list[int], chunk_bars: int = DEFAULT_CHUNK_BARS) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkbars.functions.values import annualized_return as annualized
 from sparkbars.operators import calendars, quality, series, surge_model, surges
 from sparkbars.operators.asof import last_value_asof
+from sparkbars.operators.decimals import decimal_prices
 from sparkbars.plans.strategy_jobs import load_clean_bars
 from sparkbars.session import job_folder
 from sparkbars.sources import listings
@@ -45,6 +46,12 @@ def daily_log_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.daily_log_returns(load_clean_bars(spark, tables_dir))
 
 
+def decimal_price_migration(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Clean bars with prices as exact decimals and an exact average of close, written as the decimal price table."""
+    prices = decimal_prices(load_clean_bars(spark, tables_dir), days)
+    return replace_stage(prices, f"{job_folder(spark, tables_dir, 'decimal_price_migration')}/decimal_prices", ["ticker", "datum"])
+
+
 def rescale_series(spark: SparkSession, tables_dir: str, width: int = 800, height: int = 600) -> DataFrame:
     return series.rescale_series(load_clean_bars(spark, tables_dir), width, height)
 

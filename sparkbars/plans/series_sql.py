@@ -20,6 +20,22 @@ SELECT ticker, datum, close,
 FROM clean WINDOW w AS (PARTITION BY ticker ORDER BY datum)
 """
 
+DECIMAL_PRICES_SQL = CLEAN + """
+, decimals AS (
+    SELECT ticker, datum, TRY_CAST(CAST(high AS VARCHAR) AS DECIMAL(18, 4)) AS high, TRY_CAST(CAST(low AS VARCHAR) AS DECIMAL(18, 4)) AS low,
+           TRY_CAST(CAST(open AS VARCHAR) AS DECIMAL(18, 4)) AS open, TRY_CAST(CAST(close AS VARCHAR) AS DECIMAL(18, 4)) AS close,
+           TRY_CAST(CAST(adjclose AS VARCHAR) AS DECIMAL(18, 4)) AS adjclose
+    FROM clean),
+frames AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY datum) AS bar_no,
+           sum(CAST(close * 10000 AS HUGEINT)) OVER w AS units, CAST(count(close) OVER w AS HUGEINT) AS n
+    FROM decimals WINDOW w AS (PARTITION BY ticker ORDER BY datum ROWS BETWEEN 30 PRECEDING AND CURRENT ROW))
+SELECT ticker, datum, high, low, open, close, adjclose,
+       CASE WHEN bar_no >= 30 AND n > 0
+            THEN CAST((20000 * units + n) // (2 * n) AS DECIMAL(30, 0)) * CAST(0.00000001 AS DECIMAL(8, 8)) END AS ma
+FROM frames
+"""
+
 PRICE_RANGE_2015_SQL = CLEAN + """
 SELECT ticker, datum, high, low, open, close, volume, adjclose, formatted_date
 FROM clean WHERE datum >= 1420070400 AND datum < 1451606400
