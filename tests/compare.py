@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from decimal import Decimal
 
 import duckdb
 import numpy as np
@@ -65,6 +66,8 @@ def _rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
 def _close(a, b, rel: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, Decimal):  # DuckDB frames hold decimals as the nearest double
+        return float(a) == b
     if isinstance(a, float) or isinstance(b, float):
         if isinstance(a, (int, float)) and isinstance(b, (int, float)):
             return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
