@@ -48,9 +48,23 @@ def new_version(path: str) -> str:
     return f"{path.rstrip('/')}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Add rows to an append-only stage (new files; existing files are never touched)."""
-    df.write.mode("append").parquet(path)
+def append_batch(df: DataFrame, path: str) -> DataFrame:
+    """Add rows to an append-only stage as one batch, and return the batch read back.
+
+    A batch has a folder of its own and counts from the moment its writing is complete. If a job dies half way,
+    readers never see the part that it wrote, and the next run adds the whole batch.
+    """
+    batch = new_version(path)
+    df.write.parquet(batch)
+    return df.sparkSession.read.schema(df.schema).parquet(batch)
+
+
+def read_batches(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
+    """Rows of all complete batches of an append-only stage; no rows when there is none yet."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+    batches = [status.getPath().getParent().toString() for status in found]
+    return spark.read.schema(schema_ddl).parquet(*batches) if batches else spark.createDataFrame([], schema_ddl)
 
 
 def read_stage_or_empty(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
