@@ -80,6 +80,29 @@ def core_rows(laid: DataFrame) -> DataFrame:
     return laid.where(F.col("_core")).drop("_chunk", "_core", "_day")
 
 
+def previous_rows(rows: DataFrame, series: list[str], columns: list[str]) -> DataFrame:
+    """Add ``previous``: ``columns`` of the row before in the same series, NULL for its first one.
+
+    Rows are ordered within their chunk; the first of a chunk gets the last row of the nearest earlier chunk
+    from a table of one row per series and chunk.
+    """
+    last = rows.groupBy(*series, "_chunk").agg(F.max_by(F.struct(*columns), "datum").alias("_last"))
+    before = last.select(*series, "_chunk", F.lag("_last").over(Window.partitionBy(*series).orderBy("_chunk")).alias("_before"))
+    within = F.lag(F.struct(*columns)).over(Window.partitionBy(*series, "_chunk").orderBy("datum"))
+    return rows.withColumn("previous", within).join(before, [*series, "_chunk"]) \
+        .withColumn("previous", F.coalesce("previous", "_before")).drop("_before")
+
+
+def running_total(rows: DataFrame, series: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` from the first row of the series to this one, carried from chunk to chunk."""
+    totals = rows.groupBy(*series, "_chunk").agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(*series).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(*series, "_chunk", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_carried"))
+    within = Window.partitionBy(*series, "_chunk").orderBy("datum").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn(name, F.sum(value).over(within)).join(carried, [*series, "_chunk"]) \
+        .withColumn(name, F.col(name) + F.col("_carried")).drop("_carried")
+
+
 def _doubled(df: DataFrame, col: str, span: int, pick, name: str, shift) -> tuple[DataFrame, str, int]:
     """Columns ``_<name>_2``, ``_<name>_4`` ... up to the largest power of two p <= span, each the
     ``pick`` of ``col`` over that many consecutive bars; ``shift`` (lag or lead) sets the side."""

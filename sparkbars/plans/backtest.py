@@ -102,6 +102,7 @@ class Backtest:
             order = chunk_order()
             wide = with_moving_averages(laid_out, self.lengths, order=order).withColumns({
                 "next_close": F.lead("close").over(order),
+                "next_datum": F.lead("datum").over(order),
                 "next_date": F.lead("formatted_date").over(order),
             })
             above = {
@@ -142,7 +143,7 @@ class Backtest:
         if only_active:
             entries = F.filter(entries, lambda e: e["action"].isNotNull())
         rows = self.features().select(
-            "ticker", "ticker_no", "_chunk", "datum", "close", "next_close", "next_date", F.inline(entries))
+            "ticker", "ticker_no", "_chunk", "datum", "close", "next_close", "next_datum", "next_date", F.inline(entries))
         return rows.withColumn("strategy_id", strategy_id(F.col("ticker_no"), F.col("param_no"), n))
 
     def positions(self) -> DataFrame:
@@ -170,6 +171,11 @@ class Backtest:
         return active.groupBy("strategy_id", "ticker", "days", "multiplier").agg(last).select(
             "strategy_id", "ticker", "days", "multiplier", "_last.*")
 
+    def orders(self) -> DataFrame:
+        """Every buy and sell signal with the time and close of the next bar, at which it is carried out."""
+        return self._strategy_rows(only_active=True).select(
+            "ticker", "_chunk", "days", "multiplier", "datum", "action", "next_datum", "next_close")
+
     def trades(self) -> DataFrame:
         if "trades" not in self._cache:
             self.signals()

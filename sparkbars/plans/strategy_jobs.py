@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkbars.operators import outcomes, reports, series, signals, trades
 from sparkbars.operators.cleaning import clean_price_bars as clean_bars_of
+from sparkbars.operators.equity import equity_curve
 from sparkbars.operators.grid import strategy_parameters
 from sparkbars.operators.indicators import ma_feature_map as feature_map_of
 from sparkbars.operators.indicators import moving_average as moving_average_of
@@ -237,3 +238,11 @@ def export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     rep = bt.report()
     path = f"{job_folder(spark, tables_dir, 'export_json')}/report_json"
     return _finish(bt, export_json_lines(rep, path))
+
+
+def portfolio_equity_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily worth of trading every ticker by each active rule, and how far it lies below its peak (stored)."""
+    job = "portfolio_equity_curve"
+    bt = _backtest(spark, tables_dir, job)
+    curve = equity_curve(bt.clean, bt.orders(), bt.parameters)
+    return _finish(bt, replace_stage(curve, f"{job_folder(spark, tables_dir, job)}/equity_curve", ["days", "multiplier", "date"]))
