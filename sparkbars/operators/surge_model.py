@@ -89,13 +89,11 @@ def surge_features(clean: DataFrame, universe: DataFrame, factor: float = 5.0, h
         "sector", F.coalesce(F.nullif(F.trim(F.col("sector")), F.lit("")), F.lit(UNKNOWN_SECTOR)))
 
 
-def time_cut(features: DataFrame, share: float = 0.7) -> int:
-    """A datum with about ``share`` of the bars whose label horizon is observed before it."""
+def time_cut(features: DataFrame, share: float = 0.7) -> int | None:
+    """A datum with about ``share`` of the bars whose label horizon is observed before it; None if there are no such bars."""
     row = features.where(F.col("horizon_end").isNotNull()) \
         .agg(F.percentile_approx("datum", share, 10_000).alias("cut")).first()
-    if row is None or row["cut"] is None:
-        raise ValueError("no bar has a fully observed label horizon")
-    return int(row["cut"])
+    return None if row["cut"] is None else int(row["cut"])
 
 
 def split_by_time(features: DataFrame, cut: int) -> tuple[DataFrame, DataFrame]:
@@ -165,6 +163,15 @@ def evaluate(scored: DataFrame, split: str) -> dict:
     }
 
 
+def count_only(bars: DataFrame, split: str) -> dict:
+    """The measures of a set that no model has scored: its size and base rate."""
+    counts = bars.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("label"), F.lit(0)).alias("positives")).first()
+    rows, positives = counts["rows"], counts["positives"]
+    return dict.fromkeys(["auc_roc", "auc_pr", "accuracy", "precision", "recall"]) | {
+        "split": split, "rows": rows, "positives": positives, "base_rate": positives / rows if rows else None,
+        "majority_accuracy": max(positives, rows - positives) / rows if rows else None}
+
+
 REPORT_SCHEMA = (
     "split string, cut_datum bigint, rows bigint, positives bigint, base_rate double, auc_roc double, "
     "auc_pr double, accuracy double, majority_accuracy double, precision double, recall double"
@@ -172,11 +179,15 @@ REPORT_SCHEMA = (
 
 
 def surge_predictor_report(features: DataFrame, share: float = 0.7) -> DataFrame:
-    """Fit on the earlier bars, score both sets; one row each for 'train' and 'test'."""
+    """Fit on the earlier bars, score both sets; one row each for 'train' and 'test'.
+
+    If the earlier bars are all alike, nothing can be learnt: the rows then count the bars and have no scores.
+    """
     cut = time_cut(features, share)
-    train, test = split_by_time(features, cut)
-    model = fit_surge_model(train)
-    rows = [evaluate(score(model, part), name) for name, part in (("train", train), ("test", test))]
+    train, test = split_by_time(features, cut if cut is not None else 0)
+    learnable = train.agg(F.count_distinct("label")).first()[0] == 2
+    model = fit_surge_model(train) if learnable else None
+    rows = [evaluate(score(model, part), name) if model else count_only(part, name) for name, part in (("train", train), ("test", test))]
     spark = features.sparkSession
     return spark.createDataFrame(
         [(r["split"], cut, r["rows"], r["positives"], r["base_rate"], r["auc_roc"], r["auc_pr"],

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkbars.operators.chunks import DEFAULT_CHUNK_BARS, core_rows, forward_extreme, over_chunks
+from sparkbars.operators.chunks import DEFAULT_CHUNK_BARS, chunk_order, core_rows, forward_extreme, over_chunks
 
 BENCHMARK = "^BMI"  # ticker of the benchmark index
 
@@ -45,9 +45,41 @@ def surge_events(clean: DataFrame, factor: float = 5.0, window: int = 250,
     )
 
 
-def surge_context_window(surges: DataFrame, clean: DataFrame, benchmark_daily: DataFrame,
-                         calendar: DataFrame, days: int = 60, share_label: str = "share") -> DataFrame:
-    """The surged share's clean bars and the benchmark's daily bars from ``days`` trading days
+#: Bars before a bar that its traits look back on.
+HISTORY = 60
+TRAITS = ["ln_close", "return_60", "volatility_60", "volume_ratio"]
+
+
+def surge_characteristics(clean: DataFrame, surges: DataFrame, benchmark: str = BENCHMARK,
+                          chunk_bars: int = DEFAULT_CHUNK_BARS) -> DataFrame:
+    """How bars at the start of a surge differ from all bars of tickers that never surged; one row per trait.
+
+    Traits are the log close, its change over 60 bars, the deviation of the last 60 log returns and the volume against
+    its mean over the 60 bars before. ``difference`` is that of the group means in standard deviations of the others.
+    """
+    bars = clean.where(F.col("close").isNotNull() & (F.col("ticker") != F.lit(benchmark))).select("ticker", "datum", "close", "volume")
+    laid = over_chunks(bars, lookback=HISTORY + 1, chunk_bars=chunk_bars).withColumn("ln_close", F.ln(F.col("close").cast("double")))
+    order = chunk_order()
+    usual = F.avg("volume").over(order.rowsBetween(-HISTORY, -1))
+    laid = laid.withColumn("_return", F.col("ln_close") - F.lag("ln_close").over(order)).withColumns({
+        "return_60": F.col("ln_close") - F.lag("ln_close", HISTORY).over(order),
+        "volatility_60": F.stddev_samp("_return").over(order.rowsBetween(1 - HISTORY, 0)),
+        "volume_ratio": F.try_divide(F.col("volume").cast("double"), usual)})
+    traits = core_rows(laid).where(F.col("bar_no") > HISTORY)
+    grouped = traits.join(surges.select("ticker", "start_datum"), "ticker", "left")
+    surging, other = F.col("datum") == F.col("start_datum"), F.col("start_datum").isNull()
+    measured = grouped.agg(*[
+        F.struct(F.lit(trait).alias("trait"), F.count(F.when(surging, F.col(trait))).alias("surge_bars"), F.avg(F.when(surging, F.col(trait))).alias("surge_mean"),
+                 F.count(F.when(other, F.col(trait))).alias("other_bars"), F.avg(F.when(other, F.col(trait))).alias("other_mean"),
+                 F.stddev_samp(F.when(other, F.col(trait))).alias("_spread")).alias(trait)
+        for trait in TRAITS])
+    return measured.select(F.inline(F.array(*TRAITS))).withColumn(
+        "difference", F.try_divide(F.col("surge_mean") - F.col("other_mean"), F.col("_spread"))).drop("_spread")
+
+
+def surge_context_window(surges: DataFrame, clean: DataFrame, daily: DataFrame, calendar: DataFrame,
+                         days: int = 60, share_label: str = "share", benchmark: str = BENCHMARK) -> DataFrame:
+    """The ``daily`` bars of the surged share and of the benchmark from ``days`` trading days
     before the surge began to ``days`` after its peak, each scaled by its first close there.
 
     Each surge's range of trading-day numbers is expanded into rows (bounded by the window
@@ -70,10 +102,10 @@ def surge_context_window(surges: DataFrame, clean: DataFrame, benchmark_daily: D
     span = bounds.select("ticker", F.explode(F.sequence("_lo", "_hi")).alias("day_index"))
     span = span.join(cal.select("formatted_date", "day_index"), "day_index")
 
-    share = clean.select("ticker", "formatted_date", "close").join(span.select("ticker", "formatted_date"),
+    share = daily.select("ticker", "formatted_date", "close").join(span.select("ticker", "formatted_date"),
                                                                     ["ticker", "formatted_date"])
     share = share.withColumn("series", F.lit(share_label))
-    bench = benchmark_daily.select("formatted_date", "close").join(span.select("ticker", "formatted_date"),
+    bench = daily.where(F.col("ticker") == F.lit(benchmark)).select("formatted_date", "close").join(span.select("ticker", "formatted_date"),
                                                                    "formatted_date")
     bench = bench.withColumn("series", F.lit("benchmark"))
     rows = share.unionByName(bench.select("ticker", "formatted_date", "close", "series"))

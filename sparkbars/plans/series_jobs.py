@@ -151,9 +151,16 @@ def surge_context_window(spark: SparkSession, tables_dir: str, days: int = 60) -
     clean = load_clean_bars(spark, tables_dir)
     found = surges.surge_events(clean)
     found = replace_stage(found, f"{job_folder(spark, tables_dir, 'surge_context_window')}/surges", ["ticker"])
-    bench = series.resample_bars(clean.where(F.col("ticker") == F.lit(BENCHMARK)), "daily")
-    cal = calendars.trading_calendar(clean)
-    return surges.surge_context_window(found, clean, bench, cal, days)
+    shown = found.select("ticker").union(spark.createDataFrame([(BENCHMARK,)], "ticker string"))
+    daily = series.resample_bars(clean.join(shown, "ticker", "left_semi"), "daily")
+    return surges.surge_context_window(found, clean, daily, calendars.trading_calendar(clean), days)
+
+
+def surge_characteristics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What sets shares at the start of a surge apart from shares that never surged."""
+    clean = load_clean_bars(spark, tables_dir)
+    found = replace_stage(surges.surge_events(clean), f"{job_folder(spark, tables_dir, 'surge_characteristics')}/surges", ["ticker"])
+    return surges.surge_characteristics(clean, found)
 
 
 def sector_buy_and_hold(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -184,6 +184,50 @@ SURGE_SQL = CLEAN + """
 """
 SURGE_EVENTS_SQL = SURGE_SQL + "SELECT * FROM surges"
 
+SURGE_CHARACTERISTICS_SQL = SURGE_SQL + """
+, returns AS (
+    SELECT ticker, datum, volume, n, ln(CAST(close AS DOUBLE)) AS ln_close,
+           ln(CAST(close AS DOUBLE)) - lag(ln(CAST(close AS DOUBLE))) OVER (PARTITION BY ticker ORDER BY n) AS r
+    FROM (SELECT b.*, c.volume FROM bars b JOIN clean c USING (ticker, datum))
+), traits AS (
+    SELECT ticker, datum, n, ln_close, ln_close - lag(ln_close, 60) OVER w AS return_60,
+           stddev_samp(r) OVER (w ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) AS volatility_60,
+           volume / nullif(avg(volume) OVER (w ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING), 0) AS volume_ratio
+    FROM returns WINDOW w AS (PARTITION BY ticker ORDER BY n)
+), long AS (
+    UNPIVOT (SELECT t.*, start_datum FROM traits t LEFT JOIN surges USING (ticker) WHERE n > 60)
+    ON ln_close, return_60, volatility_60, volume_ratio INTO NAME trait VALUE v
+), measured AS (
+    SELECT trait, count(v) FILTER (datum = start_datum) AS surge_bars, avg(v) FILTER (datum = start_datum) AS surge_mean,
+           count(v) FILTER (start_datum IS NULL) AS other_bars, avg(v) FILTER (start_datum IS NULL) AS other_mean,
+           stddev_samp(v) FILTER (start_datum IS NULL) AS spread
+    FROM long GROUP BY trait
+)
+SELECT trait, surge_bars, surge_mean, other_bars, other_mean, (surge_mean - other_mean) / nullif(spread, 0) AS difference FROM measured
+"""
+
+SURGE_CONTEXT_SQL = SURGE_SQL + """
+, calendar AS (
+    SELECT formatted_date, row_number() OVER (ORDER BY formatted_date) AS day_index
+    FROM (SELECT DISTINCT strftime(make_timestamp(datum * 1000000), '%Y-%m-%d') AS formatted_date FROM clean)
+), daily AS (
+    SELECT ticker, strftime(make_timestamp(datum * 1000000), '%Y-%m-%d') AS formatted_date, arg_max_null(close, datum) AS close
+    FROM clean GROUP BY ALL
+), spans AS (
+    SELECT s.ticker, a.day_index - 60 AS first_day, b.day_index + 60 AS last_day
+    FROM surges s JOIN calendar a ON a.formatted_date = strftime(make_timestamp(start_datum * 1000000), '%Y-%m-%d')
+    JOIN calendar b ON b.formatted_date = strftime(make_timestamp(peak_datum * 1000000), '%Y-%m-%d')
+), shown AS (
+    SELECT s.ticker, CASE WHEN d.ticker = '^BMI' THEN 'benchmark' ELSE 'share' END AS series, c.day_index, formatted_date, close
+    FROM spans s JOIN calendar c ON c.day_index BETWEEN first_day AND last_day JOIN daily d USING (formatted_date)
+    WHERE d.ticker IN (s.ticker, '^BMI')
+)
+SELECT ticker, series, formatted_date, close,
+       CAST(close AS DOUBLE) / first_value(close IGNORE NULLS) OVER (PARTITION BY ticker, series ORDER BY day_index
+           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS rel
+FROM shown
+"""
+
 _LISTED = r"""
 , listed_rows AS (
     SELECT upper(trim(symbol)) AS symbol, trim(name) AS name,

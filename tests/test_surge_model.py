@@ -68,3 +68,12 @@ def test_climbing_shares_are_told_apart_on_later_bars(spark):
     train, held_out = surge_model.split_by_time(features, report["train"]["cut_datum"])
     assert train.agg(F.max("horizon_end")).first()[0] < held_out.agg(F.min("datum")).first()[0]
     features.unpersist()
+
+
+def test_bars_of_one_class_are_counted_without_scores(spark):
+    rows = [("AAA", at, 0, at + 5) for at in range(100)]
+    report = surge_model.surge_predictor_report(spark.createDataFrame(rows, "ticker string, datum long, label int, horizon_end long")).collect()
+    assert [(row["split"], row["positives"], row["auc_roc"], row["accuracy"]) for row in report] == [("train", 0, None, None), ("test", 0, None, None)]
+    assert sum(row["rows"] for row in report) > 80
+    empty = surge_model.surge_predictor_report(spark.createDataFrame([], "ticker string, datum long, label int, horizon_end long")).collect()
+    assert [row["rows"] for row in empty] == [0, 0]
