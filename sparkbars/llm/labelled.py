@@ -17,7 +17,17 @@ def bounded_sample(labelled: DataFrame, label: str, per_label: int) -> DataFrame
     return labelled.join(F.broadcast(shares), label).where(even < F.col("share")).drop("share")
 
 
-def with_labels(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """``doc_id``, ``text`` and the non-null ``label`` of the documents that have one."""
-    known = labels.select("doc_id", label).where(F.col(label).isNotNull())
-    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id")
+def with_labels(documents: DataFrame, labels: DataFrame, label: str, per_label: int) -> DataFrame:
+    """``doc_id``, ``text`` and the non-null ``label`` of a bounded sample of the documents that have one.
+
+    The sample is drawn from the labels alone and holds ``per_label`` ids of each value, about, so it is sent
+    to the documents and no text moves.
+    """
+    sample = bounded_sample(labels.select("doc_id", label).where(F.col(label).isNotNull()), label, per_label)
+    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
+
+
+def label_counts(labels: DataFrame, label: str) -> dict[int, int]:
+    """How many documents have each class, 1 for values above 0 and 0 for others."""
+    classes = labels.where(F.col(label).isNotNull()).groupBy((F.col(label) > 0).cast("int").alias("class")).count()
+    return {row["class"]: row["count"] for row in classes.collect()}

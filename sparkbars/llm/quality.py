@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbars.llm.labelled import bounded_sample, with_labels
+from sparkbars.llm.labelled import bounded_sample, label_counts, with_labels
 from sparkbars.llm.shared import byte_view, filtered, id_fold, read_documents, text_steps, texts_of
 
 #: Bytes of half a chunk; chunks are two halves long and begin at every half.
@@ -137,13 +137,14 @@ class ByteNetwork:
                     self.weights[name] -= (now * mean[name] / (np.sqrt(spread[name]) + 1e-8)).astype(np.float32)
 
 
-def learn_quality(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS, epochs: int = EPOCHS) -> ByteNetwork:
+def learn_quality(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS, epochs: int = EPOCHS,
+                  counts: dict[int, int] | None = None) -> ByteNetwork:
     """A network trained on ``doc_id``, ``text`` and ``quality`` (0 or 1), about ``per_class`` rows of each class.
 
     The output is shifted to the share of good documents among all labelled ones, which the bounded
-    sample does not keep. Without labels the network is untrained and says one half for every text.
+    sample does not keep: ``counts`` of both classes, or those of ``labelled`` if it holds them all. Without labels the network is untrained and says one half for every text.
     """
-    counts = {int(row["quality"] > 0): row["count"] for row in labelled.groupBy("quality").count().collect()}
+    counts = counts or label_counts(labelled, "quality")
     sample = bounded_sample(labelled, "quality", per_class).select("doc_id", "text", "quality").toPandas().sort_values("doc_id")
     network = ByteNetwork()
     good = (sample["quality"].to_numpy(float) > 0).astype(np.float32)
@@ -156,6 +157,11 @@ def learn_quality(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS, epochs
     return network
 
 
+def learned_from(documents: DataFrame, labels: DataFrame) -> ByteNetwork:
+    """A network trained on a bounded sample of the documents that ``labels`` name."""
+    return learn_quality(with_labels(documents, labels, "quality", SAMPLE_PER_CLASS), counts=label_counts(labels, "quality"))
+
+
 def score_quality(documents: DataFrame, network: ByteNetwork) -> DataFrame:
     """``doc_id`` and ``score``, the probability that a text is good. Whole texts are read; a null text counts as empty."""
     texts = texts_of(documents)
@@ -177,6 +183,6 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document; a fifth of the ids is held out of learning."""
     documents = read_documents(spark, tables_dir)
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(id_fold("doc_id", 5) != 0)
-    found = score_quality(documents, learn_quality(with_labels(documents, labels, "quality")))
+    found = score_quality(documents, learned_from(documents, labels))
     return found.select("doc_id", (id_fold("doc_id", 5) == 0).alias("held_out"), "score",
                         (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"))

@@ -53,26 +53,25 @@ class WordScores(dict):
 def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
     """All maximal scoring segments as (begin, end, score), in one pass.
 
-    Each candidate keeps the running total before and after it. A new one either stands by itself
-    or swallows the candidates back to the last one that began lower.
+    Each candidate keeps the running total before and after it, and which earlier one last began lower. A new
+    one either stands by itself or swallows the candidates back to the last one that began lower. Candidates
+    that the links pass over are never looked at again, so the time grows with the number of scores.
     """
-    found: list[tuple[int, int, float, float]] = []  # begin, end, total before, total after
+    found: list[tuple[int, int, float, float, int]] = []  # begin, end, total before, total after, last that began lower
     total = 0.0
     for at, score in enumerate(scores):
         before, total = total, total + score
         if score <= 0:
             continue
-        begin = at
-        while True:
-            lower = len(found) - 1
-            while lower >= 0 and found[lower][2] >= before:
-                lower -= 1
-            if lower < 0 or found[lower][3] >= total:
-                break
-            begin, before = found[lower][0], found[lower][2]
+        begin, lower = at, len(found) - 1
+        while lower >= 0 and found[lower][2] >= before:
+            lower = found[lower][4]
+        while lower >= 0 and found[lower][3] < total:
+            begin, _, before, _, below = found[lower]
             del found[lower:]
-        found.append((begin, at + 1, before, total))
-    return [(begin, end, after - before) for begin, end, before, after in found]
+            lower = below
+        found.append((begin, at + 1, before, total, lower))
+    return [(begin, end, after - before) for begin, end, before, after, _ in found]
 
 
 def positive_runs(scores: list[float]) -> tuple[list[float], list[int]]:
@@ -231,7 +230,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the ids is held out of learning."""
     documents = read_documents(spark, tables_dir)
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(id_fold("doc_id", 5) != 0)
-    model = learn_toxicity(with_labels(documents, labels, "toxic"))
+    model = learn_toxicity(with_labels(documents, labels, "toxic", SAMPLE_PER_CLASS))
     found = score_toxicity(documents, model)
     return found.select("doc_id", (id_fold("doc_id", 5) == 0).alias("held_out"), "score",
                         (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -1,6 +1,7 @@
 """Language, toxicity and quality: held-out accuracy on small made-up corpora, and odd texts."""
 
 import random
+import time
 
 from sparkbars.llm.language import identify_languages, keep_identified, learn_languages
 from sparkbars.llm.quality import keep_good, learn_quality, score_quality
@@ -34,6 +35,33 @@ def test_maximal_segments_on_a_worked_example():
     assert maximal_segments(scores) == [(0, 1, 4), (2, 3, 3), (4, 11, 7)]
 
 
+def best_of_all(scores):
+    """The segment with the highest score, then those left and right of it, by trying every segment."""
+    best = max(((sum(scores[a:b]), -b, a) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)), default=(0, 0, 0))
+    score, end, begin = best[0], -best[1], best[2]
+    if score <= 0:
+        return []
+    after = [(end + a, end + b, value) for a, b, value in best_of_all(scores[end:])]
+    return [*best_of_all(scores[:begin]), (begin, end, score), *after]
+
+
+def test_maximal_segments_equal_a_search_of_all():
+    draw = random.Random(4)
+    for size in range(40):
+        scores = [draw.uniform(-3, 2) for _ in range(size)]
+        assert [(a, b) for a, b, _ in maximal_segments(scores)] == [(a, b) for a, b, _ in best_of_all(scores)]
+
+
+def test_the_search_takes_linear_time():
+    seconds = []
+    for size in (40_000, 160_000):  # separate positive scores, none of which swallows another
+        start = time.perf_counter()
+        assert len(maximal_segments([1.0, -1.5] * size)) == size
+        assert len(maximal_segments([1.5, -1.0, -1.0, 1.0] * size)) >= 1
+        seconds.append(time.perf_counter() - start)
+    assert seconds[1] < 10 * seconds[0]
+
+
 def test_toxicity(spark, documents, nothing):
     draw, bad = random.Random(2), ["grumblefoo", "snarkbar", "grumblebaz"]  # stand-ins for insults, made up
     rows = []
