@@ -11,12 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbars.llm.labelled import with_labels
 from sparkbars.llm.language import keep_identified, learn_languages
 from sparkbars.llm.near_duplicates import near_duplicates
 from sparkbars.llm.packing import pack_documents
 from sparkbars.llm.personal_data import find_personal_data, redact
-from sparkbars.llm.quality import keep_good, learn_quality
+from sparkbars.llm.quality import keep_good, learned_from
 from sparkbars.llm.shared import read_documents, stored
 
 
@@ -28,7 +27,7 @@ def identified_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return keep_good(docs, learn_quality(with_labels(docs, labels, "quality")))
+    return keep_good(docs, learned_from(docs, labels))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
