@@ -156,7 +156,12 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 
 
 def keep_identified(documents: DataFrame, filters: LanguageFilters, least_share: float = LEAST_SHARE) -> DataFrame:
-    """``documents`` without those whose text has no letter or is in none of the learnt languages."""
+    """``documents`` without those whose text has no letter or is in none of the learnt languages.
+
+    If no language was learnt, nothing can be told apart and all documents stay.
+    """
+    if not filters.languages:
+        return documents
     return filtered(documents, lambda texts: filters.shares(texts.to_pylist())[0].max(axis=1, initial=0) >= least_share)
 
 

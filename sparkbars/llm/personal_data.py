@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,10 @@ GENERATORS = [
      r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]++(?: ?(?:\.|[\[(](?:dot|DOT)[\])]) ?[A-Za-z0-9-]++)++"),
     ("phone", False, r"[0-9]{3}[ .-][0-9]{4}", r"(?<![0-9A-Za-z+.-])(?<!\+[0-9]{1,3} )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])"),
 ]
+#: Signs that are written out in addresses, with the spaces around them.
+WRITTEN_OUT = [(r" ?[\[(](?:at|AT)[\])] ?", "@"), (r" ?[\[(](?:dot|DOT)[\])] ?", ".")]
+#: What an address must be once its signs are put back: no spaces, and letters after the last dot.
+ADDRESS = r"^[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}$"
 #: Words just before a span that speak for each kind.
 CUES = r"(?i)(mail|contact|write|address|host|server|card|visa|phone|tel|call|mobile|fax)[^A-Za-z0-9]*+$"
 BEFORE = 24
@@ -71,31 +76,37 @@ def luhn(digits: Column) -> Column:
     return F.aggregate(F.transform(single, value), F.lit(0), lambda total, digit: total + digit) % 10 == 0
 
 
+def judge(number: int, match: Column, before: Column, after: Column) -> Column:
+    """Whether a generator's proposal is ``settled`` by rule and ``right`` by it, and the ``features`` that the trees read."""
+    kind, usual, _, _ = GENERATORS[number]
+    digits = F.regexp_replace(match, "[^0-9]", "")
+    plain, settled, right = match, F.lit(usual), F.lit(usual)
+    if kind == "email" and not usual:
+        plain = reduce(lambda text, sign: F.regexp_replace(text, sign[0], sign[1]), WRITTEN_OUT, match)
+        settled = ~plain.rlike(ADDRESS)
+    elif kind == "ip":
+        small = lambda part: (F.length(F.ltrim(part, F.lit("0"))) <= 3) & (F.coalesce(F.right(part, F.lit(3)).cast("int"), F.lit(0)) <= 255)
+        right = F.forall(F.split(match, r"\."), small)
+    elif kind == "card":
+        right = F.when(F.length(digits).between(13, 19), luhn(digits)).otherwise(False)
+    elif usual and kind == "phone":
+        right = F.length(digits).between(9, 15)
+    letter = lambda text: F.when(text.rlike("[A-Za-z0-9]"), 2).when(text.rlike(r"\S"), 1).otherwise(0)
+    return F.struct(settled.alias("settled"), right.alias("right"), F.struct(
+        F.lit(KINDS.index(kind)).alias("kind"),
+        F.least(F.length(digits), F.lit(20)).alias("digits"),
+        F.least(F.size(F.split(plain, r"[^A-Za-z0-9]+")), F.lit(7)).alias("groups"),
+        match.rlike("[A-Za-z]").cast("int").alias("letters"),
+        letter(F.right(before, F.lit(1))).alias("before"),
+        letter(F.coalesce(after, F.lit(""))).alias("after"),
+        before.rlike(CUES).cast("int").alias("cue")).alias("features"))
+
+
 def judged(found: DataFrame) -> DataFrame:
-    """Proposals with their kind, whether they have the usual form, are right by rule, and their features."""
+    """Proposals with their ``kind`` and what :func:`judge` says of them."""
     kind = F.element_at(F.array(*(F.lit(g[0]) for g in GENERATORS)), F.col("generator") + 1)
-    usual = F.element_at(F.array(*(F.lit(g[1]) for g in GENERATORS)), F.col("generator") + 1)
-    digits = F.regexp_replace("match", "[^0-9]", "")
-    small = lambda part: (F.length(F.ltrim(part, F.lit("0"))) <= 3) & (F.coalesce(F.right(part, F.lit(3)).cast("int"), F.lit(0)) <= 255)
-    right = (
-        F.when(F.col("kind") == "email", True)
-        .when(F.col("kind") == "ip", F.forall(F.split("match", r"\."), small))
-        .when(F.col("kind") == "card", F.when(F.length("number").between(13, 19), luhn(F.col("number"))).otherwise(False))
-        .otherwise(F.length("number").between(9, 15))
-    )
-    letter = lambda column: F.when(column.rlike("[A-Za-z0-9]"), 2).when(column.rlike(r"\S"), 1).otherwise(0)
-    return (
-        found.withColumn("kind", kind).withColumn("number", digits).withColumn("usual", usual)
-        .withColumn("right", F.col("usual") & right)
-        .withColumn("features", F.struct(
-            F.element_at(F.create_map(*(F.lit(x) for pair in zip(KINDS, range(4)) for x in pair)), F.col("kind")).alias("kind"),
-            F.least(F.length("number"), F.lit(20)).alias("digits"),
-            F.least(F.size(F.split("match", r"[^A-Za-z0-9]+")), F.lit(7)).alias("groups"),
-            F.col("match").rlike("[A-Za-z]").cast("int").alias("letters"),
-            letter(F.right("before", F.lit(1))).alias("before"),
-            letter(F.coalesce("after", F.lit(""))).alias("after"),
-            F.col("before").rlike(CUES).cast("int").alias("cue")))
-    )
+    verdicts = [F.when(F.col("generator") == number, judge(number, F.col("match"), F.col("before"), F.col("after"))) for number in range(len(GENERATORS))]
+    return found.select("doc_id", "start", "end", kind.alias("kind"), F.coalesce(*verdicts).alias("verdict"))
 
 
 @dataclass
@@ -113,11 +124,13 @@ class BoostedTrees:
             total += high if row[second] > cut else low
         return total
 
-    def expression(self) -> Column:
-        """The same sum as an expression over ``features``."""
-        leaf = lambda side: f"IF(features.{side[0]} > {side[1]}, {side[3]!r}D, {side[2]!r}D)"
-        parts = [f"IF(features.{feature} > {limit}, {leaf(sides[1])}, {leaf(sides[0])})" for feature, limit, sides in self.trees]
-        return F.expr(" + ".join([f"{self.start!r}D", *parts]))
+    def accepts(self, kind: Column, verdict: Column) -> Column:
+        """Whether a judged proposal is personal data: right by rule, or not settled and the trees are sure."""
+        features = verdict["features"]
+        leaf = lambda side: F.when(features[side[0]] > side[1], side[3]).otherwise(side[2])
+        total = sum((F.when(features[feature] > limit, leaf(sides[1])).otherwise(leaf(sides[0])) for feature, limit, sides in self.trees), F.lit(self.start))
+        sure = F.element_at(F.create_map(*(F.lit(x) for pair in self.least_sure.items() for x in pair)), kind)
+        return verdict["right"] | (~verdict["settled"] & (total >= sure))
 
 
 def best_split(rows: list[tuple[dict[str, int], float, float]]) -> tuple[float, str, int, float, float]:
@@ -166,38 +179,51 @@ def boost(counts: list[tuple[dict[str, int], int, int]]) -> BoostedTrees:
     return model
 
 
+def learn_formats(found: DataFrame) -> BoostedTrees:
+    """Trees from the judged proposals that are settled by rule, of which only the number of each combination is read."""
+    settled = found.where("verdict.settled").groupBy("verdict.features")
+    counted = settled.agg(F.count(F.lit(1)).alias("n"), F.count_if("verdict.right").alias("good"))
+    return boost([(row["features"].asDict(), row["n"], row["good"]) for row in counted.orderBy("features").collect()])
+
+
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """One row per span: ``doc_id``, ``kind``, ``start``, ``end`` (code points, end exclusive) and ``usual``.
 
     Spans in the usual form always count if their digits are right; others overlap none of them of
     the same kind and count if the trees are sure. A null or empty text has no span. Repeated rows give
-    their spans once.
+    their spans once. Texts of any length are read whole.
     """
     found = stored(judged(proposals(texts_of(documents))), "proposals")
-    counted = found.where("usual").groupBy("features").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("right").cast("int")).alias("good"))
-    model = boost([(row["features"].asDict(), row["n"], row["good"]) for row in counted.orderBy("features").collect()])
-    sure = F.element_at(F.create_map(*(F.lit(x) for pair in model.least_sure.items() for x in pair)), F.col("kind"))
-    kept = found.where(F.col("right") | (~F.col("usual") & (model.expression() >= sure)))
+    kept = found.where(learn_formats(found).accepts(F.col("kind"), F.col("verdict"))).select("doc_id", "kind", "start", "end", F.col("verdict.right").alias("usual"))
     # A base span that began earlier and reaches into an unusual one, or begins within it.
     near = Window.partitionBy("doc_id", "kind").orderBy("start")
-    reach = F.max(F.when(F.col("right"), F.col("end"))).over(near.rowsBetween(Window.unboundedPreceding, -1))
-    follows = F.min(F.when(F.col("right"), F.col("start"))).over(near.rowsBetween(1, Window.unboundedFollowing))
+    reach = F.max(F.when(F.col("usual"), F.col("end"))).over(near.rowsBetween(Window.unboundedPreceding, -1))
+    follows = F.min(F.when(F.col("usual"), F.col("start"))).over(near.rowsBetween(1, Window.unboundedFollowing))
     clear = (F.coalesce(reach, F.lit(0)) <= F.col("start")) & (F.coalesce(follows, F.col("end")) >= F.col("end"))
-    return kept.withColumn("clear", clear).where("right or clear").select("doc_id", "kind", "start", "end", F.col("right").alias("usual")).distinct()
-
-
-def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
-    """``documents`` with every span replaced by its kind in brackets; overlapping spans become one."""
-    order = Window.partitionBy("doc_id").orderBy("start", "end", "kind")
-    reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    groups = spans.withColumn("new", (F.col("start") >= F.coalesce(reach, F.lit(0))).cast("int")).withColumn("part", F.sum("new").over(order))
-    merged = groups.groupBy("doc_id", "part").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("kind", F.struct("start", "end", "kind")).alias("kind"))
-    cuts = merged.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("_cuts"))
-    begin = lambda at: F.when(at == 0, 0).otherwise(F.get("_cuts", at - 1)["end"])
-    piece = lambda cut, at: F.concat(F.substring("text", begin(at) + 1, cut["start"] - begin(at)), F.lit("["), F.upper(cut["kind"]), F.lit("]"))
-    rest = F.substring("text", F.element_at("_cuts", -1)["end"] + 1, F.length("text"))
-    text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(F.concat(F.array_join(F.transform("_cuts", piece), ""), rest))
-    return documents.join(cuts, "doc_id", "left").withColumn("text", text).select(*documents.columns)
+    return kept.withColumn("clear", clear).where("usual or clear").drop("clear").distinct()
+
+
+def redact(documents: DataFrame) -> DataFrame:
+    """``documents`` with all personal data replaced by its kind in brackets.
+
+    The trees learn from the proposals in all documents first. Then every text is rewritten in its own row, one kind
+    after the other, so no text moves. A null text stays null; repeated rows and other columns stay as they are.
+    """
+    model = learn_formats(judged(proposals(texts_of(documents))))
+    clean = documents.select(F.struct(*documents.columns).alias("document"), "text")
+    for number, (kind, _, sign, pattern) in enumerate(GENERATORS):
+        found = F.col("text").rlike(sign)
+        clean = clean.select("document", "text", F.when(found, F.split("text", pattern, -1)).alias("between"),
+                             F.when(found, F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).alias("matches"))
+
+        def written(match: Column, at: Column) -> Column:
+            gap, following = F.get("between", at), F.get("between", at + 1)
+            verdict = judge(number, match, F.right(gap, F.lit(BEFORE)), F.left(following, F.lit(1)))
+            return F.concat(F.when(model.accepts(F.lit(kind), verdict), f"[{kind.upper()}]").otherwise(match), following)
+
+        rewritten = F.concat(F.get("between", F.lit(0)), F.array_join(F.transform("matches", written), ""))
+        clean = clean.select("document", F.coalesce(rewritten, "text").alias("text"))
+    return clean.select(*(F.col("text") if name == "text" else F.col("document")[name].alias(name) for name in documents.columns))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def test_languages(spark, documents, nothing):
     assert keep_identified(documents, filters).columns == documents.columns
     untaught = learn_languages(nothing)
     assert {row["lang_pred"] for row in identify_languages(documents, untaught).collect()} == {"und"}
-    assert keep_identified(documents, untaught).count() == 0
+    assert keep_identified(documents, untaught).count() == documents.count()
 
 
 def test_maximal_segments_on_a_worked_example():

@@ -80,7 +80,7 @@ def test_personal_data(spark, documents, nothing):
     spans = find_personal_data(corpus)
     assert {(row["kind"], text[row["start"]:row["end"]]) for row in spans.collect()} == {
         ("email", "jo.x@mail.example.org"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111"), ("phone", "+44 (20) 7946-0958")}
-    clean = {row["doc_id"]: row["text"] for row in redact(corpus, spans).collect()}
+    clean = {row["doc_id"]: row["text"] for row in redact(corpus).collect()}
     assert clean[1] == "Ü mail [EMAIL], 10.0.0.256 or [IP]; card [CARD], call [PHONE] now" and clean[2] is None and len(clean[3]) == 20_000
     assert find_personal_data(documents).where("doc_id = 39").count() == 301
     assert find_personal_data(nothing).count() == 0
@@ -92,10 +92,47 @@ def test_personal_data_of_repeated_rows(spark):
     corpus = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
     spans = find_personal_data(corpus)
     assert spans.count() == 2
-    assert sorted(row["text"] for row in redact(corpus, spans).collect()) == ["first mail [EMAIL] and then [IP] too"] * 2 + ["nothing here"]
+    assert sorted(row["text"] for row in redact(corpus).collect()) == ["first mail [EMAIL] and then [IP] too"] * 2 + ["nothing here"]
     assert sorted(row["doc_id"] for row in one_of_each(spark, corpus, "").collect()) == [1, 2]
 
 
+def test_written_out_addresses_and_prose(spark):
+    # All addresses and numbers are made up.
+    usual = [f"Please mail to jo{at}.x@mail{at}.example.org today, or ask around." for at in range(60)]
+    odd = ["You can mail jo.x [at] mail.example [dot] org today", "Please take a look (at) this. Then go home.", "mail me (at) noon.  Bye. x (at) y"]
+    rows = [(at, text, "k") for at, text in enumerate(usual + odd)]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string, _cuts string")
+    clean = {row["doc_id"]: row["text"] for row in redact(corpus).collect()}
+    assert [clean[at] for at in (0, 60, 61, 62)] == ["Please mail to [EMAIL] today, or ask around.", "You can mail [EMAIL] today", *odd[1:]]
+    assert redact(corpus).columns == corpus.columns
+    assert {(row["doc_id"], row["start"], row["usual"]) for row in find_personal_data(corpus).where("doc_id >= 60").collect()} == {(60, 13, False)}
+
+
+def plain_spans(text):
+    """Spans by the four usual patterns, left to right without overlap, kept if their digits are right."""
+    digits = lambda found: re.sub("[^0-9]", "", found)
+
+    def luhn(number):
+        doubled = [int(digit) * (1 + at % 2) for at, digit in enumerate(reversed(number))]
+        return sum(value - 9 * (value > 9) for value in doubled) % 10 == 0
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda found: all(int(part) <= 255 for part in found.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda found: 13 <= len(digits(found)) <= 19 and luhn(digits(found))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15)}
+    return {(kind, *match.span()) for kind, (pattern, right) in rules.items() for match in re.finditer(pattern, text, re.ASCII) if right(match.group())}
+
+
+def test_usual_spans_of_chance_texts(spark):
+    draw = random.Random(12)
+    parts = ["@", ".", "-", " ", "+", "4111111111111111", "10.0.0.1", "255", "256", "a", "b.c", "é", "(", ")", "7", "00", "+44 20 7946 0958", "x@y.zz", "\n"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(1, 14))) for _ in range(4000)]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("usual").collect()
+    expected = {(at, *span) for at, text in enumerate(texts) for span in plain_spans(text)}
+    assert {(row["doc_id"], row["kind"], row["start"], row["end"]) for row in found} == expected and len(expected) > 1000
+
+
 def test_search_equals_all_products(spark):
     draw = np.random.default_rng(5)
     vectors = draw.integers(-9, 9, (300, 8))
