@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sparkbars.llm.language import keep_identified, learn_languages
 from sparkbars.llm.near_duplicates import near_duplicates
 from sparkbars.llm.packing import pack_documents
-from sparkbars.llm.personal_data import find_personal_data, redact
+from sparkbars.llm.personal_data import redact
 from sparkbars.llm.quality import keep_good, learned_from
 from sparkbars.llm.shared import read_documents, stored
 
@@ -38,7 +38,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    return redact(docs, find_personal_data(docs)).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return redact(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
