@@ -25,9 +25,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkbars.llm.shared import byte_view, read_documents, stored, text_steps, texts_of
-from sparkbars.llm.tokens import SAFE_CUT, PieceMemory
+from sparkbars.llm.tokens import SAFE_CUT, PieceMemory, json_tokenizer
 
 SEQUENCE_TOKENS = 2048
+#: Marks that often follow a word.
+MARKS = ".,;:!?"
 PLACEMENT_SCHEMA = "length int, first_rank long, last_rank long, first_sequence long, offset long"
 
 
@@ -35,12 +37,15 @@ class WordIds(PieceMemory):
     """Token ids of words as bytes.
 
     If the tokenizer has no token for a space, nothing reaches across one. Texts are then cut at every
-    space, and new words are encoded many in one text, whose tokens find their word by position.
+    space, and new words are encoded many in one text, whose tokens find their word by position. If it also
+    parts letters from the marks after them, a space put between them changes no token, and words repeat more.
     """
 
     def __init__(self, definition: str):
         super().__init__(definition, lambda found: np.array(found.ids, "<u4").tobytes())
         self.by_space = not self.tokenizer.encode(" ", add_special_tokens=False).ids
+        parted = lambda text: [bounds for _, bounds in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        self.by_mark = self.by_space and self.tokenizer.pre_tokenizer is not None and all((0, 1) in parted(f"a{mark}b") and (0, 1) in parted(f"a{mark}") for mark in MARKS)
 
     def encoded(self, words: list[str]) -> Iterable[bytes]:
         if not self.by_space:
@@ -54,6 +59,8 @@ class WordIds(PieceMemory):
 
     def of_texts(self, texts: pa.Array) -> Iterator[bytes]:
         """Token ids of every text; each distinct word of them is looked up once."""
+        if self.by_mark:
+            texts = pc.replace_substring_regex(texts, f"([A-Za-z])([{MARKS}])", r"\1 \2")
         if self.by_space:
             words = pc.split_pattern(texts.cast(pa.large_string()), " ")
         else:
@@ -74,11 +81,12 @@ def word_ids(definition: str) -> WordIds:
 def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
     """Token ids of every text and ``end_id`` after them, in pieces of at most ``capacity`` ids.
 
-    ``ids`` holds little-endian unsigned 32-bit ids. ``task`` and ``rank_in_task`` number the
-    pieces of one length within the task that made them.
+    ``ids`` holds little-endian unsigned ids, of 16 bits if all ids of the tokenizer fit and of 32 otherwise.
+    ``task`` and ``rank_in_task`` number the pieces of one length within the task that made them.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
+    narrow = json_tokenizer(definition).get_vocab_size() <= 1 << 16
     end = int(end_id).to_bytes(4, "little")
     width = 4 * capacity
 
@@ -92,7 +100,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacit
                 for start in range(0, len(ids), width):
                     piece = ids[start:start + width]
                     length = len(piece) // 4
-                    rows.append((doc_id, start // 4, length, len(ids) // 4, zlib.crc32(piece), piece, task, met[length]))
+                    rows.append((doc_id, start // 4, length, len(ids) // 4, zlib.crc32(piece), np.frombuffer(piece, "<u4").astype("<u2").tobytes() if narrow else piece, task, met[length]))
                     met[length] += 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values, kind) for values, kind in zip(zip(*rows), types, strict=True)], names)
@@ -145,7 +153,11 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int = 1,
 
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = by_task.select("length", "task", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("before"))
-    ranked = pieces.join(before, ["length", "task"]).withColumn("rank", F.col("before") + F.col("rank_in_task"))
+    # One row for each task, small enough to go to the pieces instead of moving them.
+    by_length = F.map_from_entries(F.collect_list(F.struct("length", "before")))
+    before = before.groupBy("task").agg(by_length.alias("before")).select("task", F.transform(
+        F.sequence(F.lit(0), F.lit(capacity)), lambda length: F.try_element_at("before", length)).alias("before"))
+    ranked = pieces.join(before, "task").withColumn("rank", F.get("before", F.col("length")) + F.col("rank_in_task"))
     # Placements are bounded by the sequence length, not by the data.
     placed = ranked.join(F.broadcast(placements.withColumnRenamed("length", "placed_length")), on=(
         (F.col("length") == F.col("placed_length")) & F.col("rank").between(F.col("first_rank"), F.col("last_rank"))))

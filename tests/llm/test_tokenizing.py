@@ -1,14 +1,17 @@
 """Token counts, byte BPE and packing against the tokenizer libraries on whole texts."""
 
 import os
+import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
 from sparkbars.llm.byte_bpe import SPLIT_PATTERN, encode_documents, read_ranks
-from sparkbars.llm.packing import pack_documents, place_lengths
+from sparkbars.llm.packing import WordIds, pack_documents, place_lengths
 from sparkbars.llm.tokens import count_tokens
 from sparkbars.llm.shared import stored
 
@@ -48,7 +51,8 @@ def test_packing_places_every_id_once(documents, nothing, texts):
     plain, capacity = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), 256
     pieces, sequences = defaultdict(dict), defaultdict(list)
     for row in pack_documents(documents, tokenizer_file("word_bpe_49k.json"), capacity=capacity).collect():
-        pieces[row["doc_id"]][row["start"]] = np.frombuffer(row["ids"], "<u4").tolist()
+        pieces[row["doc_id"]][row["start"]] = np.frombuffer(row["ids"], "<u2").tolist()
+        assert row["ids_crc32"] == zlib.crc32(np.frombuffer(row["ids"], "<u2").astype("<u4").tobytes()) and len(row["ids"]) == 2 * row["length"]
         sequences[row["sequence_id"]].append((row["offset"], row["length"]))
     for key, text in texts.items():
         assert sum((ids for _, ids in sorted(pieces[key].items())), []) == plain.encode(text, add_special_tokens=False).ids + [1]
@@ -65,3 +69,13 @@ def test_placements_waste_little():
     sequences = max(first + last_rank - first_rank for _, first_rank, last_rank, first, _ in placements) + 1
     assert packed == sum(length * count for length, count in histogram.items())
     assert packed > 0.99 * 100 * sequences and len(placements) < 5_000
+
+
+def test_word_ids_of_chance_texts():
+    draw, definition = random.Random(7), open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8").read()
+    parts = ["the", "River", "İ", "é", "e\u0301", "ß", "don't", "'s", ".", ",", "!?", ":", ";", " ", "  ", "\n", "7", "12", "<|endoftext|>", "<|", "|>", "漢", "_", "-", "Σ"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(5000)]
+    plain, memory = Tokenizer.from_str(definition), WordIds(definition)
+    assert memory.by_mark
+    for text, found in zip(texts, memory.of_texts(pa.array(texts))):
+        assert np.frombuffer(found, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
