@@ -119,3 +119,12 @@ def ma_feature_map(averages: DataFrame) -> DataFrame:
     return averages.groupBy("ticker", "datum").agg(
         F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("ma")
     )
+
+
+def feature_map_of_columns(wide: DataFrame, lengths: Iterable[int]) -> DataFrame:
+    """The same maps from ``ma_<d>`` columns, without a shuffle."""
+    entries = F.array_compact(F.array(*[
+        F.when(F.col(ma_column(d)).isNotNull(), F.struct(F.lit(d).cast("int").alias("days"), F.col(ma_column(d)).alias("ma")))
+        for d in sorted(set(lengths))
+    ]))
+    return wide.select("ticker", "datum", F.map_from_entries(entries).alias("ma"))

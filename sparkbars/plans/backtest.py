@@ -15,8 +15,6 @@ so a rerun over the same input leaves the same tables.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,15 +30,6 @@ from sparkbars.sources.tables import replace_stage
 REPORT_KEYS = ["strategy_id", "ticker", "days", "multiplier"]
 
 
-def _ma_for_days(lengths: list[int]) -> Column:
-    """The average column matching each row's ``days``."""
-    return reduce(
-        lambda acc, d: acc.when(F.col("days") == F.lit(d), F.col(ma_column(d))),
-        lengths[1:],
-        F.when(F.col("days") == F.lit(lengths[0]), F.col(ma_column(lengths[0]))),
-    )
-
-
 class Backtest:
     """Stages of one backtest over clean bars and a parameter grid.
 
@@ -147,13 +136,18 @@ class Backtest:
         return rows.withColumn("strategy_id", strategy_id(F.col("ticker_no"), F.col("param_no"), n))
 
     def positions(self) -> DataFrame:
-        """One row per strategy and bar: close, average and ``above``."""
+        """One row per strategy and bar: close, average and ``above``, from the columns of the bar's own row."""
         self.strategies()  # store the strategy table alongside
-        rows = self._strategy_rows(only_active=False).join(
-            self.features().select("ticker", "datum", *[ma_column(d) for d in self.lengths]), ["ticker", "datum"])
-        rows = rows.withColumn("ma", _ma_for_days(self.lengths))
+        averages = {p.days: F.col(ma_column(p.days)).alias("ma") for p in self.parameters}
+        entries = F.array(*[
+            F.struct(F.lit(i + 1).cast("int").alias("param_no"), F.lit(p.days).cast("int").alias("days"),
+                     F.lit(p.multiplier).cast("float").alias("multiplier"), averages[p.days])
+            for i, p in enumerate(self.parameters)
+        ])
+        rows = self.features().select("ticker", "ticker_no", "datum", "close", "formatted_date", F.inline(entries))
         return rows.select(
-            "strategy_id", "ticker", "days", "multiplier", "datum", "close", "ma",
+            strategy_id(F.col("ticker_no"), F.col("param_no"), len(self.parameters)).alias("strategy_id"),
+            "ticker", "days", "multiplier", "datum", "close", "formatted_date", "ma",
             above_column(F.col("ma"), F.col("close"), F.col("multiplier")).alias("above"),
         )
 

@@ -14,7 +14,7 @@ from sparkbars.operators import outcomes, reports, series, signals, trades
 from sparkbars.operators.cleaning import clean_price_bars as clean_bars_of
 from sparkbars.operators.equity import equity_curve
 from sparkbars.operators.grid import strategy_parameters
-from sparkbars.operators.indicators import ma_feature_map as feature_map_of
+from sparkbars.operators.indicators import feature_map_of_columns
 from sparkbars.operators.indicators import moving_average as moving_average_of
 from sparkbars.plans.backtest import REPORT_KEYS, Backtest
 from sparkbars.session import job_folder
@@ -92,26 +92,21 @@ def moving_average(spark: SparkSession, tables_dir: str, days: int = 30) -> Data
 
 
 def ma_feature_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One map per bar from window length to average, made of the columns of the bar's own row."""
     bt = _backtest(spark, tables_dir, "ma_feature_map")
-    return _finish(bt, feature_map_of(bt.averages()))
+    return _finish(bt, feature_map_of_columns(bt.features(), bt.lengths))
 
 
 def ma_position(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Positions from the stored strategies, averages and clean bars (a three-way join)."""
+    """Whether the average lies above the scaled close, for every strategy and bar."""
     bt = _backtest(spark, tables_dir, "ma_position")
-    return _finish(bt, signals.ma_position(bt.strategies(), bt.averages(), bt.clean))
+    return _finish(bt, bt.positions().select("strategy_id", "ticker", "datum", "close", "ma", "above"))
 
 
 def strategy_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strategies joined to their averages and bars, starting from the stored stages."""
+    """Every strategy's bars with its average."""
     bt = _backtest(spark, tables_dir, "strategy_bars")
-    bars = bt.clean.select("ticker", "datum", "close", "formatted_date")
-    out = (
-        bt.strategies().join(bt.averages(), ["ticker", "days"])
-        .join(bars, ["ticker", "datum"])
-        .select("strategy_id", "ticker", "days", "multiplier", "datum", "close", "formatted_date", "ma")
-    )
-    return _finish(bt, out)
+    return _finish(bt, bt.positions().drop("above"))
 
 
 def crossover_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,7 +121,7 @@ def active_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pair_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     bt = _backtest(spark, tables_dir, "pair_trades")
-    return _finish(bt, signals.pair_trades(signals.active_signals(bt.signals())))
+    return _finish(bt, bt.trades().select("strategy_id", "date_buy_signal", "date_sell_signal"))
 
 
 def fill_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
