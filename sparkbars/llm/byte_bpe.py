@@ -14,11 +14,12 @@ import functools
 import itertools
 import os
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +32,14 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BLOCK_BYTES = 8 << 20
 #: Text whose words share one encoding of each distinct word. A common word occurs in every block, so
 #: larger inputs are cut into several regions, which bounds what meets in one task.
-REGION_BYTES = 16 << 30
+REGION_BYTES = 2 << 30
 #: Text of a region for each of the buckets among which its words are dealt.
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 16 << 20
+#: Between the words of a share; no UTF-8 text holds this byte.
+WORD_END = b"\xff"
+BLOCK_SCHEMA = pa.schema([
+    ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())), ("numbers", pa.binary()),
+    ("shares", pa.list_(pa.struct([("bucket", pa.int32()), ("words", pa.binary())])))])
 
 
 def read_ranks(ranks_file: str) -> list[tuple[int, bytes]]:
@@ -50,11 +56,21 @@ def encoding(tokens: tuple[tuple[int, bytes], ...], pattern: str):
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks={token: rank for rank, token in tokens}, special_tokens={})
 
 
+def packed(numbers: np.ndarray | list[int]) -> bytes:
+    """Whole numbers below 2**32, compressed with their first bytes together, then their second ones, and so on."""
+    return zstandard.compress(np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unpacked(blob: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(blob), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 def numbered_words(texts: DataFrame, pattern: str, buckets: int) -> DataFrame:
-    """Blocks of documents as numbers of their distinct pre-tokens, one row for each block.
+    """Blocks of documents with their pre-tokens as numbers.
 
-    ``numbers`` holds the compressed numbers of all pre-tokens in order, and ``counts`` how many
-    belong to each document. ``shares`` has the distinct pre-tokens of each bucket with their numbers.
+    ``numbers`` holds the packed numbers of all pre-tokens in order, and ``counts`` how many belong to
+    each document. ``shares`` has the distinct pre-tokens of each bucket that has any. They are numbered
+    in the order of the buckets and in each in the order of the share, so no number travels with them.
     """
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,44 +80,43 @@ def numbered_words(texts: DataFrame, pattern: str, buckets: int) -> DataFrame:
         first = TaskContext.get().partitionId() << 32
         for block, batch in enumerate(text_steps(batches, BLOCK_BYTES), first):
             known: dict[str, int] = {}
-            rows = [np.array([known.setdefault(word, len(known)) for word in find(text.as_py())], "<u4") for text in batch.column("text")]
-            numbers = pa.compress(np.concatenate(rows).tobytes(), codec="zstd", asbytes=True)
-            bucket = np.fromiter((zlib.crc32(word.encode()) for word in known), np.int64, len(known)) % buckets
-            order = np.argsort(bucket, kind="stable")
-            bounds = pa.array(np.searchsorted(bucket[order], np.arange(buckets + 1)), pa.int32())
-            shares = pa.StructArray.from_arrays(
-                [pa.array(range(buckets), pa.int32()), pa.ListArray.from_arrays(bounds, pa.array(order, pa.int32())),
-                 pa.ListArray.from_arrays(bounds, pa.array(list(known), pa.string()).take(pa.array(order)))],
-                ["bucket", "numbers", "words"])
-            yield pa.RecordBatch.from_pydict({
-                "block": pa.array([block], pa.int64()), "doc_ids": pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                "counts": pa.array([[len(row) for row in rows]], pa.list_(pa.int64())), "numbers": pa.array([numbers], pa.binary()),
-                "shares": pa.ListArray.from_arrays(pa.array([0, buckets], pa.int32()), shares)})
+            rows = [np.array([known.setdefault(word, len(known)) for word in find(text.as_py())], np.int64) for text in batch.column("text")]
+            shares: dict[int, list[bytes]] = defaultdict(list)
+            for word in sorted(known):
+                spelled = word.encode()
+                shares[zlib.crc32(spelled) % buckets].append(spelled)
+            number_of = np.zeros(len(known), np.int64)
+            in_order = itertools.chain.from_iterable(shares[bucket] for bucket in sorted(shares))
+            number_of[[known[spelled.decode()] for spelled in in_order]] = np.arange(len(known))
+            yield pa.RecordBatch.from_pylist([{
+                "block": block, "doc_ids": batch.column("doc_id").to_pylist(), "counts": [len(row) for row in rows],
+                "numbers": packed(number_of[np.concatenate(rows)]),
+                "shares": [{"bucket": bucket, "words": zstandard.compress(WORD_END.join(words))} for bucket, words in shares.items()],
+            }], BLOCK_SCHEMA)
 
     return texts.mapInArrow(
-        number, "block long, doc_ids array<long>, counts array<long>, numbers binary, "
-                "shares array<struct<bucket:int,numbers:array<int>,words:array<string>>>")
+        number, "block long, doc_ids array<long>, counts array<long>, numbers binary, shares array<struct<bucket:int,words:binary>>")
 
 
 def encode_words(shares: DataFrame, tokens: list[tuple[int, bytes]], pattern: str) -> DataFrame:
-    """``ids`` of the words of every share end to end, and their ``sizes``; equal words of a bucket are encoded once."""
+    """Packed ``ids`` of the words of every share end to end, and their ``sizes``; equal words of a bucket are encoded once."""
     table = tuple(tokens)
 
     def encode(rows: pa.Table) -> pa.Table:
-        words = pa.concat_arrays(rows["words"].chunks).flatten().dictionary_encode()
         encode_word = encoding(table, pattern).encode_ordinary
-        encoded = [encode_word(word) for word in words.dictionary.to_pylist()]
-        begins = np.cumsum([0, *map(len, encoded)])
-        order = words.indices.to_numpy()
-        ids, _ = spread(np.fromiter(itertools.chain.from_iterable(encoded), np.int32, begins[-1]), begins, order)
-        sizes = np.diff(begins)[order]
-        ends = np.cumsum([0, *pc.list_value_length(rows["words"]).to_pylist()])
-        of_share = lambda values, bounds: pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int32()))
-        return pa.table({"home": rows["block"], "places": rows["numbers"], "sizes": of_share(sizes, ends),
-                         "ids": of_share(ids, np.concatenate([[0], np.cumsum(sizes)])[ends])})
+        ids_of: dict[bytes, list[int]] = {}
+        sizes, ids = [], []
+        for share in rows["words"]:
+            words = zstandard.decompress(share.as_py()).split(WORD_END)
+            for word in words:
+                if word not in ids_of:
+                    ids_of[word] = encode_word(word.decode())
+            found = [ids_of[word] for word in words]
+            sizes.append(packed(list(map(len, found))))
+            ids.append(packed(list(itertools.chain.from_iterable(found))))
+        return pa.table({"home": rows["block"], "bucket": rows["bucket"], "sizes": pa.array(sizes, pa.binary()), "ids": pa.array(ids, pa.binary())})
 
-    return shares.groupBy("region", "bucket").applyInArrow(
-        encode, "home long, places array<int>, sizes array<int>, ids array<int>")
+    return shares.groupBy("region", "bucket").applyInArrow(encode, "home long, bucket int, sizes binary, ids binary")
 
 
 def spread(flat: np.ndarray, begins: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, int]:
@@ -120,15 +135,12 @@ def assemble(blocks: DataFrame, encoded: DataFrame, tokens: list[tuple[int, byte
     row_of[[rank for rank, _ in tokens]] = np.arange(len(tokens))
 
     def put_together(block: pa.Table, words: pa.Table) -> pa.Table:
-        places, sizes, ids = (pa.concat_arrays(words[name].chunks).flatten().to_numpy() for name in ("places", "sizes", "ids"))
+        words = words.sort_by("bucket")
+        sizes, ids = (np.concatenate([np.zeros(0, np.uint32), *map(unpacked, words[name].to_pylist())]) for name in ("sizes", "ids"))
         begins = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-        place_of = np.zeros(len(places), np.int64)
-        place_of[places] = np.arange(len(places))
-        counts = np.array(block["counts"][0].as_py(), np.int64)
-        numbers = pa.decompress(block["numbers"][0].as_py(), 4 * int(counts.sum()), codec="zstd", asbytes=True)
-        found, texts = [np.zeros(0, np.int32)], []
-        for order in np.split(np.frombuffer(numbers, "<u4"), np.cumsum(counts)[:-1]):
-            found.append(spread(ids, begins, place_of[order])[0])
+        found, texts = [np.zeros(0, np.uint32)], []
+        for numbers in np.split(unpacked(block["numbers"][0].as_py()), np.cumsum(block["counts"][0].as_py())[:-1]):
+            found.append(spread(ids, begins, numbers)[0])
             texts.append(spread(token_bytes, ends, row_of[found[-1]])[0].tobytes())
         lengths = np.cumsum([len(values) for values in found])
         return pa.table({

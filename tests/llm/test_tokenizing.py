@@ -7,9 +7,11 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from sparkbars.llm import byte_bpe
 from sparkbars.llm.byte_bpe import SPLIT_PATTERN, encode_documents, read_ranks
 from sparkbars.llm.packing import WordIds, pack_documents, place_lengths
 from sparkbars.llm.tokens import count_tokens
@@ -36,7 +38,9 @@ def test_sentencepiece_models_count_too(documents):
     assert found[24] == len(plain.encode("same text here"))
 
 
-def test_byte_bpe_round_trip(documents, nothing, texts):
+@pytest.mark.parametrize("bucket_bytes", [byte_bpe.BUCKET_BYTES, 1000])
+def test_byte_bpe_round_trip(documents, nothing, texts, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(byte_bpe, "BUCKET_BYTES", bucket_bytes)
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     plain = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks={token: rank for rank, token in read_ranks(ranks)}, special_tokens={})
     found = {row["doc_id"]: row for row in encode_documents(stored(documents, "documents"), ranks).collect()}
