@@ -28,8 +28,9 @@ from sparkbars.llm.shared import read_documents, stored, text_steps, texts_of
 
 #: Pre-tokens of a byte-level BPE: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Text of one block of documents, whose distinct pre-tokens meet in one task again.
-BLOCK_BYTES = 8 << 20
+#: Text of one block of documents, whose distinct pre-tokens meet in one task again. The larger it is,
+#: the fewer words travel more than once.
+BLOCK_BYTES = 32 << 20
 #: Text whose words share one encoding of each distinct word. A common word occurs in every block, so
 #: larger inputs are cut into several regions, which bounds what meets in one task.
 REGION_BYTES = 2 << 30
@@ -38,7 +39,7 @@ BUCKET_BYTES = 16 << 20
 #: Between the words of a share; no UTF-8 text holds this byte.
 WORD_END = b"\xff"
 BLOCK_SCHEMA = pa.schema([
-    ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())), ("numbers", pa.binary()),
+    ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())), ("numbers", pa.binary()), ("dealt", pa.binary()),
     ("shares", pa.list_(pa.struct([("bucket", pa.int32()), ("words", pa.binary())])))])
 
 
@@ -69,8 +70,9 @@ def numbered_words(texts: DataFrame, pattern: str, buckets: int) -> DataFrame:
     """Blocks of documents with their pre-tokens as numbers.
 
     ``numbers`` holds the packed numbers of all pre-tokens in order, and ``counts`` how many belong to
-    each document. ``shares`` has the distinct pre-tokens of each bucket that has any. They are numbered
-    in the order of the buckets and in each in the order of the share, so no number travels with them.
+    each document. Distinct pre-tokens are numbered from the most frequent on, as small numbers compress
+    well. ``shares`` has those of each bucket that has any, in that order, and ``dealt`` the packed buckets
+    of all of them, so that no number needs to travel with a share.
     """
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,22 +82,25 @@ def numbered_words(texts: DataFrame, pattern: str, buckets: int) -> DataFrame:
         first = TaskContext.get().partitionId() << 32
         for block, batch in enumerate(text_steps(batches, BLOCK_BYTES), first):
             known: dict[str, int] = {}
-            rows = [np.array([known.setdefault(word, len(known)) for word in find(text.as_py())], np.int64) for text in batch.column("text")]
+            rows = [np.array([known.setdefault(word, len(known)) for word in find(text.as_py())], "<u4") for text in batch.column("text")]
+            found = np.concatenate(rows)
+            order = np.argsort(-np.bincount(found, minlength=len(known)), kind="stable")
+            number_of = np.zeros(len(known), "<u4")
+            number_of[order] = np.arange(len(known))
+            words = [word.encode() for word in known]
+            dealt = np.array([zlib.crc32(word) % buckets for word in words], "<u4")[order]
             shares: dict[int, list[bytes]] = defaultdict(list)
-            for word in sorted(known):
-                spelled = word.encode()
-                shares[zlib.crc32(spelled) % buckets].append(spelled)
-            number_of = np.zeros(len(known), np.int64)
-            in_order = itertools.chain.from_iterable(shares[bucket] for bucket in sorted(shares))
-            number_of[[known[spelled.decode()] for spelled in in_order]] = np.arange(len(known))
+            for bucket, at in zip(dealt.tolist(), order.tolist()):
+                shares[bucket].append(words[at])
             yield pa.RecordBatch.from_pylist([{
                 "block": block, "doc_ids": batch.column("doc_id").to_pylist(), "counts": [len(row) for row in rows],
-                "numbers": packed(number_of[np.concatenate(rows)]),
+                "numbers": packed(number_of[found]), "dealt": packed(dealt),
                 "shares": [{"bucket": bucket, "words": zstandard.compress(WORD_END.join(words))} for bucket, words in shares.items()],
             }], BLOCK_SCHEMA)
 
     return texts.mapInArrow(
-        number, "block long, doc_ids array<long>, counts array<long>, numbers binary, shares array<struct<bucket:int,words:binary>>")
+        number, "block long, doc_ids array<long>, counts array<long>, numbers binary, dealt binary, "
+               "shares array<struct<bucket:int,words:binary>>")
 
 
 def encode_words(shares: DataFrame, tokens: list[tuple[int, bytes]], pattern: str) -> DataFrame:
@@ -138,9 +143,11 @@ def assemble(blocks: DataFrame, encoded: DataFrame, tokens: list[tuple[int, byte
         words = words.sort_by("bucket")
         sizes, ids = (np.concatenate([np.zeros(0, np.uint32), *map(unpacked, words[name].to_pylist())]) for name in ("sizes", "ids"))
         begins = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        place_of = np.zeros(len(sizes), np.int64)
+        place_of[np.argsort(unpacked(block["dealt"][0].as_py()), kind="stable")] = np.arange(len(sizes))
         found, texts = [np.zeros(0, np.uint32)], []
         for numbers in np.split(unpacked(block["numbers"][0].as_py()), np.cumsum(block["counts"][0].as_py())[:-1]):
-            found.append(spread(ids, begins, numbers)[0])
+            found.append(spread(ids, begins, place_of[numbers])[0])
             texts.append(spread(token_bytes, ends, row_of[found[-1]])[0].tobytes())
         lengths = np.cumsum([len(values) for values in found])
         return pa.table({
