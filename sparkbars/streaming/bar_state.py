@@ -12,130 +12,113 @@ accepted bars, the most recent closes (as many as the longest average needs) and
 each strategy's previous position. Averages follow the batch definition exactly: NULL before
 bar ``d``, then the mean of the non-NULL closes of up to ``d + 1`` bars, computed in double and
 rounded to a 32-bit float; positions compare in 32-bit float arithmetic.
+
+All bars of a micro-batch are handled as arrays. An average is the difference of two running sums,
+so its cost does not depend on its length. In the arrays, a missing close, average or position is NaN.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 
+from sparkbars.operators.indicators import COARSE, FINE
+
+STATE_SCHEMA = "last_datum long, n long, closes array<double>, positions array<boolean>"
 
-def trusted_close(value) -> float | None:
-    """The close when finite and positive, else None."""
-    if value is None:
-        return None
-    v = float(value)
-    if math.isnan(v) or math.isinf(v) or v <= 0:
-        return None
-    return v
-
-
-def frame_mean(closes: Sequence[float | None], n: int, days: int) -> float | None:
-    """Average for the newest bar given the newest closes (last element is the current bar)."""
-    if n < days:
-        return None
-    frame = closes[-(days + 1):]
-    present = [c for c in frame if c is not None]
-    if not present:
-        return None
-    total = 0.0
-    for c in present:
-        total += c
-    return float(np.float32(total / len(present)))
-
-
-class TickerState:
-    """Mutable view of one ticker's state tuple."""
-
-    def __init__(self, stored: tuple | None, keep: int, n_positions: int = 0):
-        if stored is None:
-            self.last_datum = None
-            self.n = 0
-            self.closes: list[float | None] = []
-            self.positions: list[bool | None] = [None] * n_positions
-        else:
-            self.last_datum = int(stored[0])
-            self.n = int(stored[1])
-            self.closes = [None if (c is None or (isinstance(c, float) and math.isnan(c))) else float(c)
-                           for c in list(stored[2])]
-            pos = list(stored[3]) if len(stored) > 3 and stored[3] is not None else []
-            self.positions = [None if p is None or (isinstance(p, float) and math.isnan(p)) else bool(p)
-                              for p in pos] or [None] * n_positions
-        self.keep = keep
-
-    def accept(self, datum: int, close) -> bool:
-        if self.last_datum is not None and datum <= self.last_datum:
-            return False
-        self.last_datum = int(datum)
-        self.n += 1
-        self.closes.append(trusted_close(close))
-        if len(self.closes) > self.keep:
-            del self.closes[: len(self.closes) - self.keep]
-        return True
-
-    def as_tuple(self) -> tuple:
-        return (self.last_datum, self.n, self.closes, self.positions)
-
-
-def arrival_order(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    pdf = pd.concat(list(frames), ignore_index=True)
-    close = pd.to_numeric(pdf["close"], errors="coerce").astype("float64")
-    valid = np.isfinite(close) & (close > 0)
-    # Ascending sort key: the greatest valid close first among exact arrival ties, invalid last.
-    pdf["_tie"] = np.where(valid, -close, np.inf)
-    return pdf.sort_values(["ingested_at", "datum", "_tie"], kind="mergesort").drop(columns="_tie")
 
+def trusted_closes(closes: pd.Series) -> np.ndarray:
+    """Closes as doubles, NaN where they are missing, infinite or not positive."""
+    values = pd.to_numeric(closes, errors="coerce").to_numpy(np.float64, na_value=np.nan)
+    return np.where(np.isfinite(values) & (values > 0), values, np.nan)
 
-STATE_SCHEMA = "last_datum long, n long, closes array<double>, positions array<boolean>"
+
+def accepted_bars(frames: Iterator[pd.DataFrame], last_datum: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """``datum`` and close of the bars that are later than every bar before them, in order of arrival."""
+    bars = pd.concat(list(frames), ignore_index=True)
+    closes = trusted_closes(bars["close"])
+    # Among exact arrival ties the greatest valid close comes first and a missing one last.
+    arrival = bars[["ingested_at", "datum"]].assign(tie=np.where(np.isnan(closes), np.inf, -closes))
+    order = arrival.sort_values(["ingested_at", "datum", "tie"], kind="mergesort").index.to_numpy()
+    datum = bars["datum"].to_numpy(np.int64)[order]
+    latest = np.maximum.accumulate(datum)
+    later = np.concatenate([[True], datum[1:] > latest[:-1]])
+    if last_datum is not None:
+        later &= datum > last_datum
+    return datum[later], closes[order][later]
+
+
+def running_sums(closes: np.ndarray) -> np.ndarray:
+    """Sums and number of the closes before each place: three rows of exact sums, then the count.
+
+    Prices are split by size as in the batch averages, so no digit of a small price is lost after large ones.
+    """
+    present = ~np.isnan(closes)
+    price = np.where(present, closes, 0.0)
+    coarse = np.floor(price / COARSE) * COARSE
+    fine = np.floor((price - coarse) / FINE) * FINE
+    rows = np.stack([coarse, fine, price - coarse - fine, present])
+    return np.concatenate([np.zeros((4, 1)), np.cumsum(rows, axis=1)], axis=1)
+
+
+def frame_means(sums: np.ndarray, fresh: int, seen: int, days: int) -> np.ndarray:
+    """Averages of length ``days`` at the last ``fresh`` closes of ``sums``, ``seen`` bars having come before these."""
+    ends = np.arange(sums.shape[1] - fresh, sums.shape[1])
+    coarse, fine, rest, count = sums[:, ends] - sums[:, np.maximum(ends - days - 1, 0)]
+    known = (count > 0) & (seen + 1 + np.arange(fresh) >= days)
+    return np.where(known, (coarse + fine + rest) / np.maximum(count, 1), np.nan).astype(np.float32)
+
+
+def _advance(frames: Iterator[pd.DataFrame], state, keep: int):
+    """Accepted bars of a micro-batch, running sums up to them, and the state without positions before and after."""
+    last_datum, seen, closes = state.get[:3] if state.exists else (None, 0, [])
+    datum, fresh = accepted_bars(frames, last_datum)
+    closes = np.concatenate([np.array(closes, np.float64), fresh])
+    after = (int(datum[-1]) if len(datum) else last_datum, seen + len(datum), closes[-keep:].tolist())
+    return datum, fresh, running_sums(closes), seen, after
 
 
 def moving_average_updates(days: int):
     """State function for ``applyInPandasWithState``: one output row per accepted bar."""
 
     def update(key, frames, state):
-        (ticker,) = key
-        st = TickerState(state.get if state.exists else None, keep=days + 1)
-        out = []
-        for row in arrival_order(frames).itertuples(index=False):
-            if st.accept(int(row.datum), row.close):
-                close = st.closes[-1]
-                ma = frame_mean(st.closes, st.n, days)
-                out.append((ticker, int(row.datum), None if close is None else float(np.float32(close)), ma))
-        state.update(st.as_tuple())
-        yield pd.DataFrame(out, columns=["ticker", "datum", "close", "ma"])
+        datum, closes, sums, seen, after = _advance(frames, state, keep=days + 1)
+        state.update((*after, []))
+        yield pd.DataFrame({"ticker": key[0], "datum": datum, "close": closes.astype(np.float32),
+                            "ma": frame_means(sums, len(datum), seen, days)})
 
     return update
 
 
+def crossings(above: np.ndarray, before: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places where a position turns from below to above and the other way, ``before`` being the one before the first."""
+    previous = np.concatenate([[before], above[:-1]])
+    return np.flatnonzero((previous == 0) & (above == 1)), np.flatnonzero((previous == 1) & (above == 0))
+
+
 def signal_updates(parameters: Sequence[tuple[int, float]]):
     """State function emitting buy and sell signals for each (days, multiplier) of a ticker."""
-    lengths = sorted({d for d, _ in parameters})
-    keep = max(lengths) + 1
+    lengths = sorted({days for days, _ in parameters})
 
     def update(key, frames, state):
-        (ticker,) = key
-        st = TickerState(state.get if state.exists else None, keep=keep, n_positions=len(parameters))
-        out = []
-        for row in arrival_order(frames).itertuples(index=False):
-            if not st.accept(int(row.datum), row.close):
-                continue
-            close = st.closes[-1]
-            means = {d: frame_mean(st.closes, st.n, d) for d in lengths}
-            for i, (d, mult) in enumerate(parameters):
-                ma = means[d]
-                above = None
-                if ma is not None and close is not None:
-                    above = bool(np.float32(ma) > np.float32(close) * np.float32(mult))
-                prev = st.positions[i]
-                if prev is False and above is True:
-                    out.append((ticker, d, float(np.float32(mult)), int(row.datum), "buy"))
-                elif prev is True and above is False:
-                    out.append((ticker, d, float(np.float32(mult)), int(row.datum), "sell"))
-                st.positions[i] = above
-        state.update(st.as_tuple())
-        yield pd.DataFrame(out, columns=["ticker", "days", "multiplier", "datum", "action"])
+        positions = list(state.get[3]) if state.exists else [None] * len(parameters)
+        datum, closes, sums, seen, after = _advance(frames, state, keep=lengths[-1] + 1)
+        found = [pd.DataFrame({"ticker": [], "days": [], "multiplier": [], "datum": [], "action": []})]
+        if len(datum):
+            close = closes.astype(np.float32)
+            means = {days: frame_means(sums, len(datum), seen, days) for days in lengths}
+            for at, (days, multiplier) in enumerate(parameters):
+                unknown = np.isnan(means[days]) | np.isnan(close)
+                above = np.where(unknown, np.nan, means[days] > close * np.float32(multiplier))
+                before = np.nan if positions[at] is None else float(positions[at])
+                for action, places in zip(("buy", "sell"), crossings(above, before)):
+                    if len(places):
+                        found.append(pd.DataFrame({"ticker": key[0], "days": days, "multiplier": np.float32(multiplier),
+                                                   "datum": datum[places], "action": action}))
+                positions[at] = None if np.isnan(above[-1]) else bool(above[-1])
+        state.update((*after, positions))
+        yield pd.concat(found[1:] or found, ignore_index=True)
 
     return update

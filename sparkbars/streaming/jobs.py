@@ -25,12 +25,17 @@ PAYLOAD_BAR_SCHEMA = (
 QUARANTINE_SCHEMA = "payload_id bigint, reason string"
 
 
+def _arrivals(bars: DataFrame) -> DataFrame:
+    """What the state functions read of each bar; a bar without a time has no place in a series."""
+    return bars.where("datum IS NOT NULL").select("ticker", "datum", "close", "ingested_at")
+
+
 def stream_moving_average(bars: DataFrame, days: int = 30) -> DataFrame:
     """Moving average of close per ticker, updated as bars arrive (one row per accepted bar)."""
     if days <= 0:
         raise ValueError("days must be positive")
     return (
-        bars.select("ticker", "datum", "close", "ingested_at")
+        _arrivals(bars)
         .groupBy("ticker")
         .applyInPandasWithState(moving_average_updates(days), MOVING_AVERAGE_OUTPUT, STATE_SCHEMA,
                                 "append", "NoTimeout")
@@ -42,7 +47,7 @@ def stream_crossover_signals(bars: DataFrame, parameters: list[tuple[int, float]
     if not parameters:
         raise ValueError("no strategy parameters")
     return (
-        bars.select("ticker", "datum", "close", "ingested_at")
+        _arrivals(bars)
         .groupBy("ticker")
         .applyInPandasWithState(signal_updates(parameters), SIGNAL_OUTPUT, STATE_SCHEMA, "append", "NoTimeout")
     )

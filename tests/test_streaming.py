@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from sparkbars.streaming import jobs
+from sparkbars.streaming.bar_state import frame_means, running_sums
 
 DAYS = 5
 SCHEMA = pa.schema([("ticker", pa.string()), ("datum", pa.int64()), ("close", pa.float32()),
@@ -74,8 +75,8 @@ def _write(rows, path):
     pq.write_table(table, path)
 
 
-def test_stream_keeps_first_arrivals_across_a_restart(spark):
-    rows = _made_up_arrivals()
+def _stream(spark, rows, build):
+    """Rows of the streamed result, the arrivals coming in two parts with a restart between them."""
     cut = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=30)
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     source, out, ckpt = (os.path.join(run, n) for n in ("source", "output", "checkpoint"))
@@ -84,12 +85,47 @@ def test_stream_keeps_first_arrivals_across_a_restart(spark):
     for part, batch in enumerate([[r for r in rows if r[3] < cut], [r for r in rows if r[3] >= cut]]):
         _write(batch, os.path.join(source, f"part-{part}.parquet"))
         stream = spark.readStream.schema(read_schema).option("maxFilesPerTrigger", 1).parquet(source)
-        jobs.run_available(jobs.stream_moving_average(stream, DAYS), out, ckpt)
-    got = {(r["ticker"], r["datum"]): (r["close"], r["ma"]) for r in spark.read.parquet(out).collect()}
+        jobs.run_available(build(stream), out, ckpt)
+    return spark.read.parquet(out).collect()
+
+
+def test_stream_keeps_first_arrivals_across_a_restart(spark):
+    rows = _made_up_arrivals()
+    no_time = ("AAA", None, 12.0, rows[0][3])
+    streamed = _stream(spark, [*rows, no_time], lambda bars: jobs.stream_moving_average(bars, DAYS))
+    got = {(r["ticker"], r["datum"]): (r["close"], r["ma"]) for r in streamed}
     want = _expected(rows)
-    assert spark.read.parquet(out).count() == len(want)
+    assert len(streamed) == len(want)
     assert set(got) == set(want)
     for key, (close, ma) in want.items():
         g_close, g_ma = got[key]
         for a, b in ((g_close, close), (g_ma, ma)):
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-6), (key, got[key], want[key])
+
+
+def test_streamed_signals_equal_a_plain_loop(spark):
+    rows, parameters = _made_up_arrivals(), [(DAYS, 1.0), (DAYS, 0.9), (3, 1.1)]
+    want = set()
+    bars = _expected(rows)
+    for ticker in {key[0] for key in bars}:
+        series = [(datum, close) for (name, datum), (close, _) in sorted(bars.items()) if name == ticker]
+        for days, multiplier in parameters:
+            before = None
+            for k, (datum, close) in enumerate(series, start=1):
+                frame = [c for _, c in series[max(0, k - 1 - days):k] if c is not None]
+                above = None
+                if k >= days and frame and close is not None:
+                    above = bool(np.float32(sum(frame) / len(frame)) > np.float32(close) * np.float32(multiplier))
+                if None not in (before, above) and before != above:
+                    want.add((ticker, days, float(np.float32(multiplier)), datum, "buy" if above else "sell"))
+                before = above
+    streamed = _stream(spark, rows, lambda arrivals: jobs.stream_crossover_signals(arrivals, parameters))
+    assert len(streamed) == len(want) > 20
+    assert {tuple(row) for row in streamed} == want
+
+
+def test_averages_depend_only_on_their_own_closes():
+    closes = np.array([1_000_000.0] * 1000 + [0.01] * 20)
+    assert set(frame_means(running_sums(closes), 9, 1011, 10).tolist()) == {float(np.float32(0.01))}
+    assert np.isnan(frame_means(running_sums(np.full(30, np.nan)), 30, 0, 10)).all()
+    assert np.isnan(frame_means(running_sums(closes), 1020, 0, 10)).tolist() == [True] * 9 + [False] * 1011
