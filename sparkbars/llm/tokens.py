@@ -22,8 +22,9 @@ from sparkbars.llm.shared import read_documents, text_steps, texts_of
 SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
 #: Bytes of text in one call of the tokenizer.
 CALL_BYTES = 256 << 10
-#: Pieces in each generation that a Python worker remembers; fewer cost time but change no result.
-REMEMBERED = 500_000
+#: Pieces in each generation that a Python worker remembers, and the characters from which it takes no more
+#: texts, as a text without spaces is one piece; fewer cost time but change no result.
+REMEMBERED, REMEMBERED_CHARACTERS = 500_000, 16 << 20
 
 
 @functools.lru_cache(maxsize=4)
@@ -65,6 +66,7 @@ class PieceMemory:
     def __init__(self, definition: str, value: Callable):
         self.tokenizer, self.value = json_tokenizer(definition), value
         self.newer, self.older = {}, {}
+        self.characters = 0  # of the newer generation
 
     def encoded(self, pieces: list[str]) -> Iterable:
         """The value of each piece, from one call of the tokenizer."""
@@ -72,10 +74,12 @@ class PieceMemory:
 
     def learn(self, pieces: Iterable[str]) -> dict:
         """Values of at least these pieces."""
-        if len(self.newer) > REMEMBERED:
+        if len(self.newer) > REMEMBERED or self.characters > REMEMBERED_CHARACTERS:
             self.newer, self.older = {}, self.newer
+            self.characters = 0
         newer, older = self.newer, self.older
         missing = {piece for piece in pieces if piece not in newer}
+        self.characters += sum(map(len, missing))
         again = missing & older.keys()
         newer.update((piece, older[piece]) for piece in again)
         for call in calls(missing - again):

@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from sparkbars.llm import byte_bpe
+from sparkbars.llm import byte_bpe, tokens
 from sparkbars.llm.byte_bpe import SPLIT_PATTERN, encode_documents, read_ranks
 from sparkbars.llm.packing import WordIds, pack_documents, place_lengths
 from sparkbars.llm.tokens import count_tokens
@@ -30,6 +30,17 @@ def test_token_counts_equal_those_of_whole_texts(documents, nothing, texts):
     assert count_tokens(nothing, tokenizer_file("byte_bpe_50k.json")).count() == 0
 
 
+def test_long_pieces_are_forgotten(monkeypatch):
+    """Made-up texts without a space, each a piece of its own."""
+    monkeypatch.setattr(tokens, "REMEMBERED_CHARACTERS", 30_000)
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        memory = tokens.PieceMemory(file.read(), len)
+    for at in range(10, 60):
+        text = f"{at}-" * 3000
+        assert memory([text]) == [[len(memory.tokenizer.encode(text, add_special_tokens=False).ids)]]
+        assert sum(map(len, [*memory.newer, *memory.older])) <= 2 * (30_000 + len(text))
+
+
 def test_sentencepiece_models_count_too(documents):
     import sentencepiece
 
