@@ -64,6 +64,24 @@ def test_validation_of_invalid_variants(spark):
         assert (got[i][1] is None) == valid and (valid or got[i][1])
 
 
+def test_latest_bars_are_found_without_a_join(spark):
+    def closes_at(close):
+        return _variant(lambda e: e["prices"][0].update(close=close))
+
+    saved = spark.createDataFrame(
+        [(1, "2021-02-01", closes_at(1.5)), (2, "2021-03-01", closes_at(2.5)), (3, "2021-03-01", closes_at(3.5)), (4, "2021-01-01", closes_at(4.5))],
+        "payload_id long, fetched_at string, body string")
+    bars = payloads.latest_bars(saved)
+    assert [(r.ticker, r.close) for r in bars.collect()] == [("AAA", 3.5)]
+    assert "Join" not in bars._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_checking_a_body_parses_it_once(spark):
+    saved = spark.createDataFrame([(1, "daily", json.dumps(GOOD))], "payload_id long, freq string, body string")
+    for checked in (payloads.accepted_payloads(saved), payloads.read_price_json(saved)):
+        assert checked._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
 def _python_valid(body):
     try:
         doc = json.loads(body)
