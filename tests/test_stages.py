@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from sparkbars.operators.chunks import over_chunks
-from sparkbars.plans import ingest_jobs, strategy_jobs
+from sparkbars.plans import backtest, ingest_jobs, strategy_jobs
 from sparkbars.session import job_folder
 from sparkbars.sources.payloads import validation_columns
 
@@ -19,6 +19,18 @@ def test_every_backtest_stores_all_its_stages(spark, sf0001):
     assert glob.glob(f"{folder}/mov_avg/*/part-*")
 
 
+def test_averages_and_actions_are_stored_in_the_order_of_the_bars(spark, sf0001, monkeypatch):
+    sorts = {}
+
+    def noted(df, path, sort_by=None):
+        sorts[os.path.basename(path)] = sort_by
+        return df
+
+    monkeypatch.setattr(backtest, "replace_stage", noted)
+    strategy_jobs.multiplier_sweep_report(spark, sf0001)
+    assert sorts["mov_avg"] is None and sorts["actions"] is None
+
+
 def test_a_later_load_appends_nothing(spark, sf0001):
     first = ingest_jobs.ingest_provider_payloads(spark, sf0001).count()
     assert first > 0
