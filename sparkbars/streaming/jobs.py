@@ -76,19 +76,17 @@ def ingest_payload_batch(batch: DataFrame, store_path: str, quarantine_path: str
     micro-batch replayed after a failure adds nothing twice.
     """
     spark = batch.sparkSession
-    is_valid, reason = payload_source.validation_columns(F.col("body"))
-    checked = batch.select(
-        "payload_id", "fetched_at", "freq", "body", is_valid.alias("_ok"), reason.alias("_reason"),
-    ).persist()
+    reason = payload_source.rejection_reason(F.col("body"))
+    checked = batch.select("payload_id", "fetched_at", "freq", "body", reason.alias("_reason")).persist()
     try:
-        rejected = checked.where(~F.col("_ok") | (F.col("freq") != "daily")).select(
+        rejected = checked.where(F.col("_reason").isNotNull() | (F.col("freq") != "daily")).select(
             "payload_id",
             F.coalesce(F.col("_reason"), F.lit("freq is not daily")).alias("reason"),
         )
         known_bad = read_stage_or_empty(spark, quarantine_path, QUARANTINE_SCHEMA).select("payload_id")
         rejected.join(known_bad, "payload_id", "left_anti").write.mode("append").parquet(quarantine_path)
 
-        accepted = checked.where(F.col("_ok") & (F.col("freq") == "daily"))
+        accepted = checked.where(F.col("_reason").isNull() & (F.col("freq") == "daily"))
         earliest = payload_source.earliest_bars(accepted)
         stored = read_stage_or_empty(spark, store_path, PAYLOAD_BAR_SCHEMA).select("ticker", "datum")
         fresh = earliest.join(stored, ["ticker", "datum"], "left_anti") \
@@ -119,8 +117,8 @@ def check_payload_store(store: DataFrame, payloads: DataFrame, differences_path:
     """The bars that the store must hold after all ``payloads`` have arrived.
 
     They come from the payloads alone. Where the store departs from them, a row with the bar and the
-    kind of difference is written to ``differences_path``.
+    kind of difference is written to ``differences_path``. The bars are kept, so the payloads are parsed once.
     """
-    expected = payload_source.earliest_bars(payload_source.accepted_payloads(payloads))
+    expected = payload_source.earliest_bars(payload_source.accepted_payloads(payloads)).checkpoint()
     payload_source.store_differences(store, expected).write.mode("errorifexists").parquet(differences_path)
     return expected
