@@ -77,7 +77,9 @@ def ingest_payload_batch(batch: DataFrame, store_path: str, quarantine_path: str
     """
     spark = batch.sparkSession
     reason = payload_source.rejection_reason(F.col("body"))
-    checked = batch.select("payload_id", "fetched_at", "freq", "body", reason.alias("_reason")).persist()
+    # Parsing is most of the work and bodies are long: a few files would keep only a few tasks busy.
+    spread = batch.select("payload_id", "fetched_at", "freq", "body").repartition("payload_id")
+    checked = spread.withColumn("_reason", reason).persist()
     try:
         rejected = checked.where(F.col("_reason").isNotNull() | (F.col("freq") != "daily")).select(
             "payload_id",
