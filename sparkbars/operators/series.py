@@ -115,7 +115,7 @@ def bar_offsets(clean: DataFrame, chunk_bars: int = DEFAULT_CHUNK_BARS) -> DataF
                        chunk_bars=chunk_bars)
     w = chunk_order()
     return core_rows(laid.select(
-        "ticker", "datum", "_chunk", "_core", "_day",
+        "ticker", "datum", "_chunk", "_core", "_span",
         F.col("bar_no").cast("int").alias("bar_no"),
         F.lag("datum").over(w).alias("prev_datum"),
         F.lag("close", 5).over(w).alias("close_back_5"),
@@ -131,7 +131,7 @@ def daily_log_returns(clean: DataFrame, chunk_bars: int = DEFAULT_CHUNK_BARS) ->
     prev_close = F.lag("close").over(w)
     prev_datum = F.lag("datum").over(w)
     return core_rows(laid.select(
-        "ticker", "datum", "_chunk", "_core", "_day",
+        "ticker", "datum", "_chunk", "_core", "_span",
         log_return(prev_close.cast("double"), F.col("close").cast("double")).alias("log_return"),
         (F.col("datum") - prev_datum).cast("long").alias("seconds"),
     ))

@@ -6,6 +6,7 @@ from sparkbars.operators import indicators, series, surges, trades
 from sparkbars.operators.chunks import lay_out_chunks, number_bars
 from sparkbars.plans import series_sql
 from sparkbars.plans.strategy_jobs import load_clean_bars
+from tests.bars import DAY, bars
 from tests.compare import assert_same_rows, duckdb_rows
 
 NEXT_BAR_SQL = series_sql.CLEAN + """
@@ -30,3 +31,9 @@ CASES = [
 def test_small_chunks_equal_whole_series(spark, sf001, name, job, sql):
     got = job(load_clean_bars(spark, sf001))
     assert_same_rows(got, duckdb_rows(sql, sf001), rel=1e-6)
+
+
+def test_daily_bars_share_spans(spark):
+    numbered = number_bars(bars(spark, list(range(1, 201)), datums=[DAY * at for at in range(200)]))
+    assert [row["bar_no"] for row in numbered.orderBy("datum").collect()] == list(range(1, 201))
+    assert numbered.select("_span").distinct().count() == 7
