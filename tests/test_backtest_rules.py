@@ -139,3 +139,14 @@ def test_bar_numbers_come_from_day_offsets(spark):
         by_chunk.setdefault(r._chunk, []).append((r.bar_no, r._core))
     assert sorted(by_chunk[1]) == [(3, False), (4, False), (5, True), (6, True), (7, True), (8, True), (9, False)]
     assert sum(core for rows in by_chunk.values() for _, core in rows) == 12
+
+
+def test_rows_with_signals_are_kept_for_pairing(spark):
+    from sparkbars.operators.grid import Parameter
+    from sparkbars.plans.backtest import Backtest
+
+    bt = Backtest(bars(spark, [5, 9, 3, 8, 2, 9, 4]), [Parameter(2, 1.0), Parameter(3, 1.0)])
+    kept = bt.active_rows()
+    assert kept.storageLevel.useMemory and kept is bt.active_rows()
+    assert {row["action"] for row in kept.collect()} == {"buy", "sell"}
+    bt.release()
