@@ -42,20 +42,29 @@ def equity_curve(clean: DataFrame, orders: DataFrame, parameters: list[Parameter
     """Mean worth of all tickers under each rule on every date that has a bar, and how it compares with its peak so far.
 
     A ticker without a bar on a date keeps its worth, so only its changes are added up: dates are the longest
-    series that one task orders. Shares are valued at the ticker's latest known close.
+    series that one task orders. Shares are valued at the ticker's latest known close. All rules are columns of one
+    row per ticker and date, so the bars are ordered once whatever the number of rules.
     """
-    rules = F.explode(F.array(*[F.struct(F.lit(p.days).cast("int").alias("days"), F.lit(p.multiplier).cast("float").alias("multiplier")) for p in parameters]))
     known = F.when(F.col("close").isNotNull(), F.col("datum"))
     closes = clean.groupBy("ticker", date_of("datum").alias("date")).agg(F.max_by("close", known).alias("close"))
-    daily = closes.withColumn("rule", rules).select("ticker", "date", "close", "rule.*").join(holdings(orders), [*SERIES, "date"], "left")
-
-    by_date = Window.partitionBy(*SERIES).orderBy("date")
-    latest = daily.select(*SERIES, "date", *[F.last(name, True).over(by_date).alias(name) for name in ("close", "held")])
-    shares = F.coalesce("held.shares", F.lit(0.0))
-    valued = latest.select(*SERIES, "date", (shares > 0).cast("long").alias("holds"),
-                           (F.coalesce("held.money", F.lit(1.0)) + F.coalesce(shares * F.col("close"), F.lit(0.0))).alias("worth"))
-    change = lambda name, start: (F.col(name) - F.lag(name, 1, start).over(by_date)).alias(name)
-    changes = valued.select(*RULE, "date", change("worth", 1.0), change("holds", 0)).groupBy(*RULE, "date").agg(F.sum("worth").alias("worth"), F.sum("holds").alias("holds"))
+    rules = [(F.lit(p.days).cast("int"), F.lit(p.multiplier).cast("float")) for p in parameters]
+    held = holdings(orders).groupBy("ticker", "date").agg(*[
+        F.max(F.when((F.col("days") == days) & (F.col("multiplier") == multiplier), F.col(f"held.{name}"))).alias(f"{name}_{at}")
+        for at, (days, multiplier) in enumerate(rules) for name in ("money", "shares")])
+
+    by_date = Window.partitionBy("ticker").orderBy("date")
+    daily = closes.join(held, ["ticker", "date"], "left")
+    latest = daily.select("ticker", "date", *[F.last(name, True).over(by_date).alias(name) for name in daily.columns[2:]])
+    valued = {}
+    for at in range(len(rules)):
+        shares = F.coalesce(f"shares_{at}", F.lit(0.0))
+        valued |= {f"holds_{at}": (shares > 0).cast("long"),
+                   f"worth_{at}": F.coalesce(f"money_{at}", F.lit(1.0)) + F.coalesce(shares * F.col("close"), F.lit(0.0))}
+    change = lambda name: (F.col(name) - F.lag(name, 1, 0 if name.startswith("holds") else 1.0).over(by_date)).alias(name)
+    by_rule = latest.withColumns(valued).select("date", *map(change, valued)).groupBy("date").agg(*[F.sum(name).alias(name) for name in valued])
+    changes = by_rule.select("date", F.inline(F.array(*[
+        F.struct(days.alias("days"), multiplier.alias("multiplier"), F.col(f"worth_{at}").alias("worth"), F.col(f"holds_{at}").alias("holds"))
+        for at, (days, multiplier) in enumerate(rules)])))
 
     so_far = Window.partitionBy(*RULE).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tickers = clean.agg(F.count_distinct("ticker")).first()[0]

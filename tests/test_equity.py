@@ -82,3 +82,12 @@ def test_stored_tables(spark, sf0001):
     found = strategy_jobs.portfolio_equity_curve(spark, sf0001).where("days = 30").orderBy("date").collect()
     expected = plain_curve(series, {(row["ticker"], row["datum"]): row["action"] for row in actions})
     assert [(row["date"], row["equity"], row["holding"], row["of_peak"]) for row in found] == expected
+
+
+def test_rules_side_by_side_equal_each_rule_alone(spark):
+    clean, rules = made_up_bars(spark).cache(), [Parameter(3, 1.0), Parameter(5, 1.125)]
+    both = equity_curve(clean, Backtest(clean, rules, chunk_bars=7).orders(), rules)
+    assert "explode" not in both._jdf.queryExecution().toString()  # bars are not repeated for each rule
+    for rule in rules:
+        rows = both.where(f"days = {rule.days}").orderBy("date").collect()
+        assert [(row["date"], pytest.approx(row["equity"]), row["holding"], pytest.approx(row["of_peak"])) for row in rows] == curve_of(clean, rule)[1]
