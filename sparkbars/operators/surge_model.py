@@ -34,9 +34,8 @@ from pyspark.sql import functions as F
 from sparkbars.operators.chunks import (
     DEFAULT_CHUNK_BARS,
     chunk_order,
-    forward_extreme,
     over_chunks,
-    trailing_extreme,
+    window_extremes,
 )
 from sparkbars.operators.surges import BENCHMARK
 
@@ -70,9 +69,8 @@ def surge_features(clean: DataFrame, universe: DataFrame, factor: float = 5.0, h
         (F.col("_lv") - F.avg("_lv").over(last20)).alias("volume_surprise"),
         F.lead("datum", horizon).over(w).alias("horizon_end"),
     )
-    df = trailing_extreme(df, "log_close", range_bars, F.greatest, "_hi")
-    df = trailing_extreme(df, "log_close", range_bars, F.least, "_lo")
-    df = forward_extreme(df, "close", horizon, F.greatest, "_ahead")
+    df = window_extremes(df, {"_hi": ("log_close", range_bars, F.greatest, F.lag), "_lo": ("log_close", range_bars, F.least, F.lag),
+                              "_ahead": ("close", horizon, F.greatest, F.lead)})
     labelled = df.where(F.col("_core") & (F.col("bar_no") > F.lit(MIN_HISTORY))).select(
         "ticker", "datum",
         "ret_5", "ret_20", "ret_60", F.coalesce("vol_20", F.lit(0.0)).alias("vol_20"),
@@ -187,7 +185,14 @@ def surge_predictor_report(features: DataFrame, share: float = 0.7) -> DataFrame
     train, test = split_by_time(features, cut if cut is not None else 0)
     learnable = train.agg(F.count_distinct("label")).first()[0] == 2
     model = fit_surge_model(train) if learnable else None
-    rows = [evaluate(score(model, part), name) if model else count_only(part, name) for name, part in (("train", train), ("test", test))]
+    rows = []
+    for name, part in (("train", train), ("test", test)):
+        if model is None:
+            rows.append(count_only(part, name))
+            continue
+        scored = score(model, part).select("label", "prediction", "p_surge").persist()  # read once for each measure
+        rows.append(evaluate(scored, name))
+        scored.unpersist()
     spark = features.sparkSession
     return spark.createDataFrame(
         [(r["split"], cut, r["rows"], r["positives"], r["base_rate"], r["auc_roc"], r["auc_pr"],

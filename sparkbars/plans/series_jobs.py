@@ -141,8 +141,9 @@ def surge_predictor(spark: SparkSession, tables_dir: str, share: float = 0.7) ->
     """
     folder = job_folder(spark, tables_dir, "surge_predictor")
     universe = listings.read_ticker_list(load_table(spark, tables_dir, "listings"))
-    features = surge_model.surge_features(load_clean_bars(spark, tables_dir), universe)
-    features = replace_stage(features, f"{folder}/features", ["ticker", "datum"])
+    clean = load_clean_bars(spark, tables_dir).select("ticker", "datum", "close", "volume").persist()  # numbered in two passes
+    features = replace_stage(surge_model.surge_features(clean, universe), f"{folder}/features")
+    clean.unpersist()
     return surge_model.surge_predictor_report(features, share)
 
 

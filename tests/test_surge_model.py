@@ -7,6 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pyspark.sql import functions as F
+
+from sparkbars.operators.chunks import over_chunks, window_extremes
 from sparkbars.operators import surge_model
 from sparkbars.plans.series_sql import SURGE_FEATURES_SQL
 from sparkbars.plans.strategy_jobs import load_clean_bars
@@ -14,6 +17,7 @@ from sparkbars.sources import listings
 from sparkbars.sources.tables import load_table
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import tables_root
+from tests.bars import bars
 
 
 def _features(spark, tables_dir, chunk_bars):
@@ -77,3 +81,12 @@ def test_bars_of_one_class_are_counted_without_scores(spark):
     assert sum(row["rows"] for row in report) > 80
     empty = surge_model.surge_predictor_report(spark.createDataFrame([], "ticker string, datum long, label int, horizon_end long")).collect()
     assert [row["rows"] for row in empty] == [0, 0]
+
+
+def test_extremes_are_built_in_the_same_passes(spark):
+    closes = [float(at * 37 % 101 + 1) for at in range(60)]
+    laid = over_chunks(bars(spark, closes), lookback=10, lookahead=10)
+    wanted = {"high": ("close", 10, F.greatest, F.lag), "low": ("close", 10, F.least, F.lag), "ahead": ("close", 10, F.greatest, F.lead)}
+    found = [tuple(row) for row in window_extremes(laid, wanted).orderBy("datum").select(*wanted).collect()]
+    assert found == [(max(closes[max(at - 9, 0):at + 1]), min(closes[max(at - 9, 0):at + 1]), max(closes[at + 1:at + 11], default=None))
+                     for at in range(60)]
