@@ -47,6 +47,13 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
     ).select("order_id", *[F.col(f"_o.{c}").alias(c) for c in cols], "copies")
 
 
+def daily_closes(clean: DataFrame) -> DataFrame:
+    """One row per ticker and date: the first ``datum`` of its bars, and the last one with a close (``closed``) with that ``close``."""
+    closed = F.when(F.col("close").isNotNull(), F.col("datum"))
+    return clean.groupBy("ticker", "formatted_date").agg(
+        F.min("datum").alias("datum"), F.max(closed).alias("closed"), F.max_by("close", closed).alias("close"))
+
+
 def daily_price_panel(clean: DataFrame, calendar: DataFrame, end_time: int) -> DataFrame:
     """(ticker, day_index, price): the close of the ticker's latest bar with a close on or before
     each trading day, from its first such day through ``end_time``.
@@ -125,11 +132,11 @@ def portfolio_value(runs: DataFrame, settled: DataFrame, panel: DataFrame, end_t
     settings = run_settings(runs).select("run_id", "start_cash", "step")
     ok = settled.where(F.col("status") == "ok").join(settings, "run_id")
     flows = ok.select(
-        "run_id", "ticker",
+        "run_id", "ticker", "step",
         _report_day(F.col("game_time"), F.col("step")).alias("game_time"),
         F.col("num_shares").cast("long").alias("shares"),
         (F.col("num_shares").cast("double") * F.col("price").cast("double")).alias("spent"),
-    ).groupBy("run_id", "ticker", "game_time").agg(
+    ).groupBy("run_id", "ticker", "game_time", "step").agg(
         F.sum("shares").alias("shares"), F.sum("spent").alias("spent"))
 
     report_days = settings.select(
@@ -137,14 +144,14 @@ def portfolio_value(runs: DataFrame, settled: DataFrame, panel: DataFrame, end_t
         F.explode(F.sequence(F.lit(0), F.greatest(F.lit(end_time), F.lit(0)), F.col("step"))).alias("game_time"),
     ).where(F.col("game_time") <= F.lit(end_time))
 
-    held = flows.select("run_id", "ticker").distinct().join(report_days.select("run_id", "game_time"), "run_id")
-    running = Window.partitionBy("run_id", "ticker").orderBy("game_time") \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    positions = held.join(flows, ["run_id", "ticker", "game_time"], "left").select(
-        "run_id", "ticker", "game_time",
-        F.sum(F.coalesce("shares", F.lit(0))).over(running).alias("held"),
-        F.sum(F.coalesce("spent", F.lit(0.0))).over(running).alias("spent_to_date"),
-    )
+    # A position stays the same from one reporting day with orders to the next: sums are taken over orders alone.
+    order = Window.partitionBy("run_id", "ticker").orderBy("game_time")
+    running = order.rowsBetween(Window.unboundedPreceding, 0)
+    last_day = F.coalesce(F.lead("game_time").over(order) - F.col("step"), F.lit(end_time))
+    positions = flows.where(F.col("game_time") <= F.lit(end_time)).select(
+        "run_id", "ticker", "game_time", "step", last_day.alias("last_day"),
+        F.sum("shares").over(running).alias("held"), F.sum("spent").over(running).alias("spent_to_date"),
+    ).withColumn("game_time", F.explode(F.sequence("game_time", "last_day", "step")))
     valued = positions.join(
         panel.select("ticker", F.col("day_index").alias("game_time"), "price"), ["ticker", "game_time"], "left"
     ).groupBy("run_id", "game_time").agg(

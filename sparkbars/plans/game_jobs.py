@@ -18,8 +18,9 @@ class GameTables:
     def __init__(self, spark: SparkSession, tables_dir: str, anchor: int = calendars.DEFAULT_ANCHOR):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.clean = load_clean_bars(spark, tables_dir)
-        self.calendar = calendars.trading_calendar(self.clean, anchor).checkpoint(eager=True)
+        # All that the game needs of the bars, kept so that they are cleaned once.
+        self.daily = game.daily_closes(load_clean_bars(spark, tables_dir)).checkpoint(eager=True)
+        self.calendar = calendars.trading_calendar(self.daily, anchor).checkpoint(eager=True)
         bounds = calendars.calendar_bounds(self.calendar, anchor).first()  # one aggregate row
         self.n_before = int(bounds["n_before"])
         self.end_time = int(bounds["end_time"]) if bounds["end_time"] is not None else -1
@@ -30,7 +31,8 @@ class GameTables:
 
     def panel(self) -> DataFrame:
         if self._panel is None:
-            self._panel = game.daily_price_panel(self.clean, self.calendar, self.end_time).checkpoint(eager=True)
+            self._panel = game.daily_price_panel(
+                self.daily.withColumn("datum", F.col("closed")), self.calendar, self.end_time).checkpoint(eager=True)
         return self._panel
 
     def settled(self) -> DataFrame:

@@ -49,3 +49,10 @@ def test_price_range_filters_reach_the_scan(spark, sf0001):
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert pushed and "GreaterThanOrEqual(datum,1420070400)" in pushed[0]
     assert "LessThan(datum,1451606400)" in pushed[0] and "EqualTo(ticker,AAAA)" in pushed[0]
+
+
+def test_game_cleans_bars_once(spark, sf0001):
+    from sparkbars.plans.game_jobs import GameTables
+
+    game = GameTables(spark, sf0001)
+    assert game.daily.inputFiles() == [] and game.panel().count() > 0
