@@ -37,12 +37,13 @@ def trusted_closes(closes: pd.Series) -> np.ndarray:
 
 def accepted_bars(frames: Iterator[pd.DataFrame], last_datum: int | None) -> tuple[np.ndarray, np.ndarray]:
     """``datum`` and close of the bars that are later than every bar before them, in order of arrival."""
-    bars = pd.concat(list(frames), ignore_index=True)
+    parts = list(frames)
+    bars = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
     closes = trusted_closes(bars["close"])
     # Among exact arrival ties the greatest valid close comes first and a missing one last.
-    arrival = bars[["ingested_at", "datum"]].assign(tie=np.where(np.isnan(closes), np.inf, -closes))
-    order = arrival.sort_values(["ingested_at", "datum", "tie"], kind="mergesort").index.to_numpy()
-    datum = bars["datum"].to_numpy(np.int64)[order]
+    datum = bars["datum"].to_numpy(np.int64)
+    order = np.lexsort((np.where(np.isnan(closes), np.inf, -closes), datum, bars["ingested_at"].to_numpy("datetime64[ns]")))
+    datum = datum[order]
     latest = np.maximum.accumulate(datum)
     later = np.concatenate([[True], datum[1:] > latest[:-1]])
     if last_datum is not None:
