@@ -106,7 +106,7 @@ def signal_updates(parameters: Sequence[tuple[int, float]]):
     def update(key, frames, state):
         positions = list(state.get[3]) if state.exists else [None] * len(parameters)
         datum, closes, sums, seen, after = _advance(frames, state, keep=lengths[-1] + 1)
-        found = [pd.DataFrame({"ticker": [], "days": [], "multiplier": [], "datum": [], "action": []})]
+        found = []
         if len(datum):
             close = closes.astype(np.float32)
             means = {days: frame_means(sums, len(datum), seen, days) for days in lengths}
@@ -116,10 +116,13 @@ def signal_updates(parameters: Sequence[tuple[int, float]]):
                 before = np.nan if positions[at] is None else float(positions[at])
                 for action, places in zip(("buy", "sell"), crossings(above, before)):
                     if len(places):
-                        found.append(pd.DataFrame({"ticker": key[0], "days": days, "multiplier": np.float32(multiplier),
-                                                   "datum": datum[places], "action": action}))
+                        found.append((days, multiplier, action, datum[places]))
                 positions[at] = None if np.isnan(above[-1]) else bool(above[-1])
         state.update((*after, positions))
-        yield pd.concat(found[1:] or found, ignore_index=True)
+        if found:  # one frame for all strategies: making a frame costs more than filling it
+            *names, places = zip(*found)
+            days, multiplier, action = (np.repeat(np.array(values), [len(at) for at in places]) for values in names)
+            yield pd.DataFrame({"ticker": key[0], "days": days.astype(np.int32), "multiplier": multiplier.astype(np.float32),
+                                "datum": np.concatenate(places), "action": action.astype(object)})
 
     return update

@@ -6,11 +6,12 @@ import os
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from sparkbars.streaming import jobs
-from sparkbars.streaming.bar_state import frame_means, running_sums
+from sparkbars.streaming.bar_state import accepted_bars, frame_means, running_sums, signal_updates
 
 DAYS = 5
 SCHEMA = pa.schema([("ticker", pa.string()), ("datum", pa.int64()), ("close", pa.float32()),
@@ -129,3 +130,24 @@ def test_averages_depend_only_on_their_own_closes():
     assert set(frame_means(running_sums(closes), 9, 1011, 10).tolist()) == {float(np.float32(0.01))}
     assert np.isnan(frame_means(running_sums(np.full(30, np.nan)), 30, 0, 10)).all()
     assert np.isnan(frame_means(running_sums(closes), 1020, 0, 10)).tolist() == [True] * 9 + [False] * 1011
+
+
+class NoState:
+    """A ticker's state before its first bars."""
+    exists = False
+
+    def update(self, values):
+        self.values = values
+
+
+def test_signals_of_a_batch_are_one_frame():
+    closes = [5.0, 9.0, 3.0, 8.0, 2.0, 9.0, 4.0]
+    arrived = pd.DataFrame({"ticker": "A", "datum": range(7), "close": closes, "ingested_at": pd.Timestamp("2020-01-01")})
+    found = list(signal_updates([(2, 1.0), (3, 1.0)])(("A",), iter([arrived]), NoState()))
+    assert len(found) == 1 and set(found[0]["days"]) == {2, 3} and set(found[0]["action"]) == {"buy", "sell"}
+    assert list(signal_updates([(50, 1.0)])(("A",), iter([arrived]), NoState())) == []
+
+
+def test_bars_without_a_loading_time_arrive_last():
+    arrived = pd.DataFrame({"datum": [3, 1, 2], "close": [3.0, 1.0, 2.0], "ingested_at": pd.to_datetime([None, "2020-01-02", "2020-01-03"])})
+    assert accepted_bars(iter([arrived]), None)[0].tolist() == [1, 2, 3]
